@@ -168,3 +168,14 @@ def transition_counts() -> list[Column]:
         F.count_if((c == UPDATED) | (c == REVIVED)).alias("updated"),
         F.count_if(c == DELETED).alias("deleted"),
     ]
+
+
+def merge_events(events: DataFrame, stored: DataFrame | None, keys: list[str], data: list[str],
+                 unit: list[str], rank: Column, step: Column) -> DataFrame:
+    """Collapse events to one per ``unit`` and key (highest ``rank``), then fold them in ``step`` order.
+
+    ``events`` carry ``keys``, ``unit`` columns, ``is_tombstone`` and ``data``;
+    a key-only (edge) table simply has no ``data``.
+    """
+    winners = collapse(events.withColumn("_step", step), unit, keys, rank)
+    return fold(winners, stored, keys, data, F.col("_step"))

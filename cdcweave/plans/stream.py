@@ -128,12 +128,18 @@ def merge_keys_long(spec0: TableSpec) -> list[str]:
 
 
 def capture_long(entries: DataFrame, specs=STREAM_SPECS,
-                 stored: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Final dimension rows of all ``specs`` in long form."""
+                 stored: dict[str, DataFrame] | None = None,
+                 stored_long_df: DataFrame | None = None) -> DataFrame:
+    """Final dimension rows of all ``specs`` in long form.
+
+    The stored state is given per table (``stored``) or already in long form
+    (``stored_long_df``, as written by the lake).
+    """
     spec0 = specs[0]
     winners = page_winners(stage_long(entries, specs), spec0)
     good = winners.where(F.col("reject_reason").isNull())
-    return fold(good.withColumn("_step", stream_step()), stored_long(stored, specs),
+    base = stored_long_df if stored_long_df is not None else stored_long(stored, specs)
+    return fold(good.withColumn("_step", stream_step()), base,
                 merge_keys_long(spec0), data_cols(spec0), F.col("_step"))
 
 

@@ -38,5 +38,11 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
+        master = spark.sparkContext.master or ""
+        if not master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
+        # A single-machine session has no cluster folder: use a fresh private one.
+        import tempfile
+        path = tempfile.mkdtemp(prefix="cdcweave-")
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
