@@ -62,13 +62,27 @@ def distinct_pages(feed_pages: DataFrame) -> DataFrame:
     return feed_pages.dropDuplicates(["fetch_id"])
 
 
+def spread_pages(pages: DataFrame) -> DataFrame:
+    """Spread pages over all cores when the scan yields fewer splits than there are cores.
+
+    JSON parsing dominates shredding. A few large landed files can give fewer
+    input splits than cores; then a round-robin repartition of the raw pages
+    (deterministic on retry) lets every core parse. On a large table the
+    scan already has far more splits than cores and this is a no-op.
+    """
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        return pages.repartition(cores)
+    return pages
+
+
 def shred_entries(feed_pages: DataFrame) -> DataFrame:
     """One row per entry of every status-200 page, with the page's context.
 
     Columns: the page columns, ``position`` (0-based) and the raw envelope
     fields ``e_<field>`` as text. Copies of a page give copies of its rows.
     """
-    pages = feed_pages.where(F.col("status") == 200).select(
+    pages = spread_pages(feed_pages.where(F.col("status") == 200)).select(
         *PAGE_COLUMNS, parse_change_page(F.col("body")).alias("page"))
     # The outer explode keeps Catalyst from inferring a second parse of the body
     # as a non-empty filter; empty pages are dropped right after.
