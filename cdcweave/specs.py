@@ -13,13 +13,31 @@ import re
 from dataclasses import dataclass, field
 
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
+    ByteType,
     DataType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    FloatType,
+    IntegerType,
     LongType,
+    ShortType,
+    StringType,
     StructField,
     StructType,
+    TimestampType,
 )
-from pyspark.sql.types import _parse_datatype_string
+
+#: Declared scalar type names and their Spark types.
+SCALAR_TYPES: dict[str, DataType] = {
+    "bigint": LongType(), "long": LongType(), "int": IntegerType(), "integer": IntegerType(),
+    "smallint": ShortType(), "tinyint": ByteType(), "boolean": BooleanType(), "double": DoubleType(),
+    "float": FloatType(), "real": FloatType(), "date": DateType(), "timestamp": TimestampType(),
+    "timestamptz": TimestampType(), "string": StringType(), "varchar": StringType(), "text": StringType(),
+}
+_DECIMAL = re.compile(r"^decimal\(([0-9]+),([0-9]+)\)$")
 
 _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 _ENTITY_TYPE = re.compile(r"^[A-Z][A-Z0-9_]*$")
@@ -41,13 +59,15 @@ class ColumnSpec:
     type: str = "bigint"
 
     def spark_type(self) -> DataType:
-        t = self.type.strip()
+        t = self.type.strip().lower()
         if t.endswith("[]"):
-            return _parse_datatype_string(f"array<{t[:-2]}>")
-        low = t.lower()
-        if low == "varchar" or low == "text":
-            return _parse_datatype_string("string")
-        return _parse_datatype_string(low)
+            return ArrayType(ColumnSpec(self.name, self.fields, t[:-2]).spark_type())
+        m = _DECIMAL.match(t)
+        if m:
+            return DecimalType(int(m.group(1)), int(m.group(2)))
+        if t not in SCALAR_TYPES:
+            raise ValueError(f"unknown type {self.type!r}")
+        return SCALAR_TYPES[t]
 
 
 @dataclass(frozen=True)
