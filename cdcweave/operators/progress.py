@@ -130,7 +130,8 @@ def pruned_gaps(offsets: DataFrame) -> DataFrame:
     gone = offsets.where(F.col("status") == 410).dropDuplicates(["fetch_id"])
     return gone.select(
         "cycle_no", *PAIR, F.col("start_offset").alias("from_offset"), "resume_offset",
-        F.greatest(F.col("resume_offset") - F.col("start_offset"), F.lit(0).cast("bigint")).alias("skipped"))
+        F.when(F.col("resume_offset").isNotNull(),
+               F.greatest(F.col("resume_offset") - F.col("start_offset"), F.lit(0).cast("bigint"))).alias("skipped"))
 
 
 def bootstrap_pairs(feed_pages: DataFrame, cursor: DataFrame) -> DataFrame:
@@ -147,8 +148,9 @@ def backlog_per_pair(commit: DataFrame, reg_entries: DataFrame) -> DataFrame:
     last = reg_entries.groupBy(*PAIR).agg(F.max("last_change_id").alias("last_head"))
     j = commit.join(last, PAIR, "left")
     return j.select(*PAIR, "last_head", F.col("next_change_offset").alias("next_offset"),
-                    F.greatest(F.col("last_head") + 1 - F.col("next_change_offset"),
-                               F.lit(0).cast("bigint")).alias("backlog"))
+                    F.when(F.col("last_head").isNotNull(),
+                           F.greatest(F.col("last_head") + 1 - F.col("next_change_offset"),
+                                      F.lit(0).cast("bigint"))).alias("backlog"))
 
 
 def page_chain_breaks(offsets: DataFrame, cursor: DataFrame) -> DataFrame:
