@@ -1,6 +1,6 @@
 """The dimension merge: collapse, poison filter, soft delete, update, revive, insert.
 
-The upstream semantics apply events page by page, each page collapsed to
+The semantics apply events page by page, each page collapsed to
 its last event per key. The same result needs no loop over pages:
 
 1. :func:`collapse` keeps, per collapse unit (a page) and key, the entry

@@ -33,7 +33,7 @@ REGISTRY_PAGE_SCHEMA = (
     "globalCatalog: struct<schemaRevision: string>>"
 )
 
-#: Id field of each global catalogue object type, and its parent reference.
+#: Id field of each global catalogue object type, and its parent id field.
 CATALOGUE_ID_FIELD = {
     "providercatalogue": "providerCatalogueId",
     "modelcatalogue": "modelCatalogueId",

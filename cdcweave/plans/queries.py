@@ -358,7 +358,7 @@ def capture_providers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def capture_models(spark: SparkSession, root: str) -> DataFrame:
-    """The global model dimension, with its provider reference."""
+    """The global model dimension, with its provider id."""
     return _catalogue_table(spark, root, "model")
 
 
@@ -368,7 +368,7 @@ def capture_mcp_servers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def capture_mcp_tools(spark: SparkSession, root: str) -> DataFrame:
-    """The global MCP tool dimension, with its server reference."""
+    """The global MCP tool dimension, with its server id."""
     return _catalogue_table(spark, root, "mcp_tool")
 
 
