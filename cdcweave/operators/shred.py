@@ -146,24 +146,33 @@ def page_metadata(feed_pages: DataFrame) -> DataFrame:
 
 
 def page_validation(feed_pages: DataFrame) -> DataFrame:
-    """Unusable landed pages, with the reason a cycle holding one must fail.
+    """Unusable distinct landed pages, with the reason a cycle holding one must fail."""
+    return page_problems(distinct_pages(feed_pages))
+
+
+def page_problems(pages: DataFrame) -> DataFrame:
+    """Unusable pages among ``pages`` (copies included), with the reason.
 
     ``bad_status``: neither 200 nor 410. ``bad_body``: a non-blank body that
     is not valid JSON. ``bad_next``: ``nextOffset`` present but not an
     integer. A NULL or blank body reads as ``{}``.
     """
-    pages = distinct_pages(feed_pages)
     blank = F.col("body").isNull() | (F.trim(F.col("body")) == "")
-    # get_json_object on the root path returns NULL exactly when the text is not valid JSON.
-    valid_json = F.get_json_object(F.col("body"), "$").isNotNull()
-    next_text = F.get_json_object(F.col("body"), "$.nextOffset")
+    # One parse yields nextOffset and, for text that is not a JSON object, the raw text
+    # as a corrupt record; only those rare rows are re-checked for being valid JSON at all.
+    p = F.from_json(F.col("body"), "struct<nextOffset: string, _corrupt_record: string>",
+                    {"columnNameOfCorruptRecord": "_corrupt_record"})
+    parsed = pages.select("fetch_id", "cycle_no", "customer_id", "tenant_id", "status", "body", p.alias("p"))
+    invalid_json = F.when(F.col("p._corrupt_record").isNotNull(),
+                          F.get_json_object(F.col("body"), "$").isNull()).otherwise(F.lit(False))
+    next_text = F.col("p.nextOffset")
     reason = (
         F.when(~F.col("status").isin(200, 410), F.lit("bad_status"))
-        .when((F.col("status") == 200) & ~blank & ~valid_json, F.lit("bad_body"))
+        .when((F.col("status") == 200) & ~blank & invalid_json, F.lit("bad_body"))
         .when((F.col("status") == 200) & ~blank & next_text.isNotNull()
               & ~next_text.rlike(r"^-?[0-9]+$"), F.lit("bad_next"))
     )
-    return (pages.select("fetch_id", "cycle_no", "customer_id", "tenant_id", reason.alias("reason"))
+    return (parsed.select("fetch_id", "cycle_no", "customer_id", "tenant_id", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
 
 

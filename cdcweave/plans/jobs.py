@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cdcweave.operators import audit as audit_ops
 from cdcweave.operators import progress as prog
-from cdcweave.operators.shred import page_validation, registry_entries, registry_page_metadata
+from cdcweave.operators.shred import page_problems, registry_entries, registry_page_metadata
 from cdcweave.plans import catalogue as cat
 from cdcweave.plans.lake import Lake, StopRequested
 from cdcweave.plans.stream import capture_long, change_entries, stored_long
@@ -53,7 +53,7 @@ def stream_batch(lake: Lake, batch_id: int, L: Landed, feed: DataFrame, registry
     A batch holding an unusable page (bad status, invalid JSON, non-integer
     ``nextOffset``) fails before any write, so its cycles commit nothing.
     """
-    bad = page_validation(feed).limit(20).collect()
+    bad = page_problems(feed).limit(20).collect()
     if bad:
         raise BadPagesError(f"batch {batch_id}: unusable pages {[tuple(r) for r in bad]}")
     entries = change_entries(feed).persist(StorageLevel.MEMORY_AND_DISK)
