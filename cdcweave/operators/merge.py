@@ -118,24 +118,58 @@ def fold(events: DataFrame, stored: DataFrame | None, keys: list[str], data: lis
 
 
 def replay(events: DataFrame, stored: DataFrame | None, keys: list[str], data: list[str],
-           step: Column, carry: list[str] | None = None) -> DataFrame:
+           step: Column, carry: list[str] | None = None,
+           segments: list[tuple[str, int | None]] | None = None) -> DataFrame:
     """Each applied event with the state it found and the transition it made.
 
-    Output: ``keys``, ``carry`` columns of the event, ``is_tombstone``,
-    ``data`` (the event's values), ``prev_exists``, ``prev_deleted``,
-    ``prev_<d>`` for each attribute, and ``change`` (inserted, updated,
-    revived, deleted or unchanged). Stored rows themselves are not output.
+    Output: ``keys``, ``carry`` columns of the event, ``step``,
+    ``is_tombstone``, ``data`` (the event's values), ``prev_exists``,
+    ``prev_deleted``, ``prev_<d>`` for each attribute, and ``change``
+    (inserted, updated, revived, deleted or unchanged). Stored rows
+    themselves are not output.
+
+    The state before an event is a scan over the key's earlier events. It is
+    computed in two levels, so a key with a huge number of events is never
+    handled by one task: events are cut into ordered segments (``segments``
+    names step fields, optionally bucketed, whose order agrees with the step
+    order; the default is the first step field), each segment is summarised
+    by a partial aggregate, the summaries are scanned per key (one row per
+    segment), and a window within each segment finishes the scan.
     """
     carry = carry or []
     u = _events_and_stored(events, stored, keys, data, step, carry)
+    step_fields = u.schema["ord"].dataType["step"].dataType.fieldNames()
+    segments = segments or [(step_fields[0], None)]
+    seg_parts = [F.col("ord.src")]
+    for name, bucket in segments:
+        c = F.col("ord.step").getField(name)
+        seg_parts.append(F.floor(c / F.lit(bucket)).cast("bigint") if bucket else c)
     value_source = F.col("is_stored") | ~F.col("is_tombstone")
-    w = Window.partitionBy(*keys).orderBy("ord")
+    u = u.withColumn("seg", F.struct(*seg_parts)).withColumn("value_source", value_source)
+
+    summary = u.groupBy(*keys, "seg").agg(
+        F.max("value_source").alias("seg_any"),
+        F.max(F.when(F.col("value_source"), F.struct(F.col("ord"), F.col("attrs")))).getField("attrs").alias("seg_attrs"),
+        F.max_by("deleted_after", "ord").alias("seg_deleted"),
+    )
+    sw = Window.partitionBy(*keys).orderBy("seg")
+    s_before = sw.rowsBetween(Window.unboundedPreceding, -1)
+    prefix = summary.select(
+        *keys, "seg",
+        F.max("seg_any").over(s_before).alias("pre_any"),
+        F.last("seg_attrs", ignorenulls=True).over(s_before).alias("pre_attrs"),
+        F.lag("seg_deleted", 1).over(sw).alias("pre_deleted"),
+    )
+    u = u.join(prefix, [*keys, "seg"])
+    w = Window.partitionBy(*keys, "seg").orderBy("ord")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     u = u.select(
         "*",
-        F.coalesce(F.max(value_source).over(before), F.lit(False)).alias("prev_exists"),
-        F.last(F.when(value_source, F.col("attrs")), ignorenulls=True).over(before).alias("prev_attrs"),
-        F.lag(F.col("deleted_after"), 1).over(w).alias("prev_deleted"),
+        (F.coalesce(F.max("value_source").over(before), F.lit(False))
+         | F.coalesce(F.col("pre_any"), F.lit(False))).alias("prev_exists"),
+        F.coalesce(F.last(F.when(F.col("value_source"), F.col("attrs")), ignorenulls=True).over(before),
+                   F.col("pre_attrs")).alias("prev_attrs"),
+        F.coalesce(F.lag(F.col("deleted_after"), 1).over(w), F.col("pre_deleted")).alias("prev_deleted"),
     )
     attrs_differ = F.lit(False)
     for d in data:
@@ -149,7 +183,7 @@ def replay(events: DataFrame, stored: DataFrame | None, keys: list[str], data: l
         .when(attrs_differ, F.lit(UPDATED))
         .otherwise(F.lit(UNCHANGED))
     )
-    out = u.where(~F.col("is_stored")).select(
+    return u.where(~F.col("is_stored")).select(
         *keys, *[F.col("carry").getField(c).alias(c) for c in carry],
         F.col("ord").getField("step").alias("step"), "is_tombstone",
         *[F.col("attrs").getField(d).alias(d) for d in data],
@@ -157,7 +191,6 @@ def replay(events: DataFrame, stored: DataFrame | None, keys: list[str], data: l
         *[F.col("prev_attrs").getField(d).alias(f"prev_{d}") for d in data],
         change.alias("change"),
     )
-    return out
 
 
 def transition_counts() -> list[Column]:

@@ -25,6 +25,10 @@ from cdcweave.operators.staging import TOMBSTONE_FIELDS, stream_tombstone
 from cdcweave.specs import STREAM_SPECS, TableSpec
 
 
+#: Replay segments: a pair's pages of one cycle, 1,024 pages at a time (one winner per key per page).
+REPLAY_SEGMENTS = [("cycle_no", None), ("pair_order", None), ("page_no", 1024)]
+
+
 def stream_step() -> Column:
     """Apply order of change pages."""
     return F.struct("cycle_no", "pair_order", "page_no", "fetch_id")
@@ -150,7 +154,8 @@ def replay_long(entries: DataFrame, specs=STREAM_SPECS, stored: dict[str, DataFr
     winners = page_winners(stage_long(entries, specs), spec0)
     good = winners.where(F.col("reject_reason").isNull())
     return replay(good.withColumn("_step", stream_step()), stored_long(stored, specs),
-                  merge_keys_long(spec0), data_cols(spec0), F.col("_step"), carry=carry)
+                  merge_keys_long(spec0), data_cols(spec0), F.col("_step"), carry=carry,
+                  segments=REPLAY_SEGMENTS)
 
 
 def table_view(long: DataFrame, spec: TableSpec) -> DataFrame:

@@ -97,3 +97,22 @@ def test_applying_twice_equals_once_and_batches_compose(spark):
     second = capture_table(fp.where("cycle_no = 2"), USER, first)
     assert sorted(once.collect()) == sorted(second.collect())
     assert sorted(capture_table(fp.unionAll(fp), USER, user_dim(spark, stored)).collect()) == sorted(once.collect())
+
+
+def test_replay_does_not_depend_on_segment_size(spark):
+    from cdcweave.operators.merge import replay
+    from cdcweave.plans.stream import merge_keys_long, page_winners, stage_long, stream_step
+    rng = random.Random(7)
+    pages = random_feed(rng)
+    fp = feed(spark, [p[0] for p in pages])
+    stored = user_dim(spark, [(1, 1, "a", False), (1, 2, "b", True)]).selectExpr(
+        "'user' AS table_name", "customer_id", "user_id AS k0", "name AS d0", "is_deleted")
+    good = page_winners(stage_long(change_entries(fp), (USER,)), USER).where("reject_reason IS NULL")
+    good = good.withColumn("_step", stream_step())
+    keys = merge_keys_long(USER)
+    results = []
+    for segs in ([("cycle_no", None)], [("cycle_no", None), ("pair_order", None), ("page_no", 1)],
+                 [("cycle_no", 1), ("pair_order", None), ("page_no", 1024)]):
+        r = replay(good, stored, keys, ["d0"], F.col("_step"), segments=segs)
+        results.append(sorted((x.customer_id, x.k0, str(x.step), x.change, x.prev_d0) for x in r.collect()))
+    assert results[0] == results[1] == results[2]
