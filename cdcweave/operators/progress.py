@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cdcweave.functions.parse import parse_int
+from cdcweave.operators.scan import max_before
 
 PAIR = ["customer_id", "tenant_id"]
 
@@ -157,9 +158,9 @@ def page_chain_breaks(offsets: DataFrame, cursor: DataFrame) -> DataFrame:
     """Pages that do not start where their pair's running offset stood."""
     pages = offsets.dropDuplicates(["fetch_id"])
     saved = cursor.groupBy(*PAIR).agg(F.max("next_change_offset").alias("saved"))
-    w = (Window.partitionBy(*PAIR).orderBy("cycle_no", "pair_order", "page_no", "fetch_id")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    p = pages.join(saved, PAIR, "left").withColumn("before", F.max("moved_to").over(w))
+    bucket = F.struct("cycle_no", "pair_order", F.floor(F.col("page_no") / 1024).alias("page_block"))
+    p = max_before(pages.join(saved, PAIR, "left"), PAIR, ["cycle_no", "pair_order", "page_no", "fetch_id"],
+                   "moved_to", bucket)
     expected = F.greatest(F.coalesce(F.col("saved"), F.lit(1).cast("bigint")), F.col("before"))
     return p.where(F.col("start_offset") != expected).select(
         "fetch_id", *PAIR, "start_offset", expected.alias("expected_offset"))

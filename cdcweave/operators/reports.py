@@ -15,6 +15,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cdcweave.operators.audit import AUDIT_KEY, first_occurrence
+from cdcweave.operators.scan import max_before, next_value, top_k
+
+#: Change ids per scan bucket in the per-pair scans.
+ID_BUCKET = 4096
+#: Hash buckets per customer in the top-k reports.
+TOP_K_BUCKETS = 64
 
 #: Quiet time that ends an author's work session.
 SESSION_GAP = "30 minutes"
@@ -78,8 +84,9 @@ def daily_active_actors_approx(entries: DataFrame, rsd: float = 0.01) -> DataFra
 def top_actors(entries: DataFrame, k: int = 5) -> DataFrame:
     f = first_changes(entries, ["changed_by"]).where(F.col("changed_by").isNotNull())
     c = f.groupBy("customer_id", "changed_by").agg(F.count(F.lit(1)).alias("changes"))
-    w = Window.partitionBy("customer_id").orderBy(F.desc("changes"), "changed_by")
-    return c.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
+    ranked = top_k(c, ["customer_id"], [F.desc("changes"), F.asc("changed_by")], k,
+                   F.pmod(F.xxhash64("changed_by"), F.lit(TOP_K_BUCKETS)))
+    return ranked.select(
         "customer_id", F.col("rank").cast("int"), "changed_by", "changes")
 
 
@@ -87,30 +94,46 @@ def entity_change_frequency(entries: DataFrame, k: int = 10) -> DataFrame:
     f = first_changes(entries, ["entity_type", "entity_id"]).where(
         F.col("entity_type").isNotNull() & F.col("entity_id").isNotNull())
     c = f.groupBy("customer_id", "entity_type", "entity_id").agg(F.count(F.lit(1)).alias("changes"))
-    w = Window.partitionBy("customer_id").orderBy(F.desc("changes"), "entity_type", "entity_id")
-    return c.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
+    ranked = top_k(c, ["customer_id"], [F.desc("changes"), F.asc("entity_type"), F.asc("entity_id")], k,
+                   F.pmod(F.xxhash64("entity_type", "entity_id"), F.lit(TOP_K_BUCKETS)))
+    return ranked.select(
         "customer_id", F.col("rank").cast("int"), "entity_type", "entity_id", "changes")
 
 
 def actor_sessions(entries: DataFrame) -> DataFrame:
     """Work sessions per author: a new session starts after more than 30 minutes of quiet.
 
-    Uses Spark's session windows; the gap is widened by one microsecond so
-    that a gap of exactly 30 minutes stays in the session.
+    Sessions are first cut within each author's UTC day (a window per
+    author and day), then day sessions that are at most 30 minutes apart
+    are merged by a second pass over sessions only, so one very active
+    author is spread over as many tasks as it has days.
     """
     f = first_changes(entries, ["changed_by", "changed_at"]).where(
         F.col("changed_by").isNotNull() & F.col("changed_at").isNotNull())
-    s = f.groupBy("customer_id", "changed_by", F.session_window("changed_at", f"{SESSION_GAP} 1 microsecond")).agg(
+    gap = F.expr(f"INTERVAL {SESSION_GAP}")
+    actor = ["customer_id", "changed_by"]
+
+    def cut(df: DataFrame, keys: list[str], start: str, end: str) -> DataFrame:
+        w = Window.partitionBy(*keys).orderBy(start, end)
+        prev_end = F.max(end).over(w.rowsBetween(Window.unboundedPreceding, -1))
+        new = F.when(prev_end.isNull() | (F.col(start) > prev_end + gap), 1).otherwise(0)
+        return df.withColumn("_new", new).withColumn(
+            "_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+
+    daily = cut(f.withColumn("_day", F.to_date("changed_at")), actor + ["_day"], "changed_at", "changed_at")
+    day_sessions = daily.groupBy(*actor, "_day", "_session").agg(
         F.min("changed_at").alias("session_start"), F.max("changed_at").alias("session_end"),
         F.count(F.lit(1)).alias("changes"))
-    return s.select("customer_id", "changed_by", "session_start", "session_end", "changes")
+    merged = cut(day_sessions, actor, "session_start", "session_end")
+    return merged.groupBy(*actor, "_session").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        F.sum("changes").alias("changes")).select(*actor, "session_start", "session_end", "changes")
 
 
 def out_of_order_entries(entries: DataFrame) -> DataFrame:
     f = first_changes(entries, ["changed_at"]).where(F.col("changed_at").isNotNull())
-    w = Window.partitionBy("customer_id", "tenant_id").orderBy("change_id").rowsBetween(
-        Window.unboundedPreceding, -1)
-    p = f.withColumn("prior_max", F.max("changed_at").over(w))
+    p = max_before(f, ["customer_id", "tenant_id"], ["change_id"], "changed_at",
+                   F.floor(F.col("change_id") / ID_BUCKET), out="prior_max")
     return p.where(F.col("changed_at") < F.col("prior_max")).select(
         "customer_id", "tenant_id", "change_id", "changed_at", "prior_max")
 
@@ -156,8 +179,8 @@ def activation_types(entries: DataFrame) -> DataFrame:
 def audit_offset_gaps(audit_rows: DataFrame) -> DataFrame:
     ids = audit_rows.select("customer_id", "tenant_id", "change_id").where(
         F.col("change_id").isNotNull()).distinct()
-    w = Window.partitionBy("customer_id", "tenant_id").orderBy("change_id")
-    n = ids.withColumn("next_id", F.lead("change_id").over(w))
+    n = next_value(ids, ["customer_id", "tenant_id"], "change_id", F.floor(F.col("change_id") / ID_BUCKET),
+                   out="next_id")
     return n.where(F.col("next_id") > F.col("change_id") + 1).select(
         "customer_id", "tenant_id", (F.col("change_id") + 1).alias("gap_start"),
         (F.col("next_id") - 1).alias("gap_end"))
