@@ -36,19 +36,18 @@ def page_offsets(feed_pages: DataFrame, heads: DataFrame) -> DataFrame:
     ``status``, ``moved_to`` and ``progressed``.
     """
     next_text = F.get_json_object(F.col("body"), "$.nextOffset")
-    pages = feed_pages.select(
+    pages = feed_pages.where(F.col("status").isin(200, 410)).select(
         "fetch_id", "cycle_no", *PAIR, "pair_order", "page_no", "start_offset", "status",
-        F.coalesce(parse_int(next_text, "bigint"), F.col("start_offset")).alias("next_offset"))
-    gone = pages.where(F.col("status") == 410).join(
-        heads.select("cycle_no", *PAIR, (F.col("head") + 1).alias("resume_offset")),
-        ["cycle_no", *PAIR], "left")
-    ok = pages.where(F.col("status") == 200).withColumn("resume_offset", F.lit(None).cast("bigint"))
-    both = ok.unionByName(gone)
-    moved_to = F.when(F.col("status") == 200, F.col("next_offset")).when(F.col("status") == 410,
-                                                                            F.col("resume_offset"))
+        F.when(F.col("status") == 200, F.coalesce(parse_int(next_text, "bigint"), F.col("start_offset")))
+        .alias("next_offset"))
+    # One narrow scan of the pages, joined to the per-cycle heads (one row per pair and cycle).
+    both = pages.join(heads.select("cycle_no", *PAIR, (F.col("head") + 1).alias("head_next")),
+                      ["cycle_no", *PAIR], "left")
+    resume = F.when(F.col("status") == 410, F.col("head_next"))
+    moved_to = F.when(F.col("status") == 200, F.col("next_offset")).otherwise(resume)
     progressed = (F.col("status") == 410) | ((F.col("status") == 200) & (F.col("next_offset") > F.col("start_offset")))
     return both.select("fetch_id", "cycle_no", *PAIR, "pair_order", "page_no", "start_offset", "status",
-                       "resume_offset", moved_to.alias("moved_to"), progressed.alias("progressed"))
+                       resume.alias("resume_offset"), moved_to.alias("moved_to"), progressed.alias("progressed"))
 
 
 def offset_commit(cursor: DataFrame, offsets: DataFrame) -> DataFrame:
