@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cdcweave.functions.parse import parse_int
-from cdcweave.operators.scan import max_before
+from cdcweave.operators.scan import max_before, row_number
 
 PAIR = ["customer_id", "tenant_id"]
 
@@ -121,8 +121,8 @@ def known_pairs(cursor: DataFrame, offsets: DataFrame, cycles: DataFrame) -> Dat
         F.greatest(F.coalesce(F.col("since"), F.lit(lo)), F.lit(lo)).cast("bigint"),
         F.lit(hi).cast("bigint"))).alias("cycle_no"))
     present = expanded.join(cycles.select("cycle_no").distinct(), "cycle_no", "left_semi")
-    w = Window.partitionBy("cycle_no").orderBy(*PAIR)
-    return present.select("cycle_no", *PAIR, F.row_number().over(w).cast("bigint").alias("rank"))
+    ranked = row_number(present, ["cycle_no"], [F.col(c) for c in PAIR], F.col("customer_id"), out="rank")
+    return ranked.select("cycle_no", *PAIR, "rank")
 
 
 def pruned_gaps(offsets: DataFrame) -> DataFrame:

@@ -74,10 +74,16 @@ class Lake:
     # ------------------------------------------------------------ snapshots
 
     def write_snapshot(self, batch_id: int, table: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
-        """Write a batch's rows of ``table``; partitioned writes are sorted so each task
-        keeps one open file at a time and files carry tight per-column statistics."""
+        """Write a batch's rows of ``table``.
+
+        Partitioned writes are rebalanced on the partition columns first: AQE then
+        gives each partition folder few files and splits a large partition over
+        several tasks. Rows are sorted within tasks so each keeps one open file
+        and files carry tight per-column statistics.
+        """
         if partition_by:
-            df = df.sortWithinPartitions(*partition_by, *[c for c in df.columns if c not in partition_by][:1])
+            df = df.hint("rebalance", *partition_by).sortWithinPartitions(
+                *partition_by, *[c for c in df.columns if c not in partition_by][:1])
         w = df.write.mode("overwrite")
         if partition_by:
             w = w.partitionBy(*partition_by)

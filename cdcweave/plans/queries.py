@@ -15,6 +15,7 @@ from cdcweave.operators import audit as audit_ops
 from cdcweave.operators import progress as prog
 from cdcweave.operators import reports as rep
 from cdcweave.operators.merge import DELETED, INSERTED, REVIVED, UNCHANGED, UPDATED
+from cdcweave.operators.scan import row_number
 from cdcweave.operators.shred import (
     SHRED_CHANGES_COLUMNS,
     catalogue_entities as shred_catalogue_entities,
@@ -175,7 +176,6 @@ def merge_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def user_name_history(spark: SparkSession, root: str) -> DataFrame:
     """Every version of each user's (name, is_deleted) as the feed is merged; version 0 is user_dim."""
-    from pyspark.sql import Window
     L = Landed(spark, root)
     r = replay_long(change_entries(L.feed_pages), (USER,), _stored_users(L), carry=["fetch_id"])
     changed = r.where(F.col("change") != UNCHANGED).select(
@@ -185,9 +185,10 @@ def user_name_history(spark: SparkSession, root: str) -> DataFrame:
     stored = L.user_dim.select("customer_id", "user_id", F.lit(None).cast(changed.schema["step"].dataType).alias("step"),
                                "name", "is_deleted", F.lit(None).cast("bigint").alias("fetch_id"))
     u = stored.unionByName(changed)
-    w = Window.partitionBy("customer_id", "user_id").orderBy(F.asc_nulls_first("step"))
-    return u.select("customer_id", "user_id", (F.row_number().over(w) - 1).cast("int").alias("version"),
-                    "name", "is_deleted", "fetch_id")
+    bucket = F.struct(F.col("step.cycle_no").isNotNull().alias("applied"), F.col("step.cycle_no").alias("cycle_no"))
+    numbered = row_number(u, ["customer_id", "user_id"], [F.asc_nulls_first("step")], bucket, out="row_no")
+    return numbered.select("customer_id", "user_id", (F.col("row_no") - 1).cast("int").alias("version"),
+                           "name", "is_deleted", "fetch_id")
 
 
 def revived_keys(spark: SparkSession, root: str) -> DataFrame:
