@@ -186,13 +186,16 @@ def catalogue_batch(lake: Lake, batch_id: int, L: Landed, pulls: DataFrame, tena
     written.append("catalogue_cursor")
     rev = cat.revision_commit(registry)
     prev_rev = lake.read_snapshot("catalogue_revision", REVISION_SCHEMA)
+    if prev_rev is None and rev.where(F.col("schema_revision").isNotNull()).isEmpty():
+        rev = None
     if prev_rev is not None:
         both = prev_rev.select("schema_revision", F.lit(0).alias("o")).unionByName(
             rev.select("schema_revision", F.lit(1).alias("o")))
         rev = both.agg(F.max_by("schema_revision", F.when(F.col("schema_revision").isNotNull(), F.col("o")))
                        .alias("schema_revision"))
-    lake.write_snapshot(batch_id, "catalogue_revision", rev.coalesce(1))
-    written.append("catalogue_revision")
+    if rev is not None:
+        lake.write_snapshot(batch_id, "catalogue_revision", rev.coalesce(1))
+        written.append("catalogue_revision")
     lake.commit(batch_id, "catalogue", written)
     return True
 

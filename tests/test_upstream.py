@@ -21,8 +21,8 @@ from cdcweave.specs import STREAM_SPECS, spec_by_table
 class FakeApi:
     """Answers GETs from a dict of change logs: (customer, tenant) -> list of entries by id."""
 
-    def __init__(self, logs, gone=(), page=2, registry=None, catalogue=None, blank_tenants=()):
-        self.logs, self.gone, self.page = logs, set(gone), page
+    def __init__(self, logs, gone=(), page=2, registry=None, catalogue=None, blank_tenants=(), revision=None):
+        self.logs, self.gone, self.page, self.revision = logs, set(gone), page, revision
         self.registry = registry or []
         self.catalogue = catalogue or {}
         self.blank_tenants = set(blank_tenants)
@@ -46,7 +46,10 @@ class FakeApi:
             start = int(q["startOffset"])
             rows = [r for r in self.registry if int(r["seq"]) >= start]
             nxt = int(rows[-1]["seq"]) + 1 if rows else start
-            return 200, json.dumps({"entries": rows, "startOffset": start, "nextOffset": nxt, "hasMore": False})
+            body = {"entries": rows, "startOffset": start, "nextOffset": nxt, "hasMore": False}
+            if self.revision is not None:
+                body["globalCatalog"] = {"schemaRevision": self.revision}
+            return 200, json.dumps(body)
         if u.path.endswith("/tenant/list"):
             pair = (int(q["customerId"]), int(q["tenantId"]))
             if pair in self.blank_tenants:
@@ -104,3 +107,27 @@ def test_pull_registry_catalogue_and_tenants(spark):
     pairs = spark.createDataFrame([(1, 2), (1, 3)], "customer_id bigint, tenant_id bigint")
     t = sorted((r.tenant_id, r.body) for r in pull_tenants(pairs, "http://upstream", 1, get=api).collect())
     assert t[1] == (3, "{}") and json.loads(t[0][1])["2"]["name"] == "t2"
+
+
+def test_live_cycles_pull_land_and_apply(spark):
+    from cdcweave.plans.jobs import new_lake, read_catalogue_dims, read_stream_dims
+    from cdcweave.plans.live import PriorState, live_cycle
+    api = FakeApi({(1, 2): [user_entry(1, 10, "a"), user_entry(2, 11, "b"), user_entry(3, 10, "c")]},
+                  registry=[{"seq": "1", "customerId": "1", "tenantId": "2", "lastChangeId": "3"}],
+                  catalogue={("providercatalogue", None): {"x": {"providerCatalogueId": "7", "name": "p7"}}},
+                  revision=3)
+    lake = new_lake(spark, "live")
+    prior = PriorState.empty(spark)
+    assert live_cycle(lake, prior, "http://upstream", 1, get=api) == {"stream": True, "catalogue": True}
+    dims = sorted((r.table_name, r.entity_id, r.name, r.is_deleted) for r in read_stream_dims(lake, prior).collect())
+    assert dims == [("user", 10, "c", False), ("user", 11, "b", False)]
+    cursor = lake.read_snapshot("change_cursor", "customer_id bigint, tenant_id bigint, next_change_offset bigint")
+    assert [tuple(r) for r in cursor.collect()] == [(1, 2, 4)]
+    cat = sorted((r.table_name, r.entity_id, r.name) for r in read_catalogue_dims(lake).collect())
+    assert cat == [("provider", 7, "p7"), ("tenant", 2, "t2")]
+    assert lake.read_snapshot("catalogue_revision", "schema_revision bigint").first()[0] == 3
+    # Same revision and no registry movement: no global pulls, nothing for the stream phase.
+    result = live_cycle(lake, prior, "http://upstream", 2, get=api)
+    assert result["stream"] is False
+    landed = spark.read.parquet(f"{lake.base}/landing/catalogue_pulls/cycle=2")
+    assert landed.count() == 0
