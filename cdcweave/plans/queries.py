@@ -175,20 +175,24 @@ def merge_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_name_history(spark: SparkSession, root: str) -> DataFrame:
-    """Every version of each user's (name, is_deleted) as the feed is merged; version 0 is user_dim."""
+    """Every version of each user's (name, is_deleted) as the feed is merged.
+
+    Version 0 is the stored user_dim row, if any; the real changes made by the
+    merge are versions 1, 2, ... in apply order (inserts included).
+    """
     L = Landed(spark, root)
     r = replay_long(change_entries(L.feed_pages), (USER,), _stored_users(L), carry=["fetch_id"])
     changed = r.where(F.col("change") != UNCHANGED).select(
         "customer_id", F.col("k0").alias("user_id"), "step",
         F.when(F.col("is_tombstone"), F.col("prev_d0")).otherwise(F.col("d0")).alias("name"),
         F.col("is_tombstone").alias("is_deleted"), "fetch_id")
-    stored = L.user_dim.select("customer_id", "user_id", F.lit(None).cast(changed.schema["step"].dataType).alias("step"),
-                               "name", "is_deleted", F.lit(None).cast("bigint").alias("fetch_id"))
-    u = stored.unionByName(changed)
-    bucket = F.struct(F.col("step.cycle_no").isNotNull().alias("applied"), F.col("step.cycle_no").alias("cycle_no"))
-    numbered = row_number(u, ["customer_id", "user_id"], [F.asc_nulls_first("step")], bucket, out="row_no")
-    return numbered.select("customer_id", "user_id", (F.col("row_no") - 1).cast("int").alias("version"),
-                           "name", "is_deleted", "fetch_id")
+    bucket = F.col("step.cycle_no")
+    numbered = row_number(changed, ["customer_id", "user_id"], [F.asc("step")], bucket, out="row_no")
+    versions = numbered.select("customer_id", "user_id", F.col("row_no").cast("int").alias("version"),
+                               "name", "is_deleted", "fetch_id")
+    stored = L.user_dim.select("customer_id", "user_id", F.lit(0).alias("version"), "name", "is_deleted",
+                               F.lit(None).cast("bigint").alias("fetch_id"))
+    return stored.unionByName(versions)
 
 
 def revived_keys(spark: SparkSession, root: str) -> DataFrame:
