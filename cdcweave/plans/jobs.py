@@ -24,7 +24,7 @@ from cdcweave.operators import progress as prog
 from cdcweave.operators.shred import page_problems, registry_entries, registry_page_metadata
 from cdcweave.plans import catalogue as cat
 from cdcweave.plans.lake import Lake, StopRequested
-from cdcweave.plans.stream import capture_long, change_entries, stored_long
+from cdcweave.plans.stream import change_entries, merge_batch_long, stored_long
 from cdcweave.session import shared_dir
 from cdcweave.sources import Landed
 from cdcweave.sources.landed import LANDED_SCHEMAS
@@ -78,8 +78,9 @@ def stream_batch(lake: Lake, batch_id: int, L: Landed, feed: DataFrame, registry
             lake.write_audit(batch_id, audit)
             written.append("change_audit")
             prev_dims = lake.read_snapshot("stream_dims", STREAM_DIMS_SCHEMA)
-            stored = None if prev_dims is not None else {"user": L.user_dim}
-            dims = capture_long(entries, STREAM_SPECS, stored, stored_long_df=prev_dims)
+            if prev_dims is None:
+                prev_dims = stored_long({"user": L.user_dim}, STREAM_SPECS)
+            dims = merge_batch_long(entries, STREAM_SPECS, prev_dims)
             lake.write_snapshot(batch_id, "stream_dims", dims, ["table_name", "customer_id"])
             written.append("stream_dims")
         if has_entries or moved:

@@ -147,6 +147,30 @@ def capture_long(entries: DataFrame, specs=STREAM_SPECS,
                 merge_keys_long(spec0), data_cols(spec0), F.col("_step"))
 
 
+#: Most (table, customer) pairs a batch may touch for the touched-only merge; above it the whole state folds.
+TOUCHED_BROADCAST_LIMIT = 1_000_000
+
+
+def merge_batch_long(entries: DataFrame, specs, stored_long_df: DataFrame) -> DataFrame:
+    """New long-form state after one batch, shuffling only the customers the batch touches.
+
+    The (table, customer) pairs the batch touches are counted; when there are
+    at most ``TOUCHED_BROADCAST_LIMIT`` of them they are broadcast, stored rows
+    of other customers pass through a map-only anti-join, and only the
+    touched customers' rows join the fold's shuffle. Beyond the limit the
+    whole state is folded.
+    """
+    spec0 = specs[0]
+    part = ["table_name"] + (["customer_id"] if spec0.scoped else [])
+    touched = stage_long(entries, specs).select(*part).distinct()
+    if touched.count() > TOUCHED_BROADCAST_LIMIT:
+        return capture_long(entries, specs, stored_long_df=stored_long_df)
+    t = F.broadcast(touched)
+    untouched = stored_long_df.join(t, part, "left_anti")
+    merged = capture_long(entries, specs, stored_long_df=stored_long_df.join(t, part, "left_semi"))
+    return untouched.unionByName(merged.select(*stored_long_df.columns))
+
+
 def replay_long(entries: DataFrame, specs=STREAM_SPECS, stored: dict[str, DataFrame] | None = None,
                 carry: list[str] | None = None) -> DataFrame:
     """Every applied winner of all ``specs`` with the transition it made (see ``merge.replay``)."""
