@@ -86,11 +86,13 @@ def stage_long(entries: DataFrame, specs: tuple[TableSpec, ...] | list[TableSpec
             *[cast_text(first_present(F.col("p"), c.fields), c.type).alias(f"d{i}") for i, c in enumerate(s.data)],
         )
         routes.append(F.when(cond, row))
+    # A plain explode plus a null filter keeps the routing inside whole-stage codegen
+    # (a lambda over the array would not be).
     routed = pre.select(
         *PAGE_COLUMNS, "position", "change_id", "action",
         stream_tombstone(F.col("action"), F.col("p")).alias("is_tombstone"),
-        F.explode(F.filter(F.array(*routes), lambda r: r.isNotNull())).alias("r"),
-    )
+        F.explode(F.array(*routes)).alias("r"),
+    ).where(F.col("r").isNotNull())
     spec0 = specs[0]
     return routed.select(
         F.col("r.table_name").alias("table_name"), *PAGE_COLUMNS, "position", "change_id", "action",
