@@ -13,6 +13,7 @@ Lake state lives under the cluster's shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark import StorageLevel
@@ -24,12 +25,14 @@ from cdcweave.operators import progress as prog
 from cdcweave.operators.shred import page_problems, registry_entries, registry_page_metadata
 from cdcweave.plans import catalogue as cat
 from cdcweave.plans.lake import Lake, StopRequested
-from cdcweave.plans.stream import change_entries, merge_batch_long, stored_long
+from cdcweave.plans.stream import change_entries, merge_batch_long, page_winners, stage_long, stored_long
 from cdcweave.session import shared_dir
 from cdcweave.sources import Landed
 from cdcweave.sources.landed import LANDED_SCHEMAS
 from cdcweave.specs import CATALOGUE_SPECS, STREAM_SPECS, validate_context, validate_specs, CATALOGUE_CONTEXT
 
+log = logging.getLogger("cdcweave")
+
 STREAM_DIMS_SCHEMA = "table_name string, customer_id bigint, k0 bigint, d0 string, is_deleted boolean"
 REGISTRY_CURSOR_SCHEMA = "next_seq_offset bigint"
 CATALOGUE_CURSOR_SCHEMA = "object_type string, next_updated_since timestamp"
@@ -38,7 +41,7 @@ REVISION_SCHEMA = "schema_revision bigint"
 
 def new_lake(spark: SparkSession, name: str, stop_after_writes: int | None = None) -> Lake:
     """A fresh lake folder for one run under the shared folder."""
-    return Lake(spark, f"{shared_dir(spark)}/cdcweave/{name}-{uuid.uuid4().hex[:12]}", stop_after_writes)
+    return Lake(spark, f"{shared_dir(spark)}/cdcweave/{name}-{uuid.uuid4().hex[:12]}", stop_after_writes).create()
 
 
 # ---------------------------------------------------------------- stream phase
@@ -72,24 +75,43 @@ def stream_batch(lake: Lake, batch_id: int, L: Landed, feed: DataFrame, registry
         if not (has_entries or moved or registry_moves):
             return False
 
-        written = []
+        written, metrics = [], {}
         if has_entries:
+            # Counts over the persisted entries and winners: small aggregates of cached data.
+            env = entries.agg(F.count(F.lit(1)).alias("entries"),
+                              F.count_if(~audit_ops.is_well_formed()).alias("malformed")).first()
+            metrics.update(env.asDict())
             audit = audit_ops.audit_append(entries, lake.read_audit(LANDED_SCHEMAS["change_audit"], L.change_audit))
             lake.write_audit(batch_id, audit)
             written.append("change_audit")
-            prev_dims = lake.read_snapshot("stream_dims", STREAM_DIMS_SCHEMA)
-            if prev_dims is None:
-                prev_dims = stored_long({"user": L.user_dim}, STREAM_SPECS)
-            dims = merge_batch_long(entries, STREAM_SPECS, prev_dims)
-            lake.write_snapshot(batch_id, "stream_dims", dims, ["table_name", "customer_id"])
-            written.append("stream_dims")
+
+            winners = page_winners(stage_long(entries, STREAM_SPECS), STREAM_SPECS[0]).persist(
+                StorageLevel.MEMORY_AND_DISK)
+            try:
+                rejects = winners.where(F.col("reject_reason").isNotNull()).select(
+                    "table_name", "fetch_id", "position", "cycle_no", "customer_id",
+                    F.col("k0").alias("entity_key"), F.col("reject_reason").alias("reason"))
+                per_table = rejects.groupBy("table_name").count().collect()
+                metrics.update({f"poison_{s.table}": 0 for s in STREAM_SPECS})
+                metrics.update({f"poison_{r.table_name}": r["count"] for r in per_table})
+                lake.write_append(batch_id, "stream_rejects", rejects, ["table_name"])
+                written.append("stream_rejects")
+                prev_dims = lake.read_snapshot("stream_dims", STREAM_DIMS_SCHEMA)
+                if prev_dims is None:
+                    prev_dims = stored_long({"user": L.user_dim}, STREAM_SPECS)
+                dims = merge_batch_long(entries, STREAM_SPECS, prev_dims, winners)
+                lake.write_snapshot(batch_id, "stream_dims", dims, ["table_name", "customer_id"])
+                written.append("stream_dims")
+            finally:
+                winners.unpersist()
+            log.info("batch %s: %s", batch_id, metrics)
         if has_entries or moved:
             lake.write_snapshot(batch_id, "change_cursor", prog.offset_commit(prev_cursor, offsets))
             written.append("change_cursor")
         if registry_moves:
             lake.write_snapshot(batch_id, "registry_cursor", new_registry.coalesce(1))
             written.append("registry_cursor")
-        lake.commit(batch_id, "stream", written)
+        lake.commit(batch_id, "stream", written, metrics)
         return True
     finally:
         entries.unpersist()

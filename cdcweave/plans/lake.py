@@ -18,7 +18,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-COMMIT_SCHEMA = "batch_id bigint, phase string, written array<string>, committed_at timestamp"
+COMMIT_SCHEMA = ("batch_id bigint, phase string, written array<string>, metrics map<string, bigint>, "
+                 "committed_at timestamp")
 
 
 class StopRequested(RuntimeError):
@@ -42,6 +43,13 @@ class Lake:
 
     # ------------------------------------------------------------ commit records
 
+    def create(self) -> Lake:
+        """Start an empty commit log (an empty batch 0), so reading it never fails."""
+        empty = self.spark.createDataFrame([], "phase string, written array<string>, metrics map<string, bigint>, "
+                                               "committed_at timestamp")
+        empty.coalesce(1).write.mode("overwrite").parquet(self._path("_commits", "batch_id=0"))
+        return self
+
     def commits(self) -> list[dict]:
         """All commit records, oldest first (one small row per committed batch)."""
         path = self._path("_commits")
@@ -64,9 +72,14 @@ class Lake:
                 latest = c["batch_id"]
         return latest
 
-    def commit(self, batch_id: int, phase: str, written: list[str]) -> None:
-        """Make a batch visible. Written last, after every output of the batch."""
-        rec = self.spark.createDataFrame([(batch_id, phase, written)], "batch_id bigint, phase string, written array<string>")
+    def commit(self, batch_id: int, phase: str, written: list[str], metrics: dict[str, int] | None = None) -> None:
+        """Make a batch visible. Written last, after every output of the batch.
+
+        ``metrics`` (reject counts and the like) are kept with the commit record.
+        """
+        rec = self.spark.createDataFrame(
+            [(batch_id, phase, written, {k: int(v) for k, v in (metrics or {}).items()})],
+            "batch_id bigint, phase string, written array<string>, metrics map<string, bigint>")
         rec = rec.withColumn("committed_at", F.current_timestamp())
         rec.coalesce(1).write.mode("overwrite").parquet(self._path("_commits", f"batch_id={batch_id}"))
         self._tick()

@@ -153,23 +153,29 @@ def capture_long(entries: DataFrame, specs=STREAM_SPECS,
 TOUCHED_BROADCAST_LIMIT = 1_000_000
 
 
-def merge_batch_long(entries: DataFrame, specs, stored_long_df: DataFrame) -> DataFrame:
+def merge_batch_long(entries: DataFrame, specs, stored_long_df: DataFrame,
+                     winners: DataFrame | None = None) -> DataFrame:
     """New long-form state after one batch, shuffling only the customers the batch touches.
 
     The (table, customer) pairs the batch touches are counted; when there are
     at most ``TOUCHED_BROADCAST_LIMIT`` of them they are broadcast, stored rows
     of other customers pass through a map-only anti-join, and only the
     touched customers' rows join the fold's shuffle. Beyond the limit the
-    whole state is folded.
+    whole state is folded. ``winners`` (from :func:`page_winners`) may be
+    passed when the caller already computed them.
     """
     spec0 = specs[0]
+    if winners is None:
+        winners = page_winners(stage_long(entries, specs), spec0)
+    good = winners.where(F.col("reject_reason").isNull()).withColumn("_step", stream_step())
+    keys, data = merge_keys_long(spec0), data_cols(spec0)
     part = ["table_name"] + (["customer_id"] if spec0.scoped else [])
-    touched = stage_long(entries, specs).select(*part).distinct()
+    touched = winners.select(*part).distinct()
     if touched.count() > TOUCHED_BROADCAST_LIMIT:
-        return capture_long(entries, specs, stored_long_df=stored_long_df)
+        return fold(good, stored_long_df, keys, data, F.col("_step"))
     t = F.broadcast(touched)
     untouched = stored_long_df.join(t, part, "left_anti")
-    merged = capture_long(entries, specs, stored_long_df=stored_long_df.join(t, part, "left_semi"))
+    merged = fold(good, stored_long_df.join(t, part, "left_semi"), keys, data, F.col("_step"))
     return untouched.unionByName(merged.select(*stored_long_df.columns))
 
 
