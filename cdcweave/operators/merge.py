@@ -212,3 +212,56 @@ def merge_events(events: DataFrame, stored: DataFrame | None, keys: list[str], d
     """
     winners = collapse(events.withColumn("_step", step), unit, keys, rank)
     return fold(winners, stored, keys, data, F.col("_step"))
+
+
+def collapse_for_merge(events: DataFrame, keys: list[str], data: list[str], step: Column) -> DataFrame:
+    """One change row per key for a row-level ``MERGE``: the batch's net effect on that key.
+
+    Columns: ``keys``, ``has_upsert``, ``data`` (the last upsert's values,
+    NULL without one) and ``last_is_tombstone``. Applied with
+    :func:`merge_into`, or with :func:`apply_collapsed`, it gives the same
+    rows as :func:`fold`.
+    """
+    ev = events.withColumn("_ord", step)
+    agg = ev.groupBy(*keys).agg(
+        F.max(~F.col("is_tombstone")).alias("has_upsert"),
+        F.max(F.when(~F.col("is_tombstone"), F.struct(F.col("_ord"), *[F.col(d) for d in data])))
+        .alias("_last_upsert"),
+        F.max_by(F.col("is_tombstone"), F.col("_ord")).alias("last_is_tombstone"),
+    )
+    return agg.select(*keys, "has_upsert", *[F.col("_last_upsert").getField(d).alias(d) for d in data],
+                      "last_is_tombstone")
+
+
+def apply_collapsed(stored: DataFrame, changes: DataFrame, keys: list[str], data: list[str]) -> DataFrame:
+    """The MERGE of :func:`merge_into` written as a join, for tables without row-level writes."""
+    c = changes.select(*keys, "has_upsert", "last_is_tombstone", *[F.col(d).alias(f"_new_{d}") for d in data])
+    j = stored.join(c, keys, "full_outer")
+    matched = F.col("is_deleted").isNotNull()
+    keep = matched | F.coalesce(F.col("has_upsert"), F.lit(False))
+    deleted = F.when(F.col("last_is_tombstone").isNull(), F.col("is_deleted")).otherwise(F.col("last_is_tombstone"))
+    return j.where(keep).select(
+        *keys,
+        *[F.when(F.coalesce(F.col("has_upsert"), F.lit(False)), F.col(f"_new_{d}")).otherwise(F.col(d)).alias(d)
+          for d in data],
+        deleted.alias("is_deleted"))
+
+
+def merge_into(changes: DataFrame, table: str, keys: list[str], data: list[str]) -> None:
+    """Apply collapsed changes to a catalog table that supports row-level ``MERGE`` (``DataFrame.mergeInto``).
+
+    Matched keys take the last upsert's values when there is one and the
+    deletion flag of the last event; unknown keys are inserted only when the
+    batch upserts them. Absence never deletes.
+    """
+    target = table.split(".")[-1].strip("`")
+    on = " AND ".join(f"`{target}`.`{k}` <=> s.`{k}`" for k in keys)
+    src = changes.alias("s")
+    upd = {d: F.col(f"s.`{d}`") for d in data}
+    upd["is_deleted"] = F.col("s.last_is_tombstone")
+    ins = {**{k: F.col(f"s.`{k}`") for k in keys}, **upd}
+    (src.mergeInto(table, F.expr(on))
+     .whenMatched(F.col("s.has_upsert")).update(upd)
+     .whenMatched().update({"is_deleted": F.col("s.last_is_tombstone")})
+     .whenNotMatched(F.col("s.has_upsert")).insert(ins)
+     .merge())

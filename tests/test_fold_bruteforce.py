@@ -116,3 +116,19 @@ def test_replay_does_not_depend_on_segment_size(spark):
         r = replay(good, stored, keys, ["d0"], F.col("_step"), segments=segs)
         results.append(sorted((x.customer_id, x.k0, str(x.step), x.change, x.prev_d0) for x in r.collect()))
     assert results[0] == results[1] == results[2]
+
+
+def test_collapsed_changes_apply_like_the_fold(spark):
+    from cdcweave.operators.merge import apply_collapsed, collapse_for_merge
+    from cdcweave.plans.stream import merge_keys_long, page_winners, stage_long, stream_step
+    for seed in range(4):
+        rng = random.Random(100 + seed)
+        pages = random_feed(rng)
+        fp = feed(spark, [p[0] for p in pages])
+        stored = user_dim(spark, [(1, 1, "a", False), (1, 2, "b", True), (2, 3, "c", False)])
+        good = page_winners(stage_long(change_entries(fp), (USER,)), USER).where("reject_reason IS NULL")
+        changes = collapse_for_merge(good.withColumnRenamed("k0", "user_id").withColumnRenamed("d0", "name"),
+                                     ["customer_id", "user_id"], ["name"], stream_step())
+        got = sorted(tuple(r) for r in apply_collapsed(stored, changes, ["customer_id", "user_id"], ["name"]).collect())
+        want = sorted(tuple(r) for r in capture_table(fp, USER, stored).collect())
+        assert got == want, f"seed {seed}"
