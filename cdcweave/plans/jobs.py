@@ -172,6 +172,15 @@ def resume_after_stop(spark: SparkSession, root: str, cycles_per_batch: int = 10
     batches are not applied again.
     """
     L = Landed(spark, root)
+    resumed = resume_run(spark, root, cycles_per_batch, stop_after_writes)
+    dims = read_stream_dims(resumed, L)
+    return dims.where(F.col("table_name") == "user").select(
+        "customer_id", F.col("entity_id").alias("user_id"), "name", "is_deleted")
+
+
+def resume_run(spark: SparkSession, root: str, cycles_per_batch: int = 10, stop_after_writes: int = 6) -> Lake:
+    """Run the stream phase in cycle batches, stop after a write, restart; the resumed lake."""
+    L = Landed(spark, root)
     ranges = cycle_batches(L.feed_pages, cycles_per_batch)
     first = new_lake(spark, "resume", stop_after_writes=stop_after_writes)
     try:
@@ -180,9 +189,7 @@ def resume_after_stop(spark: SparkSession, root: str, cycles_per_batch: int = 10
         pass
     resumed = Lake(spark, first.base)
     run_stream(resumed, L, ranges)
-    dims = read_stream_dims(resumed, L)
-    return dims.where(F.col("table_name") == "user").select(
-        "customer_id", F.col("entity_id").alias("user_id"), "name", "is_deleted")
+    return resumed
 
 
 # ---------------------------------------------------------------- catalogue phase

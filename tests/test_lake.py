@@ -35,3 +35,19 @@ def test_cut_batch_leaves_nothing_visible(spark, data_dir):
         jobs.run_stream(lake, L, jobs.cycle_batches(L.feed_pages, None))
     assert lake.commits() == []
     assert lake.read_snapshot("stream_dims", jobs.STREAM_DIMS_SCHEMA) is None
+
+
+@pytest.mark.parametrize("stop", [3, 7])
+def test_resumed_audit_and_offsets_equal_one_run(spark, data_dir, stop):
+    from cdcweave.sources.landed import LANDED_SCHEMAS
+    root = os.path.join(data_dir, "sf0.01")
+    L = Landed(spark, root)
+    lake = jobs.resume_run(spark, root, cycles_per_batch=10, stop_after_writes=stop)
+    audit = lake.read_audit(LANDED_SCHEMAS["change_audit"], L.change_audit)
+    key = ["customer_id", "tenant_id", "change_id"]
+    want = L.change_audit.unionByName(q.audit_append(spark, root))
+    assert sorted(tuple(r) for r in audit.select(*key).collect()) == sorted(tuple(r) for r in want.select(*key).collect())
+    appended = lake.read_audit(LANDED_SCHEMAS["change_audit"], None)
+    assert appended.count() == appended.select(*key).distinct().count()
+    cursor = lake.read_snapshot("change_cursor", LANDED_SCHEMAS["change_cursor"])
+    assert sorted(tuple(r) for r in cursor.collect()) == sorted(tuple(r) for r in q.offset_commit(spark, root).collect())
