@@ -30,16 +30,23 @@ def registry_heads(reg_entries: DataFrame) -> DataFrame:
 def page_offsets(feed_pages: DataFrame, heads: DataFrame) -> DataFrame:
     """Offset each landed page moves its pair to, one row per page row.
 
+    ``feed_pages`` are landed pages, or pages that already carry ``next_offset``
+    (see ``shred.next_offsets_of_parsed``), which saves parsing the bodies again.
+
     A status-200 page moves to its ``nextOffset`` (its ``start_offset`` when
     missing); a 410 page jumps to 1 + the pair's registry head in that cycle
     (NULL when the registry did not list the pair). Columns: page columns,
     ``status``, ``moved_to`` and ``progressed``.
     """
-    next_text = F.get_json_object(F.col("body"), "$.nextOffset")
-    pages = feed_pages.where(F.col("status").isin(200, 410)).select(
-        "fetch_id", "cycle_no", *PAIR, "pair_order", "page_no", "start_offset", "status",
-        F.when(F.col("status") == 200, F.coalesce(parse_int(next_text, "bigint"), F.col("start_offset")))
-        .alias("next_offset"))
+    if "next_offset" in feed_pages.columns:
+        pages = feed_pages.where(F.col("status").isin(200, 410)).select(
+            "fetch_id", "cycle_no", *PAIR, "pair_order", "page_no", "start_offset", "status", "next_offset")
+    else:
+        next_text = F.get_json_object(F.col("body"), "$.nextOffset")
+        pages = feed_pages.where(F.col("status").isin(200, 410)).select(
+            "fetch_id", "cycle_no", *PAIR, "pair_order", "page_no", "start_offset", "status",
+            F.when(F.col("status") == 200, F.coalesce(parse_int(next_text, "bigint"), F.col("start_offset")))
+            .alias("next_offset"))
     # One narrow scan of the pages, joined to the per-cycle heads (one row per pair and cycle).
     both = pages.join(heads.select("cycle_no", *PAIR, (F.col("head") + 1).alias("head_next")),
                       ["cycle_no", *PAIR], "left")

@@ -76,6 +76,61 @@ def spread_pages(pages: DataFrame) -> DataFrame:
     return pages
 
 
+#: The page schema with a corrupt-record field: one parse yields entries, paging fields and validity.
+PARSED_PAGE_SCHEMA = CHANGE_PAGE_SCHEMA[:-1] + ", _corrupt_record: string>"
+
+
+def parse_pages(feed_pages: DataFrame) -> DataFrame:
+    """Parse every page body once: page columns, ``status``, ``body_blank`` and the parsed ``page``.
+
+    The raw body is not kept; for text that is not a JSON object the parser
+    keeps it as ``page._corrupt_record``.
+
+    Validation (:func:`problems_of_parsed`), offsets (:func:`next_offsets_of_parsed`)
+    and entries (:func:`entries_of_parsed`) all derive from this frame, so a
+    job that needs all three can persist it and parse each body once.
+    """
+    pages = spread_pages(feed_pages)
+    blank = F.col("body").isNull() | (F.trim(F.col("body")) == "")
+    return pages.select(
+        *PAGE_COLUMNS, "status", blank.alias("body_blank"),
+        F.from_json(F.col("body"), PARSED_PAGE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
+        .alias("page"))
+
+
+def entries_of_parsed(parsed: DataFrame) -> DataFrame:
+    """Shredded entries (as :func:`shred_entries`) of parsed pages."""
+    exploded = (parsed.where(F.col("status") == 200)
+                .select(*PAGE_COLUMNS, F.posexplode_outer(F.col("page.entries")).alias("position", "e"))
+                .where(F.col("position").isNotNull()))
+    return exploded.select(*PAGE_COLUMNS, F.col("position").cast("int").alias("position"),
+                           *[F.col("e").getField(f).alias(f"e_{f}") for f in ENTRY_FIELDS])
+
+
+def next_offsets_of_parsed(parsed: DataFrame) -> DataFrame:
+    """Page columns, ``status`` and ``next_offset`` (200 pages: nextOffset, else the requested offset)."""
+    nxt = F.col("page.nextOffset")
+    return parsed.where(F.col("status").isin(200, 410)).select(
+        *PAGE_COLUMNS, "status",
+        F.when(F.col("status") == 200, F.coalesce(parse_int(nxt, "bigint"), F.col("start_offset")))
+        .alias("next_offset"))
+
+
+def problems_of_parsed(parsed: DataFrame) -> DataFrame:
+    """Unusable pages among parsed pages (see :func:`page_problems`)."""
+    corrupt = F.col("page._corrupt_record")
+    invalid_json = F.when(corrupt.isNotNull(), F.get_json_object(corrupt, "$").isNull()).otherwise(F.lit(False))
+    nxt = F.col("page.nextOffset")
+    reason = (
+        F.when(~F.col("status").isin(200, 410), F.lit("bad_status"))
+        .when((F.col("status") == 200) & ~F.col("body_blank") & invalid_json, F.lit("bad_body"))
+        .when((F.col("status") == 200) & ~F.col("body_blank") & nxt.isNotNull() & ~nxt.rlike(r"^-?[0-9]+$"),
+              F.lit("bad_next"))
+    )
+    return (parsed.select("fetch_id", "cycle_no", "customer_id", "tenant_id", reason.alias("reason"))
+            .where(F.col("reason").isNotNull()))
+
+
 def shred_entries(feed_pages: DataFrame) -> DataFrame:
     """One row per entry of every status-200 page, with the page's context.
 

@@ -22,7 +22,15 @@ from pyspark.sql import functions as F
 
 from cdcweave.operators import audit as audit_ops
 from cdcweave.operators import progress as prog
-from cdcweave.operators.shred import page_problems, registry_entries, registry_page_metadata
+from cdcweave.operators.shred import (
+    entries_of_parsed,
+    next_offsets_of_parsed,
+    parse_pages,
+    problems_of_parsed,
+    registry_entries,
+    registry_page_metadata,
+    typed_entries,
+)
 from cdcweave.plans import catalogue as cat
 from cdcweave.plans.lake import Lake, StopRequested
 from cdcweave.plans.stream import change_entries, merge_batch_long, page_winners, stage_long, stored_long
@@ -56,14 +64,22 @@ def stream_batch(lake: Lake, batch_id: int, L: Landed, feed: DataFrame, registry
     A batch holding an unusable page (bad status, invalid JSON, non-integer
     ``nextOffset``) fails before any write, so its cycles commit nothing.
     """
-    bad = page_problems(feed).limit(20).collect()
+    parsed = parse_pages(feed).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _stream_batch(lake, batch_id, L, parsed, registry)
+    finally:
+        parsed.unpersist()
+
+
+def _stream_batch(lake: Lake, batch_id: int, L: Landed, parsed: DataFrame, registry: DataFrame) -> bool:
+    bad = problems_of_parsed(parsed).limit(20).collect()
     if bad:
         raise BadPagesError(f"batch {batch_id}: unusable pages {[tuple(r) for r in bad]}")
-    entries = change_entries(feed).persist(StorageLevel.MEMORY_AND_DISK)
+    entries = typed_entries(entries_of_parsed(parsed)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         reg = registry_entries(registry)
         heads = prog.registry_heads(reg)
-        offsets = prog.page_offsets(feed, heads)
+        offsets = prog.page_offsets(next_offsets_of_parsed(parsed), heads)
         has_entries = not entries.isEmpty()
         moved = not offsets.where(F.col("progressed")).isEmpty()
 

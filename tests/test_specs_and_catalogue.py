@@ -121,3 +121,16 @@ def test_tenant_snapshots_are_stamped_with_the_pull_customer(spark):
     assert sorted(tuple(r) for r in cat.capture_catalogue(tp, spec).collect()) == [(5, 2, "t2-renamed", False)]
     changes = sorted((r.pull_id, r.change) for r in cat.tenant_snapshot_changes(tp).collect())
     assert changes == [(1, "inserted"), (2, "renamed")]
+
+
+def test_one_parse_validation_agrees_with_page_validation(spark):
+    from cdcweave.operators.shred import parse_pages, problems_of_parsed
+    rows = [page_row(1, [user(43, "CREATE", 30, "a")]),
+            (2, 1, 1, 2, 1, 1, 1, 503, None, None),
+            (3, 1, 1, 2, 1, 2, 1, 200, None, '{"entries": ['),
+            (4, 1, 1, 2, 1, 3, 1, 200, None, '{"entries": [], "nextOffset": "soon"}'),
+            (5, 1, 1, 2, 1, 4, 1, 200, None, "[1, 2]"),
+            (6, 1, 1, 2, 1, 5, 1, 410, None, None)]
+    got = sorted((r.fetch_id, r.reason) for r in problems_of_parsed(parse_pages(feed(spark, rows))).collect())
+    assert got == sorted((r.fetch_id, r.reason) for r in page_validation(feed(spark, rows)).collect())
+    assert got == [(2, "bad_status"), (3, "bad_body"), (4, "bad_next")]
