@@ -53,16 +53,39 @@ def first_occurrence(entries: DataFrame, key: list[str], columns: list[str]) ->
     return g.select(*key, *[F.col("w").getField(c).alias(c) for c in others])
 
 
-def audit_append(entries: DataFrame, stored_audit: DataFrame | None) -> DataFrame:
+#: Most pairs whose lower bounds are broadcast when bounding the stored-audit lookup.
+BOUNDS_BROADCAST_LIMIT = 1_000_000
+
+
+def bounded_keys(stored: DataFrame, new_rows: DataFrame, bounded: bool = True) -> DataFrame:
+    """Key columns of ``stored`` that could match ``new_rows``: same pair, change id at or above
+    the pair's lowest new id. Exact for an anti-join on the key, and it spares shuffling history.
+
+    The per-pair bounds (one row per pair in the batch) are broadcast when
+    their count is within ``BOUNDS_BROADCAST_LIMIT``; otherwise they are joined
+    by a shuffle.
+    """
+    keys = stored.select(*AUDIT_KEY)
+    if not bounded:
+        return keys
+    bounds = new_rows.groupBy("customer_id", "tenant_id").agg(F.min("change_id").alias("_lo"))
+    if bounds.count() <= BOUNDS_BROADCAST_LIMIT:
+        bounds = F.broadcast(bounds)
+    return keys.join(bounds, ["customer_id", "tenant_id"]).where(F.col("change_id") >= F.col("_lo")).drop("_lo")
+
+
+def audit_append(entries: DataFrame, stored_audit: DataFrame | None, bounded: bool = False) -> DataFrame:
     """Rows to append to the audit: well-formed, first per key, not yet audited.
 
     ``entries`` are typed entries of all landed pages (copies of a page are
-    harmless: they tie on the key and on the order).
+    harmless: they tie on the key and on the order). With ``bounded`` the
+    stored audit is first narrowed to the batch's pairs and id ranges, which
+    is what incremental batches against a long history want.
     """
     well = entries.where(is_well_formed())
     first = first_occurrence(well, AUDIT_KEY, AUDIT_COLUMNS)
     if stored_audit is not None:
-        first = first.join(stored_audit.select(*AUDIT_KEY), AUDIT_KEY, "left_anti")
+        first = first.join(bounded_keys(stored_audit, first, bounded), AUDIT_KEY, "left_anti")
     return first.select(*AUDIT_COLUMNS)
 
 

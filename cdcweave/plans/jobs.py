@@ -97,7 +97,8 @@ def _stream_batch(lake: Lake, batch_id: int, L: Landed, parsed: DataFrame, regis
             env = entries.agg(F.count(F.lit(1)).alias("entries"),
                               F.count_if(~audit_ops.is_well_formed()).alias("malformed")).first()
             metrics.update(env.asDict())
-            audit = audit_ops.audit_append(entries, lake.read_audit(LANDED_SCHEMAS["change_audit"], L.change_audit))
+            audit = audit_ops.audit_append(entries, lake.read_audit(LANDED_SCHEMAS["change_audit"], L.change_audit),
+                                           bounded=True)
             lake.write_audit(batch_id, audit)
             written.append("change_audit")
 

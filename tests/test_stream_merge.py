@@ -123,3 +123,18 @@ def test_staged_rows_keep_names_exactly(spark):
     p = [page_row(1, [user(43, "CREATE", 30, name)])]
     assert (1, 30, name, False) in users(spark, p, SEED)
     assert capture_table(feed(spark, p), USER).where(F.col("name") == name).count() == 1
+
+
+def test_bounded_audit_lookup_gives_the_same_rows(spark):
+    stored = spark.createDataFrame(
+        [(43, 1, 2, "USER", None, "UPDATE", None, None, None, None, None, None),
+         (7, 1, 2, "USER", None, "UPDATE", None, None, None, None, None, None),
+         (44, 1, 9, "USER", None, "UPDATE", None, None, None, None, None, None)],
+        "change_id bigint, customer_id bigint, tenant_id bigint, entity_type string, entity_id bigint, "
+        "action string, activation_id bigint, txn_id bigint, changed_at timestamp, changed_by bigint, "
+        "payload string, display_payload string")
+    pg = page_row(1, [user(43, "CREATE", 30, "a"), user(44, "UPDATE", 20, "b"), user(45, "UPDATE", 20, "c")])
+    entries = change_entries(feed(spark, [pg]))
+    plain = sorted(r.change_id for r in audit_append(entries, stored).collect())
+    bounded = sorted(r.change_id for r in audit_append(entries, stored, bounded=True).collect())
+    assert plain == bounded == [44, 45]
