@@ -214,10 +214,15 @@ def resume_run(spark: SparkSession, root: str, cycles_per_batch: int = 10, stop_
 def catalogue_batch(lake: Lake, batch_id: int, L: Landed, pulls: DataFrame, tenant_pulls: DataFrame,
                     registry: DataFrame) -> bool:
     """Apply one batch of catalogue and tenant pulls; returns False when there was nothing to pull."""
-    if pulls.isEmpty() and tenant_pulls.isEmpty():
+    present = {r[0] for r in pulls.select("object_type").distinct().collect()}
+    has_tenants = not tenant_pulls.isEmpty()
+    if not present and not has_tenants:
         return False
     written = []
     for spec in CATALOGUE_SPECS:
+        # Only types pulled in this batch change; readers take other tables from earlier batches.
+        if (spec.per_tenant and not has_tenants) or (not spec.per_tenant and spec.object_type not in present):
+            continue
         schema = spec.schema().simpleString()[len("struct<"):-1].replace(":", " ")
         stored = lake.read_snapshot(spec.table, schema)
         source = tenant_pulls if spec.per_tenant else pulls
