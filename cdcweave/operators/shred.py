@@ -53,13 +53,26 @@ def parse_change_page(body: Column) -> Column:
     return F.from_json(body, CHANGE_PAGE_SCHEMA)
 
 
+#: Most copied fetch ids broadcast when separating copies from single pages.
+COPIED_IDS_BROADCAST_LIMIT = 1_000_000
+
+
 def distinct_pages(feed_pages: DataFrame) -> DataFrame:
     """One row per landed page: copies share a ``fetch_id``.
 
-    Planned as an aggregate with map-side partial aggregation, so even a page
-    landed very many times is collapsed before the shuffle.
+    The copied ids are found by an aggregate over the id column alone. When
+    there are few enough to broadcast, single pages pass through without a
+    shuffle and only the copies are deduplicated (an aggregate with map-side
+    partial aggregation, so a page landed very many times collapses before
+    its shuffle). Otherwise all pages are deduplicated that way.
     """
-    return feed_pages.dropDuplicates(["fetch_id"])
+    copied = feed_pages.groupBy("fetch_id").count().where(F.col("count") > 1).select("fetch_id")
+    if copied.count() > COPIED_IDS_BROADCAST_LIMIT:
+        return feed_pages.dropDuplicates(["fetch_id"])
+    ids = F.broadcast(copied)
+    singles = feed_pages.join(ids, "fetch_id", "left_anti")
+    copies = feed_pages.join(ids, "fetch_id", "left_semi").dropDuplicates(["fetch_id"])
+    return singles.unionByName(copies)
 
 
 def spread_pages(pages: DataFrame) -> DataFrame:
