@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from typing import Protocol
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,14 @@ from cdcweave.specs import CATALOGUE_SPECS, STREAM_SPECS, validate_context, vali
 
 log = logging.getLogger("cdcweave")
 
+
+class PriorTables(Protocol):
+    """Lake state from before the first batch: saved offsets, the audit so far, the stored user table."""
+
+    change_cursor: DataFrame
+    change_audit: DataFrame
+    user_dim: DataFrame
+
 STREAM_DIMS_SCHEMA = "table_name string, customer_id bigint, k0 bigint, d0 string, is_deleted boolean"
 REGISTRY_CURSOR_SCHEMA = "next_seq_offset bigint"
 CATALOGUE_CURSOR_SCHEMA = "object_type string, next_updated_since timestamp"
@@ -58,7 +67,7 @@ class BadPagesError(RuntimeError):
     """A batch holds unusable pages; nothing of it is committed."""
 
 
-def stream_batch(lake: Lake, batch_id: int, L: Landed, feed: DataFrame, registry: DataFrame) -> bool:
+def stream_batch(lake: Lake, batch_id: int, L: PriorTables, feed: DataFrame, registry: DataFrame) -> bool:
     """Apply one batch of change pages; returns False (and writes nothing) when idle.
 
     A batch holding an unusable page (bad status, invalid JSON, non-integer
@@ -71,7 +80,7 @@ def stream_batch(lake: Lake, batch_id: int, L: Landed, feed: DataFrame, registry
         parsed.unpersist()
 
 
-def _stream_batch(lake: Lake, batch_id: int, L: Landed, parsed: DataFrame, registry: DataFrame) -> bool:
+def _stream_batch(lake: Lake, batch_id: int, L: PriorTables, parsed: DataFrame, registry: DataFrame) -> bool:
     bad = problems_of_parsed(parsed).limit(20).collect()
     if bad:
         raise BadPagesError(f"batch {batch_id}: unusable pages {[tuple(r) for r in bad]}")
@@ -164,7 +173,7 @@ def run_stream(lake: Lake, L: Landed, ranges: list[tuple[int, int]]) -> None:
         stream_batch(lake, i, L, L.feed_pages.where(in_range), L.registry_pages.where(in_range))
 
 
-def read_stream_dims(lake: Lake, L: Landed) -> DataFrame:
+def read_stream_dims(lake: Lake, L: PriorTables) -> DataFrame:
     dims = lake.read_snapshot("stream_dims", STREAM_DIMS_SCHEMA)
     if dims is None:
         dims = stored_long({"user": L.user_dim}, STREAM_SPECS)
@@ -211,7 +220,7 @@ def resume_run(spark: SparkSession, root: str, cycles_per_batch: int = 10, stop_
 
 # ---------------------------------------------------------------- catalogue phase
 
-def catalogue_batch(lake: Lake, batch_id: int, L: Landed, pulls: DataFrame, tenant_pulls: DataFrame,
+def catalogue_batch(lake: Lake, batch_id: int, pulls: DataFrame, tenant_pulls: DataFrame,
                     registry: DataFrame) -> bool:
     """Apply one batch of catalogue and tenant pulls; returns False when there was nothing to pull."""
     present = {r[0] for r in pulls.select("object_type").distinct().collect()}
@@ -274,7 +283,7 @@ def catalogue_capture_cycle(spark: SparkSession, root: str) -> DataFrame:
     validate_context(CATALOGUE_CONTEXT)
     L = Landed(spark, root)
     lake = new_lake(spark, "catalogue")
-    catalogue_batch(lake, 1, L, L.catalogue_pulls, L.tenant_pulls, L.registry_pages)
+    catalogue_batch(lake, 1, L.catalogue_pulls, L.tenant_pulls, L.registry_pages)
     return read_catalogue_dims(lake)
 
 
@@ -283,7 +292,7 @@ def sync_run_once(spark: SparkSession, root: str) -> DataFrame:
     L = Landed(spark, root)
     lake = new_lake(spark, "once")
     run_stream(lake, L, cycle_batches(L.feed_pages, None))
-    catalogue_batch(lake, lake.last_batch() + 1, L, L.catalogue_pulls, L.tenant_pulls, L.registry_pages)
+    catalogue_batch(lake, lake.last_batch() + 1, L.catalogue_pulls, L.tenant_pulls, L.registry_pages)
     dims = read_stream_dims(lake, L).select("table_name", "is_deleted").unionByName(
         read_catalogue_dims(lake).select("table_name", "is_deleted"))
     return dims.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows"),

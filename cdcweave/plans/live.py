@@ -89,5 +89,5 @@ def live_cycle(lake: Lake, prior: PriorState, base_url: str, cycle_no: int,
     tenants = _land(lake, "tenant_pulls", cycle_no,
                     upstream.pull_tenants(known.select("customer_id", "tenant_id").distinct(), base_url, cycle_no,
                                           get, api_path))
-    catalogue_done = catalogue_batch(lake, lake.last_batch() + 1, prior, pulls, tenants, registry)
+    catalogue_done = catalogue_batch(lake, lake.last_batch() + 1, pulls, tenants, registry)
     return {"stream": stream_done, "catalogue": catalogue_done}
