@@ -8,12 +8,12 @@ reg AS (
       AND TRY_CAST(e->>'customerId' AS BIGINT) IS NOT NULL AND TRY_CAST(e->>'tenantId' AS BIGINT) IS NOT NULL
     GROUP BY 1
 ),
-pages AS (SELECT DISTINCT ON (fetch_id) * FROM feed_pages WHERE status IN (200, 410)),
+pages AS (SELECT DISTINCT ON (fetch_id) * FROM feed_pages),
 per AS (
     SELECT cycle_no, count(DISTINCT (customer_id, tenant_id)) AS pairs, count(*) AS pages,
            sum(CASE WHEN status = 200 THEN coalesce(json_array_length(body, '$.entries'), 0) ELSE 0 END) AS entries,
            count(*) FILTER (WHERE status = 410) AS gone,
-           bool_or(status = 410 OR coalesce(TRY_CAST(json_extract_string(body, '$.nextOffset') AS BIGINT), start_offset) > start_offset) AS moved
+           bool_or(status = 410 OR (status = 200 AND coalesce(TRY_CAST(json_extract_string(body, '$.nextOffset') AS BIGINT), start_offset) > start_offset)) AS moved
     FROM pages GROUP BY 1
 )
 SELECT c.cycle_no, coalesce(registry_rows, 0) AS registry_rows, coalesce(pairs, 0) AS pairs,

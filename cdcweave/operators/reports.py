@@ -188,17 +188,23 @@ def audit_offset_gaps(audit_rows: DataFrame) -> DataFrame:
 
 
 def cycle_summary(reg_entries: DataFrame, registry_pages: DataFrame, offsets: DataFrame,
-                  page_meta: DataFrame) -> DataFrame:
-    """Per registry cycle: registry rows, pairs, pages, entries, 410s and whether it is idle."""
+                  page_meta: DataFrame, feed_pages: DataFrame) -> DataFrame:
+    """Per registry cycle: registry rows, pairs, pages, entries, 410s and whether it is idle.
+
+    Pages and pairs count every distinct landed page whatever its status;
+    a cycle is idle when no page holds an entry or moves an offset.
+    """
     cycles = registry_pages.select("cycle_no").distinct()
     reg = reg_entries.groupBy("cycle_no").agg(F.count(F.lit(1)).alias("registry_rows"))
-    pages = offsets.dropDuplicates(["fetch_id"]).groupBy("cycle_no").agg(
+    pages = feed_pages.select("fetch_id", "cycle_no", "customer_id", "tenant_id", "status").dropDuplicates(
+        ["fetch_id"]).groupBy("cycle_no").agg(
         F.count_distinct("customer_id", "tenant_id").alias("pairs"),
         F.count(F.lit(1)).alias("pages"),
-        F.count_if(F.col("status") == 410).alias("gone"),
-        F.max("progressed").alias("moved"))
+        F.count_if(F.col("status") == 410).alias("gone"))
+    moved = offsets.groupBy("cycle_no").agg(F.max("progressed").alias("moved"))
     ents = page_meta.groupBy("cycle_no").agg(F.sum("entries").alias("entries"))
-    j = cycles.join(reg, "cycle_no", "left").join(pages, "cycle_no", "left").join(ents, "cycle_no", "left")
+    j = (cycles.join(reg, "cycle_no", "left").join(pages, "cycle_no", "left").join(moved, "cycle_no", "left")
+         .join(ents, "cycle_no", "left"))
     zero = F.lit(0).cast("bigint")
     entries = F.coalesce(F.col("entries").cast("bigint"), zero)
     idle = (entries == 0) & ~F.coalesce(F.col("moved"), F.lit(False))

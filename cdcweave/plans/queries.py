@@ -347,7 +347,7 @@ def cycle_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per poll cycle: work done and whether the cycle was idle."""
     L = Landed(spark, root)
     return rep.cycle_summary(shred_registry_entries(L.registry_pages), L.registry_pages, _offsets(L),
-                             shred_page_metadata(L.feed_pages))
+                             shred_page_metadata(L.feed_pages), L.feed_pages)
 
 
 # ---------------------------------------------------------------- catalogue
