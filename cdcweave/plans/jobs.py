@@ -34,7 +34,15 @@ from cdcweave.operators.shred import (
 )
 from cdcweave.plans import catalogue as cat
 from cdcweave.plans.lake import Lake, StopRequested
-from cdcweave.plans.stream import change_entries, merge_batch_long, page_winners, stage_long, stored_long
+from cdcweave.plans.stream import (
+    MERGE_COLUMNS,
+    change_entries,
+    data_cols,
+    merge_batch_long,
+    page_winners,
+    stage_long,
+    stored_long,
+)
 from cdcweave.session import shared_dir
 from cdcweave.sources import Landed
 from cdcweave.sources.landed import LANDED_SCHEMAS
@@ -111,8 +119,8 @@ def _stream_batch(lake: Lake, batch_id: int, L: PriorTables, parsed: DataFrame,
             lake.write_audit(batch_id, audit)
             written.append("change_audit")
 
-            winners = page_winners(stage_long(entries, STREAM_SPECS), STREAM_SPECS[0]).persist(
-                StorageLevel.MEMORY_AND_DISK)
+            winners = page_winners(stage_long(entries, STREAM_SPECS), STREAM_SPECS[0],
+                                   keep=MERGE_COLUMNS + data_cols(STREAM_SPECS[0])).persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 rejects = winners.where(F.col("reject_reason").isNotNull()).select(
                     "table_name", "fetch_id", "position", "cycle_no", "customer_id",

@@ -27,7 +27,9 @@ from cdcweave.operators.shred import (
 )
 from cdcweave.plans import catalogue as cat
 from cdcweave.plans.stream import (
+    MERGE_COLUMNS,
     capture_long,
+    data_cols,
     change_entries,
     page_winners,
     replay_long,
@@ -38,6 +40,8 @@ from cdcweave.sources import Landed
 from cdcweave.specs import CATALOGUE_SPECS, STREAM_SPECS, spec_by_table
 
 USER = spec_by_table(STREAM_SPECS, "user")
+#: Columns the stream winners carry (the same list everywhere, so equal shuffles are shared).
+MERGE_KEEP = MERGE_COLUMNS + data_cols(STREAM_SPECS[0])
 RULE_TABLES = ("llm_access_rule", "mcp_access_rule")
 
 
@@ -150,7 +154,8 @@ def point_in_time_users(spark: SparkSession, root: str, as_of_cycle: int = 15) -
 
 def poison_rows(spark: SparkSession, root: str) -> DataFrame:
     """Winning events that cannot be merged, per stream table, with the reason."""
-    w = page_winners(stage_long(change_entries(Landed(spark, root).feed_pages), STREAM_SPECS), STREAM_SPECS[0])
+    w = page_winners(stage_long(change_entries(Landed(spark, root).feed_pages), STREAM_SPECS), STREAM_SPECS[0],
+                     keep=MERGE_KEEP)
     return w.where(F.col("reject_reason").isNotNull()).select(
         "table_name", "fetch_id", "position", "customer_id", F.col("k0").alias("entity_key"),
         F.col("reject_reason").alias("reason"))
@@ -166,7 +171,7 @@ def merge_counts(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(c == INSERTED).alias("inserted"),
         F.count_if((c == UPDATED) | (c == REVIVED)).alias("updated"),
         F.count_if(c == DELETED).alias("deleted"))
-    w = page_winners(stage_long(entries, STREAM_SPECS), STREAM_SPECS[0])
+    w = page_winners(stage_long(entries, STREAM_SPECS), STREAM_SPECS[0], keep=MERGE_KEEP)
     skipped = w.groupBy("table_name").agg(F.count_if(F.col("reject_reason").isNotNull()).alias("skipped"))
     names = L.spark.createDataFrame([(s.table,) for s in STREAM_SPECS], "table_name string")
     zero = F.lit(0).cast("bigint")
@@ -251,7 +256,8 @@ def reject_rate_by_customer(spark: SparkSession, root: str) -> DataFrame:
     bad = ~audit_ops.is_well_formed()
     per = d.groupBy("customer_id", "cycle_no").agg(F.count(F.lit(1)).alias("entries"),
                                                    F.count_if(bad).alias("malformed"))
-    w = page_winners(stage_long(entries, STREAM_SPECS), STREAM_SPECS[0]).where(F.col("reject_reason").isNotNull())
+    w = page_winners(stage_long(entries, STREAM_SPECS), STREAM_SPECS[0], keep=MERGE_KEEP).where(
+        F.col("reject_reason").isNotNull())
     poison = w.groupBy("customer_id", "cycle_no").agg(F.count(F.lit(1)).alias("poison"))
     j = per.join(poison, ["customer_id", "cycle_no"], "left")
     return j.select("customer_id", "cycle_no", "entries", "malformed",

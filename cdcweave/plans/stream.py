@@ -102,8 +102,19 @@ def stage_long(entries: DataFrame, specs: tuple[TableSpec, ...] | list[TableSpec
     )
 
 
-def page_winners(staged: DataFrame, spec0: TableSpec, with_group_size: bool = False) -> DataFrame:
-    """Last event per table, page and (customer, key), with ``reject_reason`` for poison winners."""
+#: Staged columns the merge needs besides the unit and keys (the rest would only widen its shuffles).
+MERGE_COLUMNS = ["cycle_no", "pair_order", "page_no", "position", "change_id", "action", "is_tombstone"]
+
+
+def page_winners(staged: DataFrame, spec0: TableSpec, with_group_size: bool = False,
+                 keep: list[str] | None = None) -> DataFrame:
+    """Last event per table, page and (customer, key), with ``reject_reason`` for poison winners.
+
+    ``keep`` narrows the carried columns (the collapse moves whole rows
+    through its shuffle); by default every staged column is kept.
+    """
+    if keep is not None:
+        staged = staged.select("table_name", "fetch_id", "customer_id", *key_cols(spec0), *keep)
     winners = collapse(staged, ["table_name", "fetch_id"], ["customer_id", *key_cols(spec0)],
                        change_rank(), with_group_size=with_group_size)
     return classify_poison(winners, key_cols(spec0), data_cols(spec0))
@@ -142,7 +153,7 @@ def capture_long(entries: DataFrame, specs=STREAM_SPECS,
     (``stored_long_df``, as written by the lake).
     """
     spec0 = specs[0]
-    winners = page_winners(stage_long(entries, specs), spec0)
+    winners = page_winners(stage_long(entries, specs), spec0, keep=MERGE_COLUMNS + data_cols(spec0))
     good = winners.where(F.col("reject_reason").isNull())
     base = stored_long_df if stored_long_df is not None else stored_long(stored, specs)
     return fold(good.withColumn("_step", stream_step()), base,
@@ -166,7 +177,7 @@ def merge_batch_long(entries: DataFrame, specs, stored_long_df: DataFrame,
     """
     spec0 = specs[0]
     if winners is None:
-        winners = page_winners(stage_long(entries, specs), spec0)
+        winners = page_winners(stage_long(entries, specs), spec0, keep=MERGE_COLUMNS + data_cols(spec0))
     good = winners.where(F.col("reject_reason").isNull()).withColumn("_step", stream_step())
     keys, data = merge_keys_long(spec0), data_cols(spec0)
     part = ["table_name"] + (["customer_id"] if spec0.scoped else [])
@@ -183,7 +194,8 @@ def replay_long(entries: DataFrame, specs=STREAM_SPECS, stored: dict[str, DataFr
                 carry: list[str] | None = None) -> DataFrame:
     """Every applied winner of all ``specs`` with the transition it made (see ``merge.replay``)."""
     spec0 = specs[0]
-    winners = page_winners(stage_long(entries, specs), spec0)
+    keep = MERGE_COLUMNS + data_cols(spec0) + [c for c in (carry or []) if c not in MERGE_COLUMNS]
+    winners = page_winners(stage_long(entries, specs), spec0, keep=keep)
     good = winners.where(F.col("reject_reason").isNull())
     return replay(good.withColumn("_step", stream_step()), stored_long(stored, specs),
                   merge_keys_long(spec0), data_cols(spec0), F.col("_step"), carry=carry,
