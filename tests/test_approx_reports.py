@@ -51,3 +51,17 @@ def test_lag_quantiles_within_one_percent_of_rank(spark, root):
             lo = vals[max(0, int(np.floor((frac - 0.01) * len(vals))) - 1)]
             hi = vals[min(len(vals) - 1, int(np.ceil((frac + 0.01) * len(vals))))]
             assert lo <= got[etype][col] <= hi, (etype, col)
+
+
+def test_duplicate_change_ids_match_a_direct_comparison(spark, root):
+    import json
+    rows = q.shred_changes(spark, root).where("change_id IS NOT NULL").collect()
+    groups = {}
+    for r in rows:
+        content = (r.entity_type, r.action, r.entity_id,
+                   None if r.payload is None else json.dumps(json.loads(r.payload), sort_keys=True),
+                   None if r.display_payload is None else json.dumps(json.loads(r.display_payload), sort_keys=True))
+        groups.setdefault((r.customer_id, r.tenant_id, r.change_id), []).append(content)
+    want = sorted((*k, len(v), len(set(v)) == 1) for k, v in groups.items() if len(v) > 1)
+    got = sorted(tuple(r) for r in q.duplicate_change_ids(spark, root).collect())
+    assert got == want
