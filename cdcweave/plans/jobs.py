@@ -75,20 +75,24 @@ class BadPagesError(RuntimeError):
     """A batch holds unusable pages; nothing of it is committed."""
 
 
-def stream_batch(lake: Lake, batch_id: int, L: PriorTables, feed: DataFrame, registry: DataFrame) -> bool:
+def stream_batch(lake: Lake, batch_id: int, L: PriorTables, feed: DataFrame, registry: DataFrame,
+                 hold_registry: bool = False) -> bool:
     """Apply one batch of change pages; returns False (and writes nothing) when idle.
 
     A batch holding an unusable page (bad status, invalid JSON, non-integer
     ``nextOffset``) fails before any write, so its cycles commit nothing.
+    ``hold_registry`` keeps the registry offset where it is (a pair was not
+    drained), so the next cycle lists the pair again.
     """
     parsed = parse_pages(feed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _stream_batch(lake, batch_id, L, parsed, registry)
+        return _stream_batch(lake, batch_id, L, parsed, registry, hold_registry)
     finally:
         parsed.unpersist()
 
 
-def _stream_batch(lake: Lake, batch_id: int, L: PriorTables, parsed: DataFrame, registry: DataFrame) -> bool:
+def _stream_batch(lake: Lake, batch_id: int, L: PriorTables, parsed: DataFrame, registry: DataFrame,
+                  hold_registry: bool = False) -> bool:
     bad = problems_of_parsed(parsed).limit(20).collect()
     if bad:
         raise BadPagesError(f"batch {batch_id}: unusable pages {[tuple(r) for r in bad]}")
@@ -104,7 +108,8 @@ def _stream_batch(lake: Lake, batch_id: int, L: PriorTables, parsed: DataFrame,
         prev_registry = lake.read_snapshot("registry_cursor", REGISTRY_CURSOR_SCHEMA)
         new_registry = prog.registry_offset_commit(registry_page_metadata(registry), reg, offsets)
         new_registry = _keep_previous_registry(new_registry, prev_registry, reg, offsets)
-        registry_moves = prev_registry is None or new_registry.exceptAll(prev_registry).count() > 0
+        registry_moves = not hold_registry and (
+            prev_registry is None or new_registry.exceptAll(prev_registry).count() > 0)
         if not (has_entries or moved or registry_moves):
             return False
 

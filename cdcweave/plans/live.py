@@ -53,8 +53,14 @@ def _land(lake: Lake, kind: str, cycle_no: int, df: DataFrame) -> DataFrame:
 
 
 def live_cycle(lake: Lake, prior: PriorState, base_url: str, cycle_no: int,
-               get: upstream.Getter | None = None, api_path: str = upstream.API_PATH) -> dict[str, bool]:
-    """Run both phases of one poll cycle; returns which phases committed."""
+               get: upstream.Getter | None = None, api_path: str = upstream.API_PATH,
+               max_pages: int = upstream.MAX_PAGES) -> dict[str, bool]:
+    """Run both phases of one poll cycle; returns which phases committed.
+
+    When a pair's pull stops at ``max_pages`` with more pages waiting, the
+    registry offset is held, so the next cycle lists that pair again and
+    keeps draining it instead of waiting for the pair to advance upstream.
+    """
     spark = lake.spark
     reg_state = lake.read_snapshot("registry_cursor", REGISTRY_CURSOR_SCHEMA)
     reg_offset = 1
@@ -71,8 +77,12 @@ def live_cycle(lake: Lake, prior: PriorState, base_url: str, cycle_no: int,
                .select("customer_id", "tenant_id", "pair_order", "head",
                        F.coalesce("saved", F.lit(1).cast("bigint")).alias("from_offset"))
                .where(F.col("head") >= F.col("from_offset")))
-    feed = _land(lake, "feed_pages", cycle_no, upstream.pull_changes(pending, base_url, cycle_no, get, api_path))
-    stream_done = stream_batch(lake, lake.last_batch() + 1, prior, feed, registry)
+    feed = _land(lake, "feed_pages", cycle_no,
+                 upstream.pull_changes(pending, base_url, cycle_no, get, api_path, max_pages=max_pages))
+    capped = feed.where((F.col("page_no") == max_pages - 1) & (F.col("status") == 200)
+                        & (F.get_json_object("body", "$.hasMore") == "true"))
+    stream_done = stream_batch(lake, lake.last_batch() + 1, prior, feed, registry,
+                               hold_registry=not capped.isEmpty())
 
     gate = cat.revision_per_cycle(registry).first()
     revision = gate["revision"] if gate else None

@@ -131,3 +131,17 @@ def test_live_cycles_pull_land_and_apply(spark):
     assert result["stream"] is False
     landed = spark.read.parquet(f"{lake.base}/landing/catalogue_pulls/cycle=2")
     assert landed.count() == 0
+
+
+def test_capped_pull_holds_the_registry_offset_until_drained(spark):
+    from cdcweave.plans.jobs import REGISTRY_CURSOR_SCHEMA, new_lake, read_stream_dims
+    from cdcweave.plans.live import PriorState, live_cycle
+    api = FakeApi({(1, 2): [user_entry(i, 10, f"n{i}") for i in range(1, 8)]}, page=2,
+                  registry=[{"seq": "1", "customerId": "1", "tenantId": "2", "lastChangeId": "7"}])
+    lake = new_lake(spark, "capped")
+    prior = PriorState.empty(spark)
+    live_cycle(lake, prior, "http://upstream", 1, get=api, max_pages=2)
+    assert lake.read_snapshot("registry_cursor", REGISTRY_CURSOR_SCHEMA) is None
+    live_cycle(lake, prior, "http://upstream", 2, get=api, max_pages=2)
+    assert [tuple(r) for r in read_stream_dims(lake, prior).collect()] == [("user", 1, 10, "n7", False)]
+    assert lake.read_snapshot("registry_cursor", REGISTRY_CURSOR_SCHEMA).first()[0] == 2
