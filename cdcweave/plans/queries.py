@@ -320,6 +320,25 @@ def pending_ranges(spark: SparkSession, root: str) -> DataFrame:
     return prog.pending_ranges(heads, L.change_cursor, prog.page_offsets(L.feed_pages, heads))
 
 
+def stale_registry_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Registry heads below the pair's offset at the start of their cycle: stale rows that are skipped.
+
+    Such rows alone never move the registry offset unless a cycle lists at
+    least 1,000 registry rows; ``cycle_commits`` tells whether the cycle
+    committed anyway (some pair moved, or the 1,000-row rule).
+    """
+    L = Landed(spark, root)
+    reg = shred_registry_entries(L.registry_pages)
+    heads = prog.registry_heads(reg)
+    offsets = prog.page_offsets(L.feed_pages, heads)
+    stale = prog.pending_ranges(heads, L.change_cursor, offsets).where(~F.col("pull"))
+    moved = offsets.where(F.col("progressed")).select("cycle_no").distinct().withColumn("moved", F.lit(True))
+    rows = reg.groupBy("cycle_no").agg(F.count(F.lit(1)).alias("registry_rows"))
+    j = stale.join(moved, "cycle_no", "left").join(rows, "cycle_no", "left")
+    commits = F.coalesce(F.col("moved"), F.lit(False)) | (F.col("registry_rows") >= 1000)
+    return j.select("cycle_no", "customer_id", "tenant_id", "head", "from_offset", commits.alias("cycle_commits"))
+
+
 def known_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Per landed cycle, the pairs with a saved change offset (driving tenant snapshot pulls)."""
     L = Landed(spark, root)

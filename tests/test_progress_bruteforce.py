@@ -78,6 +78,10 @@ def test_progress_jobs(spark, data_dir, scale):
         want[(cyc, c, t)] = (h, start, h >= start)
     assert got == want
 
+    stale = sorted((r.cycle_no, r.customer_id, r.tenant_id, r.head, r.from_offset)
+                   for r in q.stale_registry_rows(spark, root).collect())
+    assert stale == sorted((c, cu, t, h, f) for (c, cu, t), (h, f, pull) in want.items() if not pull)
+
     # registry_offset_commit: cycles in order
     progressed = {p.cycle_no for p in pages
                   if p.status == 410 or (p.status == 200 and moved_to(p, heads) > p.start_offset)}
