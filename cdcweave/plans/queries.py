@@ -408,6 +408,35 @@ def capture_tenants(spark: SparkSession, root: str) -> DataFrame:
     return cat.capture_catalogue(Landed(spark, root).tenant_pulls, spec)
 
 
+def catalogue_pull_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Per registry cycle: the catalogue requests the gate and the known pairs call for, against what landed.
+
+    ``global_expected`` is the number of global types when the revision gate
+    opens (else 0); ``tenant_expected`` the pairs with a saved offset by the
+    end of the cycle. ``missing_tenants`` and ``unexpected_tenants`` count
+    known pairs without a landed snapshot and snapshots of unknown pairs.
+    """
+    L = Landed(spark, root)
+    n_global = len([s for s in CATALOGUE_SPECS if not s.per_tenant])
+    gate = cat.revision_gate(L.registry_pages).select("cycle_no", "gate_open")
+    landed_global = L.catalogue_pulls.groupBy("cycle_no").agg(F.count(F.lit(1)).alias("global_landed"))
+    known = known_pairs(spark, root).select("cycle_no", "customer_id", "tenant_id", F.lit(True).alias("known"))
+    pulled = L.tenant_pulls.select("cycle_no", "customer_id", "tenant_id").distinct().withColumn("pulled", F.lit(True))
+    pairs = known.join(pulled, ["cycle_no", "customer_id", "tenant_id"], "full_outer").groupBy("cycle_no").agg(
+        F.count_if(F.col("known")).alias("tenant_expected"),
+        F.count_if(F.col("pulled")).alias("tenant_landed"),
+        F.count_if(F.col("known") & F.col("pulled").isNull()).alias("missing_tenants"),
+        F.count_if(F.col("pulled") & F.col("known").isNull()).alias("unexpected_tenants"))
+    zero = F.lit(0).cast("bigint")
+    j = gate.join(landed_global, "cycle_no", "left").join(pairs, "cycle_no", "left")
+    return j.select(
+        "cycle_no", "gate_open",
+        F.when(F.col("gate_open"), F.lit(n_global)).otherwise(0).cast("bigint").alias("global_expected"),
+        F.coalesce("global_landed", zero).alias("global_landed"),
+        *[F.coalesce(c, zero).alias(c) for c in ("tenant_expected", "tenant_landed", "missing_tenants",
+                                                 "unexpected_tenants")])
+
+
 def catalogue_cursor_commit(spark: SparkSession, root: str) -> DataFrame:
     """Saved delta cursor per global catalogue type."""
     return cat.cursor_commit(Landed(spark, root).catalogue_pulls)

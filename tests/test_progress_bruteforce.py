@@ -115,3 +115,18 @@ def test_progress_jobs(spark, data_dir, scale):
         last[(c, t)] = max(last.get((c, t), 0), h)
     got = {(r.customer_id, r.tenant_id): (r.last_head, r.backlog) for r in q.backlog_per_pair(spark, root).collect()}
     assert got == {k: (last.get(k), None if k not in last else max(last[k] + 1 - v, 0)) for k, v in offs.items()}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_pull_plan_reconciles_with_the_landed_pulls(spark, data_dir, scale):
+    # The landed tables were pulled every cycle for every pair with a saved offset, and the global
+    # catalogue in the cycles whose gate opened, so the plan must match them exactly.
+    root = os.path.join(data_dir, scale)
+    if not os.path.isdir(root):
+        pytest.skip(scale)
+    plan = q.catalogue_pull_plan(spark, root).collect()
+    assert len(plan) == spark.read.parquet(f"{root}/registry_pages.parquet").select("cycle_no").distinct().count()
+    for r in plan:
+        assert r.global_expected == r.global_landed
+        assert r.missing_tenants == 0 and r.unexpected_tenants == 0
+        assert r.tenant_expected == r.tenant_landed
