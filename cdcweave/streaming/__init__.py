@@ -1,0 +1 @@
+"""Structured Streaming capture over a landing folder of change pages (see ``continuous``)."""
