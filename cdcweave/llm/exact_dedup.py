@@ -19,8 +19,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from cdcweave.llm.frames import small, stored, without
 from cdcweave.session import shared_dir
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk. Without preallocation, a partition with few keys takes little of it.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normalised(text: Column) -> Column:
@@ -51,16 +54,18 @@ def keep_state(arrivals: DataFrame, checkpoint: str, out: str) -> None:
         batch.where("group_size > 1").write.mode("overwrite").parquet(f"{out}/batch={number}")
 
     spark = arrivals.sparkSession
-    before = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STATE_STORE}
+    for name, value in STATE_STORE.items():
+        spark.conf.set(name, value)
     try:
         (_folded(arrivals).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).foreachBatch(write).start().awaitTermination())
     finally:
-        if before is None:
-            spark.conf.unset(STATE_STORE)
-        else:
-            spark.conf.set(STATE_STORE, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def _told_apart(copies: DataFrame) -> DataFrame:
