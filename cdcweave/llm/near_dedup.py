@@ -5,7 +5,9 @@
 2. MinHash samples, cut into bands, put similar sets into common buckets.
 3. The samples are also folded into a parity bitmap, the odd sketch. The number of
    set bits in the XOR of two sketches estimates high similarities well enough to
-   drop most candidates before their texts are fetched.
+   drop most candidates before their texts are fetched. A second odd sketch, of the
+   whole set, bounds the similarity: two sets differ in at least as many shingles as
+   their bitmaps differ in bits.
 4. What remains is confirmed on the full shingle sets.
 
 Pairs are not listed within a bucket. First every member meets the bucket's first
@@ -30,6 +32,8 @@ from cdcweave.llm.frames import small, stored, without
 
 #: 64-bit words in an odd sketch.
 SKETCH_WORDS = 8
+#: 64-bit words in the bitmap of a whole set.
+SET_WORDS = 16
 #: Members of a bucket that one task compares with each other; larger buckets are cut into blocks.
 BLOCK = 1000
 
@@ -91,6 +95,10 @@ def _signatures(rows: pa.RecordBatch, near: Similarity) -> pa.RecordBatch:
         for sample in salted:
             bit = sample >> np.uint64(64 - 9)  # 512 bits
             sketch[full, (bit >> np.uint64(6)).astype(np.int64)] ^= np.uint64(1) << (bit & np.uint64(63))
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    flips = np.bincount(row * 64 * SET_WORDS + (tx.mix(keys) % np.uint64(64 * SET_WORDS)).astype(np.int64), minlength=len(sizes) * 64 * SET_WORDS)
+    whole = np.packbits((flips & 1).astype(np.uint8)).view(np.uint64).reshape(-1, SET_WORDS)
+    sketch = np.hstack([sketch, whole])
     lists = lambda array: pa.ListArray.from_arrays(np.arange(len(array) + 1, dtype=np.int32) * array.shape[1], pa.array(array.ravel()))
     return pa.record_batch([rows.column(0), pa.array(sizes.astype(np.int64)), pa.array(digests, pa.binary()), lists(bands), lists(sketch.view(np.int64))],
                            names=["id", "n_shingles", "same", "bands", "sketch"])
@@ -120,18 +128,19 @@ def _confirmed(pairs: DataFrame, source: DataFrame, near: Similarity) -> DataFra
             .mapInArrow(confirm, f"a {kind}, b {kind}"))
 
 
-def _apart(entries: DataFrame, near: Similarity) -> DataFrame:
+def _apart(entries: DataFrame, classes: DataFrame, near: Similarity) -> DataFrame:
     """Candidate pairs of different components within the buckets of ``entries``.
 
-    ``entries`` has key, id, component and sketch. A bucket of many members is cut
-    into blocks, and each pair of blocks is compared by itself.
+    ``entries`` has key, id and component. A bucket of many members is cut into
+    blocks, and each pair of blocks is compared by itself.
     """
     mixed = (entries.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("members"))
              .where("low != high").select("key", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks")))
-    member = (entries.join(mixed, "key").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    member = (entries.join(mixed, "key").join(classes.select("id", "n_shingles", "sketch"), "id")
+              .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
     groups = (member.groupBy("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-              .agg(F.collect_list(F.struct("id", "component", "block", "sketch")).alias("members")))
+              .agg(F.collect_list(F.struct("id", "component", "block", "n_shingles", "sketch")).alias("members")))
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,16 +148,18 @@ def _apart(entries: DataFrame, near: Similarity) -> DataFrame:
             bounds, rows = members.offsets.to_numpy(), members.values
             if not len(rows):
                 continue
-            ids, component, block = (rows.field(k) for k in ("id", "component", "block"))
-            component, block = component.dictionary_encode().indices.to_numpy(), block.to_numpy()
-            sketches = rows.field("sketch").flatten().to_numpy().view(np.uint64).reshape(-1, SKETCH_WORDS)
+            ids, component, block, sizes = (rows.field(k) for k in ("id", "component", "block", "n_shingles"))
+            component, block, sizes = component.dictionary_encode().indices.to_numpy(), block.to_numpy(), sizes.to_numpy()
+            sketches = rows.field("sketch").flatten().to_numpy().view(np.uint64).reshape(-1, SKETCH_WORDS + SET_WORDS)
             across = np.repeat(batch.column("low").to_numpy() != batch.column("high").to_numpy(), np.diff(bounds))
             end_of = np.repeat(bounds[1:], np.diff(bounds))
             left, right = [], []
             for i, end in enumerate(end_of.tolist()):
                 if i + 1 < end:
-                    bits = np.bitwise_count(sketches[i + 1:end] ^ sketches[i]).sum(1, dtype=np.int64)
-                    near_by = (bits <= near.most_bits) & (component[i + 1:end] != component[i]) & (~across[i] | (block[i + 1:end] != block[i]))
+                    bits = np.bitwise_count(sketches[i + 1:end] ^ sketches[i])
+                    near_by = (bits[:, :SKETCH_WORDS].sum(1, dtype=np.int64) <= near.most_bits) & (component[i + 1:end] != component[i]) & (~across[i] | (block[i + 1:end] != block[i]))
+                    differing = (100 + near.percent) * bits[:, SKETCH_WORDS:].sum(1, dtype=np.int64)
+                    near_by &= differing <= (100 - near.percent) * (sizes[i + 1:end] + sizes[i])
                     found = np.flatnonzero(near_by) + i + 1
                     left.append(np.full(len(found), i)), right.append(found)
             left, right = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (left, right))
@@ -180,7 +191,7 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
 
     signed = stored(source.mapInArrow(sign, f"id {kind}, n_shingles long, same binary, bands array<long>, sketch array<long>"), "signatures")
     usable = signed.where("id is not null and n_shingles > 0")
-    classes = stored(usable.groupBy("same").agg(F.min(F.struct("id", "bands", "sketch")).alias("first")).select("same", "first.*"), "classes")
+    classes = stored(usable.groupBy("same").agg(F.min(F.struct("id", "n_shingles", "bands", "sketch")).alias("first")).select("same", "first.*"), "classes")
     entries = classes.select("id", F.explode("bands").alias("key"))
     sketches = classes.select("id", "sketch")
 
@@ -192,8 +203,8 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     links = stored(_confirmed(stars, source, near), "links")
 
     label = components(links)
-    placed = (classes.join(label, "id", "left").select("id", F.coalesce("component", "id").alias("component"), "sketch", F.explode("bands").alias("key")))
-    rest = stored(_apart(placed, near).join(stars, ["a", "b"], "left_anti"), "rest")
+    placed = (classes.select("id", "bands").join(label, "id", "left").select("id", F.coalesce("component", "id").alias("component"), F.explode("bands").alias("key")))
+    rest = stored(_apart(placed, classes, near).join(stars, ["a", "b"], "left_anti"), "rest")
     if not rest.isEmpty():
         label = components(links.unionByName(stored(_confirmed(rest, source, near), "links")))
 
