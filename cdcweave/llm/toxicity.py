@@ -24,7 +24,7 @@ from cdcweave.llm.frames import without
 
 #: Labelled texts that the machine learns from at most, half of them of each label, and their characters.
 SAMPLE_ROWS = 6_000
-SAMPLE_CHARS = 40_000_000
+SAMPLE_CHARS = 24_000_000
 #: Landmark words of the Nyström approximation.
 LANDMARKS = 160
 #: Weight of a triple for each letter it skips, and letters from its first to its last at most.
@@ -32,6 +32,9 @@ DECAY, SPAN = 0.6, 6
 #: A text is called toxic from this score on.
 THRESHOLD = 0.7
 
+#: Letters whose triples are kept for further products.
+KEPT_LETTERS = 1_000_000
+
 #: Letters as small codes: a-z without case, the last byte of accented letters without case, and word starts.
 _WORD = 59
 _ALPHABET = 60
@@ -46,22 +49,33 @@ class Words:
     """Words as runs of letter codes, each led by a word start, with their letter triples."""
 
     def __init__(self, codes: np.ndarray):
-        self.codes, self.starts = codes, np.flatnonzero(codes == _WORD)
-        word = np.cumsum(codes == _WORD)
-        self._triples, squares = [], np.zeros(len(codes), np.float32)
-        for middle, last in _GAPS:
-            inside = word[:-last] == word[last:] if len(codes) > last else np.zeros(0, bool)
-            weight = np.float32(DECAY ** (last - 2)) * inside
+        self.codes, self.starts, self._kept = codes, np.flatnonzero(codes == _WORD), None
+        squares = np.zeros(len(codes), np.float32)
+        for _, weight in self._triples():
             squares[:len(weight)] += weight * weight
-            index = (codes[:len(weight)] * _ALPHABET + codes[middle:middle + len(weight)]) * _ALPHABET + codes[last:]
-            self._triples.append((index, weight))
         #: Length of each word's feature vector, 0 for words of fewer than two letters.
         self.norms = np.sqrt(np.add.reduceat(squares, self.starts)) if len(self.starts) else np.zeros(0, np.float32)
 
+    def _triples(self) -> Iterable[tuple[np.ndarray, np.ndarray]]:
+        """The triples that start at each letter and their weights, for one pair of gaps after another."""
+        if self._kept is not None:
+            return self._kept
+        made = (self._with_gaps(middle, last) for middle, last in _GAPS)
+        if len(self.codes) > KEPT_LETTERS:
+            return made
+        self._kept = list(made)
+        return self._kept
+
+    def _with_gaps(self, middle: int, last: int) -> tuple[np.ndarray, np.ndarray]:
+        codes, count = self.codes, max(0, len(self.codes) - last)
+        inside = ~np.logical_or.reduce([codes[k:k + count] == _WORD for k in range(1, last + 1)])
+        index = (codes[:count] * _ALPHABET + codes[middle:middle + count]) * _ALPHABET + codes[last:last + count]
+        return index, np.float32(DECAY ** (last - 2)) * inside
+
     def dot(self, weights: np.ndarray) -> np.ndarray:
         """Each word's unit feature vector times a vector of triple weights."""
         total = np.zeros(len(self.codes), np.float32)
-        for index, weight in self._triples:
+        for index, weight in self._triples():
             total[:len(index)] += weights[index] * weight
         return np.add.reduceat(total, self.starts) / np.maximum(self.norms, 1e-6) if len(self.starts) else total
 
@@ -70,7 +84,7 @@ class Words:
         out = np.zeros(_ALPHABET ** 3, np.float32)
         begin = self.starts[word]
         end = self.starts[word + 1] if word + 1 < len(self.starts) else len(self.codes)
-        for index, weight in self._triples:
+        for index, weight in self._triples():
             np.add.at(out, index[begin:end], weight[begin:end])
         return out / max(self.norms[word], 1e-6)
 
@@ -82,12 +96,11 @@ class Words:
         return Words(self.codes[at])
 
 
-def _read(column: pa.Array) -> tuple[Words, np.ndarray]:
-    """The words of texts that each start with a blank, and the first word of each text."""
+def _codes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The letter codes of texts that each start with a blank, and the first word of each text."""
     data, offsets = tx.string_buffers(column)
     codes = _CODES[data]
-    starts = np.searchsorted(np.flatnonzero(codes == _WORD), offsets[:-1])
-    return Words(codes[codes > 0]), starts
+    return codes[codes > 0], np.searchsorted(np.flatnonzero(codes == _WORD), offsets[:-1])
 
 
 def _worst_two(scores: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -116,7 +129,8 @@ class ToxicityModel:
 
     def texts(self, column: pa.Array) -> np.ndarray:
         """The probability that each text (led by a blank) is toxic."""
-        words, starts = _read(column)
+        codes, starts = _codes(column)
+        words = Words(codes)
         return _logistic(_worst_two(self.words(words), starts) @ self.slopes + self.offset)
 
 
@@ -149,6 +163,32 @@ def _calibrated(worst: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, float
     return out[:2], float(out[2])
 
 
+def _vocabulary(texts: list[str]) -> tuple[Words, np.ndarray, np.ndarray]:
+    """The distinct words of all texts, and (text, word) for each word that a text has."""
+    prints, runs, lengths, pairs = [], [], [], []
+    column = pa.record_batch([pa.array([" " + text for text in texts], pa.large_string())], names=["text"])
+    done = 0
+    for rows in tx.batches_by_size(column, "text"):
+        codes, text_starts = _codes(rows.column(0))
+        starts = np.flatnonzero(codes == _WORD)
+        sizes = np.diff(np.append(starts, len(codes)))
+        own = tx.fingerprints(codes.astype(np.uint8), starts, starts + sizes)
+        text = np.repeat(np.arange(rows.num_rows), np.diff(np.append(text_starts, len(starts)))) + done
+        _, first = np.unique(own, return_index=True)
+        prints.append(own[first])
+        lengths.append(sizes[first])
+        runs.append(codes[np.repeat(starts[first] - np.cumsum(sizes[first]) + sizes[first], sizes[first]) + np.arange(sizes[first].sum())].astype(np.uint8))
+        pairs.append((text, own))
+        done += rows.num_rows
+    known, first = np.unique(np.concatenate(prints), return_index=True)
+    lengths, runs = np.concatenate(lengths), np.concatenate(runs)
+    starts, sizes = (np.cumsum(lengths) - lengths)[first], lengths[first]
+    words = Words(runs[np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())].astype(np.int32))
+    held = [tx.distinct(text.astype(np.uint64) << np.uint64(32) | np.searchsorted(known, own).astype(np.uint64)) for text, own in pairs]
+    held = np.concatenate(held)
+    return words, (held >> np.uint64(32)).astype(np.int64), (held & np.uint64(0xFFFFFFFF)).astype(np.int64)
+
+
 def train(texts: list[str], toxic: list[int], rounds: int = 3) -> ToxicityModel:
     """Fit a model to whole texts with labels 0 and 1.
 
@@ -159,18 +199,11 @@ def train(texts: list[str], toxic: list[int], rounds: int = 3) -> ToxicityModel:
         share = min(max(toxic.mean() / 2 if len(toxic) else 0.0, 0.01), 0.5)
         return ToxicityModel(np.zeros(_ALPHABET ** 3, np.float32), 0.0, np.zeros(2), float(np.log(share / (1 - share))))
     rng = np.random.default_rng(7)
-    words, starts = _read(pa.array([" " + text for text in texts], pa.large_string()))
-    text_of = np.repeat(np.arange(len(texts)), np.diff(np.append(starts, len(words.starts))))
-    ends = np.append(words.starts[1:], len(words.codes))
-    prints = tx.fingerprints(words.codes.astype(np.uint8), words.starts, ends)
-    _, first, number = np.unique(prints, return_index=True, return_inverse=True)
-    usable = words.norms[first] > 0
-    pairs = tx.distinct(text_of.astype(np.uint64) << np.uint64(32) | number.astype(np.uint64))
-    text_of, number = (pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    words = words.take(first)
-
-    in_toxic = np.bincount(number, toxic[text_of], len(first))
-    in_clean = np.bincount(number, 1 - toxic[text_of], len(first))
+    words, text_of, number = _vocabulary(texts)
+    usable = words.norms > 0
+
+    in_toxic = np.bincount(number, toxic[text_of], len(usable))
+    in_clean = np.bincount(number, 1 - toxic[text_of], len(usable))
     scores = np.log((in_toxic + 0.5) / (toxic.sum() + 1)) - np.log((in_clean + 0.5) / (len(toxic) - toxic.sum() + 1))
     scores = np.where(usable & (in_toxic > 1), scores, -9.0)
     clean = np.flatnonzero(usable & (in_clean > 0))
