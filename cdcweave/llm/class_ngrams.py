@@ -61,7 +61,7 @@ def _counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows in tx.batches_by_size(batch, "text", 8 << 20):
+        for rows in tx.batches_by_size(batch, "text", 2 << 20):
             words, counts = _counted(_tokens(rows.column("text"))[0])
             yield pa.record_batch([pa.array(words.view(np.int64)), pa.array(counts)], names=["word", "n"])
 
@@ -77,7 +77,7 @@ def _profiles(training: DataFrame, frequent: np.ndarray) -> DataFrame:
     def neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         for batch in batches:
-            for rows in tx.batches_by_size(batch, "text", 8 << 20):
+            for rows in tx.batches_by_size(batch, "text", 2 << 20):
                 words, bounds = _tokens(rows.column("text"))
                 at = np.minimum(np.searchsorted(known, words), len(known) - 1)
                 number = np.where(known[at] == words, at, NEIGHBOURS)
@@ -177,12 +177,13 @@ def class_ngram_scores(documents: DataFrame, doc_id: str = "doc_id", text: str =
 
     def words_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chunk = batch.column("chunk").to_numpy()
-            words, bounds = _tokens(batch.column("text"))
-            row = np.repeat(chunk, np.diff(bounds))
-            for one in np.flatnonzero(np.bincount(chunk)):
-                held = tx.distinct(words[row == one])
-                yield pa.record_batch([pa.array(np.full(len(held), one, np.int32)), pa.array(held.view(np.int64))], names=["chunk", "word"])
+            for rows in tx.batches_by_size(batch, "text", 2 << 20):
+                chunk = rows.column("chunk").to_numpy()
+                words, bounds = _tokens(rows.column("text"))
+                row = np.repeat(chunk, np.diff(bounds))
+                for one in np.flatnonzero(np.bincount(chunk)):
+                    held = tx.distinct(words[row == one])
+                    yield pa.record_batch([pa.array(np.full(len(held), one, np.int32)), pa.array(held.view(np.int64))], names=["chunk", "word"])
 
     sized = spark.sparkContext.broadcast((sizes, total, distinct))
 
