@@ -150,7 +150,7 @@ def decode(blocks: list[bytes]) -> np.ndarray:
         low[:count] += unit * start.astype(np.uint64)
         width[:count] = unit * size.astype(np.uint64)
         narrow, _ = _renewed(low[:count], width[:count])
-        code[narrow] = code[narrow] << _WORD | words[narrow, used[narrow]]
+        code[narrow] = code[narrow] << _WORD | words[narrow, np.minimum(used[narrow], words.shape[1] - 1)]  # damaged blocks may run out
         used[narrow] += 1
         low[narrow] <<= _WORD
         width[narrow] <<= _WORD
