@@ -12,11 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Plain decimal digits, the only accepted spelling of an id.
-PLAIN_DIGITS = r"^[0-9]+$"
+PLAIN_DIGITS = r"^[0-9]+\z"
 #: An optionally negative integer, for small enum-like fields.
-SIGNED_DIGITS = r"^-?[0-9]+$"
+SIGNED_DIGITS = r"^-?[0-9]+\z"
 #: ISO-8601 date-time with a mandatory zone: Z or +hh:mm / -hh:mm.
-ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:[0-9]{2})$"
+ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 
 def parse_plain_id(text: Column) -> Column:

@@ -76,14 +76,14 @@ def distinct_entities_approx(entries: DataFrame, rsd: float = 0.01) -> DataFrame
         F.approx_count_distinct(F.struct("entity_type", "entity_id"), rsd).alias("entities"))
 
 
-def daily_active_actors_approx(entries: DataFrame, rsd: float = 0.01) -> DataFrame:
+def daily_active_actors_approx(entries: DataFrame, rsd: float = 0.005) -> DataFrame:
     e = entries.where(F.col("changed_by").isNotNull() & F.col("changed_at").isNotNull())
     return e.groupBy(F.to_date("changed_at").alias("day")).agg(
         F.approx_count_distinct("changed_by", rsd).alias("actors"))
 
 
 def top_actors(entries: DataFrame, k: int = 5) -> DataFrame:
-    f = first_changes(entries, ["changed_by"]).where(F.col("changed_by").isNotNull())
+    f = first_changes(entries.where(F.col("changed_by").isNotNull()), ["changed_by"])
     c = f.groupBy("customer_id", "changed_by").agg(F.count(F.lit(1)).alias("changes"))
     ranked = top_k(c, ["customer_id"], [F.desc("changes"), F.asc("changed_by")], k,
                    F.pmod(F.xxhash64("changed_by"), F.lit(TOP_K_BUCKETS)))
@@ -92,8 +92,8 @@ def top_actors(entries: DataFrame, k: int = 5) -> DataFrame:
 
 
 def entity_change_frequency(entries: DataFrame, k: int = 10) -> DataFrame:
-    f = first_changes(entries, ["entity_type", "entity_id"]).where(
-        F.col("entity_type").isNotNull() & F.col("entity_id").isNotNull())
+    f = first_changes(entries.where(F.col("entity_type").isNotNull() & F.col("entity_id").isNotNull()),
+                      ["entity_type", "entity_id"])
     c = f.groupBy("customer_id", "entity_type", "entity_id").agg(F.count(F.lit(1)).alias("changes"))
     ranked = top_k(c, ["customer_id"], [F.desc("changes"), F.asc("entity_type"), F.asc("entity_id")], k,
                    F.pmod(F.xxhash64("entity_type", "entity_id"), F.lit(TOP_K_BUCKETS)))
@@ -109,8 +109,8 @@ def actor_sessions(entries: DataFrame) -> DataFrame:
     are merged by a second pass over sessions only, so one very active
     author is spread over as many tasks as it has days.
     """
-    f = first_changes(entries, ["changed_by", "changed_at"]).where(
-        F.col("changed_by").isNotNull() & F.col("changed_at").isNotNull())
+    f = first_changes(entries.where(F.col("changed_by").isNotNull() & F.col("changed_at").isNotNull()),
+                      ["changed_by", "changed_at"])
     gap = F.expr(f"INTERVAL {SESSION_GAP}")
     actor = ["customer_id", "changed_by"]
 
@@ -132,7 +132,7 @@ def actor_sessions(entries: DataFrame) -> DataFrame:
 
 
 def out_of_order_entries(entries: DataFrame) -> DataFrame:
-    f = first_changes(entries, ["changed_at"]).where(F.col("changed_at").isNotNull())
+    f = first_changes(entries.where(F.col("changed_at").isNotNull()), ["changed_at"])
     p = max_before(f, ["customer_id", "tenant_id"], ["change_id"], "changed_at",
                    F.floor(F.col("change_id") / ID_BUCKET), out="prior_max")
     return p.where(F.col("changed_at") < F.col("prior_max")).select(

@@ -49,8 +49,20 @@ PAGE_COLUMNS = ["fetch_id", "cycle_no", "customer_id", "tenant_id", "pair_order"
                 "start_offset", "fetched_at"]
 
 
+def entries_in(page: Column, body: Column, schema: str) -> Column:
+    """The entries of a parsed page, one per element of its list.
+
+    The typed parse gives up on a list with an element that is no object. Then each
+    element is parsed by itself: that one becomes NULL, and the others are kept.
+    """
+    element = schema[schema.index("array<") + 6:schema.index(">>") + 1]
+    one_by_one = F.transform(F.from_json(F.get_json_object(body, "$.entries"), "array<string>"), lambda text: F.from_json(text, element))
+    return F.coalesce(page.getField("entries"), one_by_one)
+
+
 def parse_change_page(body: Column) -> Column:
-    return F.from_json(body, CHANGE_PAGE_SCHEMA)
+    page = F.from_json(body, CHANGE_PAGE_SCHEMA)
+    return page.withField("entries", entries_in(page, body, CHANGE_PAGE_SCHEMA))
 
 
 #: Most copied fetch ids broadcast when separating copies from single pages.
@@ -105,10 +117,10 @@ def parse_pages(feed_pages: DataFrame) -> DataFrame:
     """
     pages = spread_pages(feed_pages)
     blank = F.col("body").isNull() | (F.trim(F.col("body")) == "")
+    page = F.from_json(F.col("body"), PARSED_PAGE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
     return pages.select(
         *PAGE_COLUMNS, "status", blank.alias("body_blank"),
-        F.from_json(F.col("body"), PARSED_PAGE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
-        .alias("page"))
+        page.withField("entries", entries_in(page, F.col("body"), CHANGE_PAGE_SCHEMA)).alias("page"))
 
 
 def entries_of_parsed(parsed: DataFrame) -> DataFrame:
@@ -248,7 +260,7 @@ def registry_entries(registry_pages: DataFrame) -> DataFrame:
     """Typed registry rows; rows without a customer or tenant are dropped, a missing head is 0."""
     parsed = registry_pages.select(
         "fetch_id", "cycle_no", "start_offset",
-        F.posexplode_outer(F.from_json(F.col("body"), REGISTRY_PAGE_SCHEMA).getField("entries"))
+        F.posexplode_outer(entries_in(F.from_json(F.col("body"), REGISTRY_PAGE_SCHEMA), F.col("body"), REGISTRY_PAGE_SCHEMA))
         .alias("position", "e")).where(F.col("position").isNotNull())
     typed = parsed.select(
         "fetch_id", "cycle_no",
