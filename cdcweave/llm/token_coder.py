@@ -22,43 +22,51 @@ BLOCK_IDS = 2048
 #: Contexts of order 1 and 2 that a block tells apart.
 _CONTEXTS = (1 << 9, 1 << 11)
 _SCALE = 1 << 16
+#: Weight of the order-0 prediction, and the ids after which its magnitudes are counted afresh.
+_SPREAD, _RENEW = 1 << 22, 64
 _WORD = np.uint64(32)
 _LOW = np.uint64(0xFFFFFFFF)
 #: Magnitudes of ids: 0, 1, 2-3, 4-7 and so on, by their first id.
 _FIRST = np.array([0, *(1 << np.arange(20))], np.int64)
 _SIZE = np.array([1, *(1 << np.arange(20))], np.int64)
+_MAGNITUDE = np.repeat(np.arange(len(_SIZE)), _SIZE)
 
 
 class _Model:
-    """What each of several blocks expects next."""
+    """What each of several blocks expects next.
+
+    The weights are relative: that of order 0 stays as it is until its magnitudes are
+    counted afresh, and those of the other orders are set against it.
+    """
 
     def __init__(self, blocks: int):
-        self.rows = np.arange(blocks)
-        self.guesses = [np.full((blocks, size), -1, np.int32) for size in _CONTEXTS]
+        self.rows, self.step = np.arange(blocks), 0
+        self.guesses = [np.full(blocks * size, -1, np.int32) for size in _CONTEXTS]
         self.trust = [np.full(blocks, _SCALE // 4, np.int64) for _ in _CONTEXTS]
-        self.magnitudes = np.ones((blocks, len(_SIZE)), np.int64)
+        self.magnitudes = np.ones((len(_SIZE), blocks), np.int64)
+        self.base = np.zeros((len(_SIZE) + 1, blocks), np.int64)
         self.last, self.before = np.zeros(blocks, np.int64), np.zeros(blocks, np.int64)
 
     def expect(self, count: int) -> None:
         """Set up the mixture for the next id of the first ``count`` blocks."""
-        rows, last, before = self.rows[:count], self.last[:count], self.before[:count]
-        self.slots = (last * 40503 >> 3) % _CONTEXTS[0], (last * 40503 + before * 60493 >> 3) % _CONTEXTS[1]
-        self.guess = [table[rows, slot].astype(np.int64) for table, slot in zip(self.guesses, self.slots)]
-        second = np.where(self.guess[1] >= 0, self.trust[1][:count], 0)
-        first = np.where(self.guess[0] >= 0, (_SCALE - second) * self.trust[0][:count] >> 16, 0)
-        self.share = [first, second]
-        seen = self.magnitudes[:count]
-        self.unit = np.maximum(1, (_SCALE - first - second)[:, None] * seen // (seen.sum(1)[:, None] * _SIZE))
-        self.base = np.zeros((count, len(_SIZE) + 1), np.int64)
-        np.cumsum(self.unit * _SIZE, axis=1, out=self.base[:, 1:])
-        self.total = self.base[:, -1] + first + second
+        if self.step % _RENEW == 0 or self.step == 8:
+            self.unit = np.maximum(1, _SPREAD * self.magnitudes // (self.magnitudes.sum(0) * _SIZE[:, None]))
+            np.cumsum(self.unit * _SIZE[:, None], axis=0, out=self.base[1:])
+        self.step += 1
+        last, before = self.last[:count] * 40503, self.before[:count] * 60493
+        self.slots = [self.rows[:count] * size + ((context >> 3) & (size - 1)) for size, context in zip(_CONTEXTS, (last, last + before))]
+        self.guess = [table[slot].astype(np.int64) for table, slot in zip(self.guesses, self.slots)]
+        self.total, self.share = self.base[-1, :count], []
+        for guess, trust in zip(self.guess, self.trust):
+            trust = trust[:count] * (guess >= 0)
+            self.share.append(((self.total >> 8) * trust // (_SCALE - trust)) << 8)
+            self.total = self.total + self.share[-1]
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each id's part of the mixture starts, and how wide it is."""
-        rows = self.rows[:len(ids)]
-        size = np.searchsorted(_FIRST, ids, side="right") - 1
-        unit = self.unit[rows, size]
-        start, width = self.base[rows, size] + (ids - _FIRST[size]) * unit, unit
+        rows, size = self.rows[:len(ids)], _MAGNITUDE[ids]
+        unit = self.unit[size, rows]
+        start, width = self.base[size, rows] + (ids - _FIRST[size]) * unit, unit
         for guess, share in zip(self.guess, self.share):
             start, width = start + share * (guess < ids), width + share * (guess == ids)
         return start, width
@@ -71,20 +79,19 @@ class _Model:
             inside = (guess >= 0) & (point >= start) & (point < start + width)
             hit = np.where(inside, guess, hit)
             rest -= share * ((guess >= 0) & (point >= start + width))
-        size = np.clip((rest[:, None] >= self.base).sum(1) - 1, 0, len(_SIZE) - 1)
+        size = np.clip((rest >= self.base[:, :len(point)]).sum(0) - 1, 0, len(_SIZE) - 1)
         rows = self.rows[:len(point)]
-        return np.where(hit >= 0, hit, _FIRST[size] + (rest - self.base[rows, size]) // self.unit[rows, size])
+        return np.where(hit >= 0, hit, _FIRST[size] + (rest - self.base[size, rows]) // self.unit[size, rows])
 
     def learn(self, ids: np.ndarray) -> None:
         """Adapt to the ids that came."""
-        count, rows = len(ids), self.rows[:len(ids)]
+        count = len(ids)
         for order in (0, 1):
-            right = self.guess[order] == ids
             trust = self.trust[order][:count]
-            trust += np.where(self.guess[order] >= 0, (right * _SCALE - trust) >> 5, 0)
-            np.clip(trust, 64, _SCALE - 1024, out=trust)
-            self.guesses[order][rows, self.slots[order]] = ids
-        self.magnitudes[rows, np.searchsorted(_FIRST, ids, side="right") - 1] += 8
+            trust += ((self.guess[order] == ids) * _SCALE - trust >> 5) * (self.guess[order] >= 0)
+            np.clip(trust, 64, _SCALE - _SCALE // 16, out=trust)
+            self.guesses[order][self.slots[order]] = ids
+        self.magnitudes[_MAGNITUDE[ids], self.rows[:count]] += 8
         self.before[:count], self.last[:count] = self.last[:count], ids
 
 
