@@ -30,6 +30,8 @@ _LOW = np.uint64(0xFFFFFFFF)
 _FIRST = np.array([0, *(1 << np.arange(20))], np.int64)
 _SIZE = np.array([1, *(1 << np.arange(20))], np.int64)
 _MAGNITUDE = np.repeat(np.arange(len(_SIZE)), _SIZE)
+#: Odds of each level of trust, from 0 to 15 in steps of 1/4096.
+_ODDS = np.minimum(np.arange(1024) * 4096 // (1024 - np.arange(1024)), 15 * 4096)
 
 
 class _Model:
@@ -55,40 +57,49 @@ class _Model:
         self.step += 1
         last, before = self.last[:count] * 40503, self.before[:count] * 60493
         self.slots = [self.rows[:count] * size + ((context >> 3) & (size - 1)) for size, context in zip(_CONTEXTS, (last, last + before))]
-        self.guess = [table[slot].astype(np.int64) for table, slot in zip(self.guesses, self.slots)]
+        self.guess = [table.take(slot) for table, slot in zip(self.guesses, self.slots)]
+        self.known = [guess >= 0 for guess in self.guess]
         self.total, self.share = self.base[-1, :count], []
-        for guess, trust in zip(self.guess, self.trust):
-            trust = trust[:count] * (guess >= 0)
-            self.share.append(((self.total >> 8) * trust // (_SCALE - trust)) << 8)
+        for known, trust in zip(self.known, self.trust):
+            self.share.append((self.total >> 12) * _ODDS.take(trust[:count] >> 6) * known)
             self.total = self.total + self.share[-1]
 
+    def _alone(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each id's part of the order-0 prediction starts, and how wide it is."""
+        size = _MAGNITUDE.take(ids)
+        at = size * len(self.rows) + self.rows[:len(ids)]
+        unit = self.unit.take(at)
+        return self.base.take(at) + (ids - _FIRST.take(size)) * unit, unit
+
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each id's part of the mixture starts, and how wide it is."""
-        rows, size = self.rows[:len(ids)], _MAGNITUDE[ids]
-        unit = self.unit[size, rows]
-        start, width = self.base[size, rows] + (ids - _FIRST[size]) * unit, unit
+        start, width = self._alone(ids)
         for guess, share in zip(self.guess, self.share):
-            start, width = start + share * (guess < ids), width + share * (guess == ids)
+            start += share * (guess < ids)
+            width += share * (guess == ids)
         return start, width
 
     def find(self, point: np.ndarray) -> np.ndarray:
         """The id whose part of the mixture holds each point."""
         rest, hit = point.copy(), np.full(len(point), -1, np.int64)
-        for guess, share in zip(self.guess, self.share):
-            start, width = self.interval(np.maximum(guess, 0))
-            inside = (guess >= 0) & (point >= start) & (point < start + width)
-            hit = np.where(inside, guess, hit)
-            rest -= share * ((guess >= 0) & (point >= start + width))
+        # A missing guess stands for id 0 and adds nothing to its part.
+        guesses = [np.maximum(guess, 0) for guess in self.guess]
+        for one, other in ((0, 1), (1, 0)):
+            start, width = self._alone(guesses[one])
+            start += self.share[other] * (guesses[other] < guesses[one])
+            end = start + width + self.share[one] + self.share[other] * (guesses[other] == guesses[one])
+            np.copyto(hit, guesses[one], where=(point >= start) & (point < end))
+            rest -= self.share[one] * (point >= end)
         size = np.clip((rest >= self.base[:, :len(point)]).sum(0) - 1, 0, len(_SIZE) - 1)
-        rows = self.rows[:len(point)]
-        return np.where(hit >= 0, hit, _FIRST[size] + (rest - self.base[size, rows]) // self.unit[size, rows])
+        at = size * len(self.rows) + self.rows[:len(point)]
+        return np.where(hit >= 0, hit, _FIRST.take(size) + (rest - self.base.take(at)) // self.unit.take(at))
 
     def learn(self, ids: np.ndarray) -> None:
         """Adapt to the ids that came."""
         count = len(ids)
         for order in (0, 1):
             trust = self.trust[order][:count]
-            trust += ((self.guess[order] == ids) * _SCALE - trust >> 5) * (self.guess[order] >= 0)
+            trust += ((self.guess[order] == ids) * _SCALE - trust >> 5) * self.known[order]
             np.clip(trust, 64, _SCALE - _SCALE // 16, out=trust)
             self.guesses[order][self.slots[order]] = ids
         self.magnitudes[_MAGNITUDE[ids], self.rows[:count]] += 8
