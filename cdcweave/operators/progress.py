@@ -35,15 +35,16 @@ def page_offsets(feed_pages: DataFrame, heads: DataFrame) -> DataFrame:
 
     A status-200 page moves to its ``nextOffset`` (its ``start_offset`` when
     missing); a 410 page jumps to 1 + the pair's registry head in that cycle
-    (NULL when the registry did not list the pair). Columns: page columns,
+    (NULL when the registry did not list the pair). A page with another status
+    moves nothing, but its pair is known from it. Columns: page columns,
     ``status``, ``moved_to`` and ``progressed``.
     """
     if "next_offset" in feed_pages.columns:
-        pages = feed_pages.where(F.col("status").isin(200, 410)).select(
+        pages = feed_pages.select(
             "fetch_id", "cycle_no", *PAIR, "pair_order", "page_no", "start_offset", "status", "next_offset")
     else:
         next_text = F.get_json_object(F.col("body"), "$.nextOffset")
-        pages = feed_pages.where(F.col("status").isin(200, 410)).select(
+        pages = feed_pages.select(
             "fetch_id", "cycle_no", *PAIR, "pair_order", "page_no", "start_offset", "status",
             F.when(F.col("status") == 200, F.coalesce(parse_int(next_text, "bigint"), F.col("start_offset")))
             .alias("next_offset"))
@@ -162,7 +163,7 @@ def backlog_per_pair(commit: DataFrame, reg_entries: DataFrame) -> DataFrame:
 
 def page_chain_breaks(offsets: DataFrame, cursor: DataFrame) -> DataFrame:
     """Pages that do not start where their pair's running offset stood."""
-    pages = offsets.dropDuplicates(["fetch_id"])
+    pages = offsets.where(F.col("status").isin(200, 410)).dropDuplicates(["fetch_id"])
     saved = cursor.groupBy(*PAIR).agg(F.max("next_change_offset").alias("saved"))
     bucket = F.struct("cycle_no", "pair_order", F.floor(F.col("page_no") / 1024).alias("page_block"))
     p = max_before(pages.join(saved, PAIR, "left"), PAIR, ["cycle_no", "pair_order", "page_no", "fetch_id"],

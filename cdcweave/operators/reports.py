@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cdcweave.operators.audit import AUDIT_KEY, first_occurrence
-from cdcweave.operators.scan import global_rank, max_before, next_value, top_k
+from cdcweave.operators.scan import max_before, next_value, row_number, top_k
 
 #: Change ids per scan bucket in the per-pair scans.
 ID_BUCKET = 4096
@@ -47,15 +47,16 @@ def changes_per_customer_day(entries: DataFrame) -> DataFrame:
 def pair_skew_report(entries: DataFrame, feed_pages: DataFrame) -> DataFrame:
     """Entry volume per pair, its share of all entries and its rank (hot tenants first).
 
-    The ranking is a distributed global rank over the per-pair summary; the
-    total is one scalar aggregate.
+    Pairs are ranked within buckets of equal volume and neighbouring customers,
+    behind the pairs of all buckets before; the total is one scalar aggregate.
     """
     e = distinct_entries(entries, ["customer_id", "tenant_id"]).groupBy("customer_id", "tenant_id").agg(
         F.count(F.lit(1)).alias("entries"))
     pages = feed_pages.groupBy("customer_id", "tenant_id").agg(F.count_distinct("fetch_id").alias("pages"))
     j = e.join(pages, ["customer_id", "tenant_id"], "left")
     total = e.agg(F.sum("entries")).first()[0] or 0
-    ranked = global_rank(j, [F.desc("entries"), F.asc("customer_id"), F.asc("tenant_id")])
+    bucket = F.struct((-F.col("entries")).alias("volume"), F.floor(F.col("customer_id") / 1024).alias("customers"))
+    ranked = row_number(j, [], [F.desc("entries"), F.asc("customer_id"), F.asc("tenant_id")], bucket, out="rank")
     return ranked.select("customer_id", "tenant_id", "entries", "pages",
                          (F.col("entries") / F.lit(float(total))).alias("share"), "rank")
 

@@ -133,9 +133,9 @@ def entries_of_parsed(parsed: DataFrame) -> DataFrame:
 
 
 def next_offsets_of_parsed(parsed: DataFrame) -> DataFrame:
-    """Page columns, ``status`` and ``next_offset`` (200 pages: nextOffset, else the requested offset)."""
+    """Page columns, ``status`` and ``next_offset`` (200 pages: nextOffset, else the requested offset; others: NULL)."""
     nxt = F.col("page.nextOffset")
-    return parsed.where(F.col("status").isin(200, 410)).select(
+    return parsed.select(
         *PAGE_COLUMNS, "status",
         F.when(F.col("status") == 200, F.coalesce(parse_int(nxt, "bigint"), F.col("start_offset")))
         .alias("next_offset"))
@@ -329,7 +329,3 @@ def catalogue_entities(catalogue_pulls: DataFrame) -> DataFrame:
 def payload_struct(payload: Column, fields: list[str]) -> Column:
     """Parse a machine payload once into a struct of the named fields, all as text."""
     return F.from_json(payload, "struct<" + ", ".join(f"`{f}`: string" for f in fields) + ">")
-
-
-def is_iso_instant(text: Column) -> Column:
-    return iso_instant(text).isNotNull()

@@ -75,6 +75,13 @@ class BadPagesError(RuntimeError):
     """A batch holds unusable pages; nothing of it is committed."""
 
 
+def refuse_bad_pages(problems: DataFrame, batch_id: int) -> None:
+    """Raise if a batch has unusable pages; the message counts them by cycle and reason."""
+    bad = problems.groupBy("cycle_no", "reason").count().orderBy("cycle_no", "reason").collect()
+    if bad:
+        raise BadPagesError(f"batch {batch_id}: unusable pages (cycle, reason, pages) {[tuple(r) for r in bad]}")
+
+
 def stream_batch(lake: Lake, batch_id: int, L: PriorTables, feed: DataFrame, registry: DataFrame,
                  hold_registry: bool = False) -> bool:
     """Apply one batch of change pages; returns False (and writes nothing) when idle.
@@ -93,9 +100,7 @@ def stream_batch(lake: Lake, batch_id: int, L: PriorTables, feed: DataFrame, reg
 
 def _stream_batch(lake: Lake, batch_id: int, L: PriorTables, parsed: DataFrame, registry: DataFrame,
                   hold_registry: bool = False) -> bool:
-    bad = problems_of_parsed(parsed).limit(20).collect()
-    if bad:
-        raise BadPagesError(f"batch {batch_id}: unusable pages {[tuple(r) for r in bad]}")
+    refuse_bad_pages(problems_of_parsed(parsed), batch_id)
     entries = typed_entries(entries_of_parsed(parsed)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         reg = registry_entries(registry)

@@ -103,19 +103,16 @@ class Lake:
         w.parquet(self._path(table, f"batch={batch_id}"))
         self._tick()
 
-    def read_snapshot(self, table: str, schema: str, initial: DataFrame | None = None,
-                      sub: str | None = None) -> DataFrame | None:
-        """Latest committed snapshot of ``table``; ``initial`` when none was committed yet."""
+    def read_snapshot(self, table: str, schema: str, initial: DataFrame | None = None) -> DataFrame | None:
+        """Latest committed snapshot of ``table``; ``initial`` when none was committed yet.
+
+        A committed snapshot whose folder is gone is an error: read as empty, it
+        would be merged into and stored as a table that lost its rows.
+        """
         b = self.snapshot_batch(table)
         if b is None:
             return initial
-        path = self._path(table, f"batch={b}") + (f"/{sub}" if sub else "")
-        try:
-            return self.spark.read.schema(schema).parquet(path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], schema)
-            raise
+        return self.spark.read.schema(schema).parquet(self._path(table, f"batch={b}"))
 
     # ------------------------------------------------------------ append-only tables
 
@@ -124,14 +121,16 @@ class Lake:
         self.write_snapshot(batch_id, table, df, partition_by)
 
     def read_appended(self, table: str, schema: str, initial: DataFrame | None = None) -> DataFrame | None:
-        """``initial`` plus the rows every committed batch appended to ``table``."""
-        batches = [c["batch_id"] for c in self.commits() if table in (c["written"] or [])]
-        out = initial
+        """``initial`` plus the rows every committed batch appended to ``table``.
+
+        One scan reads all batches, so the plan does not grow with their number.
+        """
+        paths = [self._path(table, f"batch={c['batch_id']}") for c in self.commits() if table in (c["written"] or [])]
+        if not paths:
+            return initial
         cols = [f.name for f in self.spark.createDataFrame([], schema).schema]
-        for b in batches:
-            part = self.spark.read.schema(schema).parquet(self._path(table, f"batch={b}")).select(*cols)
-            out = part if out is None else out.unionByName(part)
-        return out
+        appended = self.spark.read.schema(schema).option("basePath", self._path(table)).parquet(*paths).select(*cols)
+        return appended if initial is None else initial.unionByName(appended)
 
     def write_audit(self, batch_id: int, df: DataFrame) -> None:
         self.write_append(batch_id, "change_audit", df, ["customer_id"])
