@@ -34,9 +34,12 @@ def iso_instant(text: Column) -> Column:
     return F.when(text.rlike(ISO_INSTANT), text.try_cast("timestamp"))
 
 
-def is_true_text(text: Column) -> Column:
-    """True only for JSON ``true`` or the text ``true``; missing or other values are false."""
-    return F.coalesce(text == F.lit("true"), F.lit(False))
+def is_true_text(text: Column, loose: bool = False) -> Column:
+    """True only for JSON ``true`` or the text ``true``; missing or other values are false.
+
+    With ``loose``, other spellings of yes count too, in any letter case.
+    """
+    return F.coalesce(F.lower(text).isin("true", "t", "yes", "y", "1") if loose else text == "true", F.lit(False))
 
 
 def first_present(struct_col: Column, fields: tuple[str, ...]) -> Column:
@@ -59,6 +62,8 @@ def cast_text(text: Column, type_name: str) -> Column:
         return text
     if t == "boolean":
         return F.when(text == "true", F.lit(True)).when(text == "false", F.lit(False))
-    if t == "timestamp":
+    if t in ("timestamp", "timestamptz"):
         return iso_instant(text)
+    if t.endswith("[]"):
+        return F.transform(F.from_json(text, "array<string>"), lambda item: cast_text(item, t[:-2]))
     return text.try_cast(t)

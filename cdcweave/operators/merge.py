@@ -51,8 +51,11 @@ def change_rank() -> Column:
 
 
 def classify_poison(winners: DataFrame, key_names: list[str], data_names: list[str],
-                    check_action: bool = True) -> DataFrame:
-    """Add ``reject_reason``: null_action, else null_key, else null_column (non-tombstones only)."""
+                    check_action: bool = True, bare_tombstones: bool = False) -> DataFrame:
+    """Add ``reject_reason``: null_action, else null_key, else null_column (non-tombstones only).
+
+    With ``bare_tombstones``, a tombstone needs no action.
+    """
     key_null = F.lit(False)
     for k in key_names:
         key_null = key_null | F.col(k).isNull()
@@ -61,7 +64,8 @@ def classify_poison(winners: DataFrame, key_names: list[str], data_names: list[s
         data_null = data_null | F.col(d).isNull()
     reason = F.when(key_null, F.lit("null_key")).when(~F.col("is_tombstone") & data_null, F.lit("null_column"))
     if check_action:
-        reason = F.when(F.col("action").isNull(), F.lit("null_action")).otherwise(reason)
+        lacks_action = F.col("action").isNull() & ~(F.col("is_tombstone") & F.lit(bare_tombstones))
+        reason = F.when(lacks_action, F.lit("null_action")).otherwise(reason)
     return winners.withColumn("reject_reason", reason)
 
 

@@ -16,16 +16,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cdcweave.functions.parse import iso_instant, parse_int, parse_plain_id
+from cdcweave.functions.parse import SIGNED_DIGITS, iso_instant, parse_int, parse_plain_id
 
 #: Envelope fields of a change entry, all read as text.
 ENTRY_FIELDS = ("id", "entityType", "action", "entityId", "activationId", "txnId",
                 "changedAt", "changedBy", "machine", "human")
 
-CHANGE_PAGE_SCHEMA = (
-    "struct<entries: array<struct<" + ", ".join(f"`{f}`: string" for f in ENTRY_FIELDS) + ">>, "
-    "nextOffset: string, hasMore: string>"
-)
+
+def change_page_schema(payload_field: str = "machine", display_field: str = "human") -> str:
+    """Schema of a change page whose entries carry their payloads in the named fields."""
+    fields = (*ENTRY_FIELDS[:-2], payload_field, display_field)
+    return "struct<entries: array<struct<" + ", ".join(f"`{f}`: string" for f in fields) + ">>, nextOffset: string, hasMore: string>"
+
+
+CHANGE_PAGE_SCHEMA = change_page_schema()
 
 REGISTRY_PAGE_SCHEMA = (
     "struct<entries: array<struct<seq: string, customerId: string, tenantId: string, "
@@ -101,15 +105,12 @@ def spread_pages(pages: DataFrame) -> DataFrame:
     return pages
 
 
-#: The page schema with a corrupt-record field: one parse yields entries, paging fields and validity.
-PARSED_PAGE_SCHEMA = CHANGE_PAGE_SCHEMA[:-1] + ", _corrupt_record: string>"
-
+def parse_pages(feed_pages: DataFrame, payload_field: str = "machine", display_field: str = "human",
+                keep: tuple[str, ...] = ()) -> DataFrame:
+    """Parse every page body once: page columns, ``keep``, ``status``, ``body_blank`` and the parsed ``page``.
 
-def parse_pages(feed_pages: DataFrame) -> DataFrame:
-    """Parse every page body once: page columns, ``status``, ``body_blank`` and the parsed ``page``.
-
-    The raw body is not kept; for text that is not a JSON object the parser
-    keeps it as ``page._corrupt_record``.
+    Entries carry their payloads in the fields named. The raw body is not kept; for
+    text that is not a JSON object the parser keeps it as ``page._corrupt_record``.
 
     Validation (:func:`problems_of_parsed`), offsets (:func:`next_offsets_of_parsed`)
     and entries (:func:`entries_of_parsed`) all derive from this frame, so a
@@ -117,19 +118,22 @@ def parse_pages(feed_pages: DataFrame) -> DataFrame:
     """
     pages = spread_pages(feed_pages)
     blank = F.col("body").isNull() | (F.trim(F.col("body")) == "")
-    page = F.from_json(F.col("body"), PARSED_PAGE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
+    schema = change_page_schema(payload_field, display_field)
+    # With a field for corrupt records, one parse yields entries, paging fields and validity.
+    page = F.from_json(F.col("body"), schema[:-1] + ", _corrupt_record: string>", {"columnNameOfCorruptRecord": "_corrupt_record"})
     return pages.select(
-        *PAGE_COLUMNS, "status", blank.alias("body_blank"),
-        page.withField("entries", entries_in(page, F.col("body"), CHANGE_PAGE_SCHEMA)).alias("page"))
+        *PAGE_COLUMNS, *keep, "status", blank.alias("body_blank"),
+        page.withField("entries", entries_in(page, F.col("body"), schema)).alias("page"))
 
 
-def entries_of_parsed(parsed: DataFrame) -> DataFrame:
-    """Shredded entries (as :func:`shred_entries`) of parsed pages."""
+def entries_of_parsed(parsed: DataFrame, payload_field: str = "machine", display_field: str = "human") -> DataFrame:
+    """Shredded entries (as :func:`shred_entries`) of pages parsed with the same payload fields."""
     exploded = (parsed.where(F.col("status") == 200)
                 .select(*PAGE_COLUMNS, F.posexplode_outer(F.col("page.entries")).alias("position", "e"))
                 .where(F.col("position").isNotNull()))
+    given = (*ENTRY_FIELDS[:-2], payload_field, display_field)
     return exploded.select(*PAGE_COLUMNS, F.col("position").cast("int").alias("position"),
-                           *[F.col("e").getField(f).alias(f"e_{f}") for f in ENTRY_FIELDS])
+                           *[F.col("e").getField(f).alias(f"e_{name}") for f, name in zip(given, ENTRY_FIELDS)])
 
 
 def next_offsets_of_parsed(parsed: DataFrame) -> DataFrame:
@@ -141,17 +145,22 @@ def next_offsets_of_parsed(parsed: DataFrame) -> DataFrame:
         .alias("next_offset"))
 
 
+def page_problem(page: Column, blank: Column) -> Column:
+    """Why a page parsed with a corrupt-record field is unusable, else NULL (see :func:`page_problems`).
+
+    Only text that is no JSON object is looked at again, for being valid JSON at all.
+    """
+    corrupt, after = page.getField("_corrupt_record"), page.getField("nextOffset")
+    invalid_json = F.when(corrupt.isNotNull(), F.get_json_object(corrupt, "$").isNull()).otherwise(F.lit(False))
+    filled = (F.col("status") == 200) & ~blank
+    return (F.when(~F.col("status").isin(200, 410), F.lit("bad_status"))
+            .when(filled & invalid_json, F.lit("bad_body"))
+            .when(filled & after.isNotNull() & ~after.rlike(SIGNED_DIGITS), F.lit("bad_next")))
+
+
 def problems_of_parsed(parsed: DataFrame) -> DataFrame:
     """Unusable pages among parsed pages (see :func:`page_problems`)."""
-    corrupt = F.col("page._corrupt_record")
-    invalid_json = F.when(corrupt.isNotNull(), F.get_json_object(corrupt, "$").isNull()).otherwise(F.lit(False))
-    nxt = F.col("page.nextOffset")
-    reason = (
-        F.when(~F.col("status").isin(200, 410), F.lit("bad_status"))
-        .when((F.col("status") == 200) & ~F.col("body_blank") & invalid_json, F.lit("bad_body"))
-        .when((F.col("status") == 200) & ~F.col("body_blank") & nxt.isNotNull() & ~nxt.rlike(r"^-?[0-9]+$"),
-              F.lit("bad_next"))
-    )
+    reason = page_problem(F.col("page"), F.col("body_blank"))
     return (parsed.select("fetch_id", "cycle_no", "customer_id", "tenant_id", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
 
@@ -238,20 +247,10 @@ def page_problems(pages: DataFrame) -> DataFrame:
     integer. A NULL or blank body reads as ``{}``.
     """
     blank = F.col("body").isNull() | (F.trim(F.col("body")) == "")
-    # One parse yields nextOffset and, for text that is not a JSON object, the raw text
-    # as a corrupt record; only those rare rows are re-checked for being valid JSON at all.
     p = F.from_json(F.col("body"), "struct<nextOffset: string, _corrupt_record: string>",
                     {"columnNameOfCorruptRecord": "_corrupt_record"})
-    parsed = pages.select("fetch_id", "cycle_no", "customer_id", "tenant_id", "status", "body", p.alias("p"))
-    invalid_json = F.when(F.col("p._corrupt_record").isNotNull(),
-                          F.get_json_object(F.col("body"), "$").isNull()).otherwise(F.lit(False))
-    next_text = F.col("p.nextOffset")
-    reason = (
-        F.when(~F.col("status").isin(200, 410), F.lit("bad_status"))
-        .when((F.col("status") == 200) & ~blank & invalid_json, F.lit("bad_body"))
-        .when((F.col("status") == 200) & ~blank & next_text.isNotNull()
-              & ~next_text.rlike(r"^-?[0-9]+$"), F.lit("bad_next"))
-    )
+    parsed = pages.select("fetch_id", "cycle_no", "customer_id", "tenant_id", "status", blank.alias("blank"), p.alias("p"))
+    reason = page_problem(F.col("p"), F.col("blank"))
     return (parsed.select("fetch_id", "cycle_no", "customer_id", "tenant_id", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
 
@@ -326,6 +325,9 @@ def catalogue_entities(catalogue_pulls: DataFrame) -> DataFrame:
              F.coalesce(F.col("is_deleted_raw"), F.lit(False)).alias("is_deleted"))
 
 
-def payload_struct(payload: Column, fields: list[str]) -> Column:
-    """Parse a machine payload once into a struct of the named fields, all as text."""
-    return F.from_json(payload, "struct<" + ", ".join(f"`{f}`: string" for f in fields) + ">")
+def payload_map(payload: Column) -> Column:
+    """Parse a machine payload once into its fields, all as text.
+
+    A field given twice counts with its first value, which is what a lookup in the map returns.
+    """
+    return F.from_json(payload, "map<string, string>")

@@ -4,8 +4,7 @@ Routing keeps the entries of one entity type (exact, case-sensitive) and,
 optionally, a payload predicate. Mapping takes, per column, the first
 alias field present in the payload as text, then casts it leniently: a
 malformed first alias does not fall back to a later one. The machine
-payload is parsed once per entry into a struct of exactly the fields the
-table declares.
+payload is parsed once per entry.
 """
 
 from __future__ import annotations
@@ -14,17 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cdcweave.functions.parse import cast_text, first_present, is_true_text
-from cdcweave.operators.shred import PAGE_COLUMNS, payload_struct
+from cdcweave.operators.shred import PAGE_COLUMNS, payload_map
 from cdcweave.specs import TableSpec
 
-#: Payload fields that can turn an upsert into a tombstone.
-TOMBSTONE_FIELDS = ["isDeleted", "op"]
 
-
-def stream_tombstone(action: Column, p: Column) -> Column:
+def stream_tombstone(action: Column, p: Column, loose_flags: bool = False) -> Column:
     """An entry deletes when its action is exactly DELETE, isDeleted is true or op is 'delete'."""
     return (F.coalesce(action == "DELETE", F.lit(False))
-            | is_true_text(p.getField("isDeleted"))
+            | is_true_text(p.getField("isDeleted"), loose_flags)
             | F.coalesce(p.getField("op") == "delete", F.lit(False)))
 
 
@@ -38,14 +34,12 @@ def stage_stream(entries: DataFrame, spec: TableSpec) -> DataFrame:
     routed = entries.where(F.col("entity_type") == spec.entity_type)
     if spec.entry_filter:
         routed = routed.where(F.coalesce(F.expr(spec.entry_filter), F.lit(False)))
-    fields = spec.payload_fields() + [f for f in TOMBSTONE_FIELDS if f not in spec.payload_fields()]
-    p = payload_struct(F.col("payload"), fields)
-    withp = routed.select(*PAGE_COLUMNS, "position", "change_id", "action", p.alias("p"))
+    withp = routed.select(*PAGE_COLUMNS, "position", "change_id", "action", payload_map(F.col("payload")).alias("p"))
     mapped = [cast_text(first_present(F.col("p"), c.fields), c.type).alias(c.name)
               for c in spec.keys + spec.data]
     return withp.select(
         *PAGE_COLUMNS, "position", "change_id", "action",
-        stream_tombstone(F.col("action"), F.col("p")).alias("is_tombstone"),
+        stream_tombstone(F.col("action"), F.col("p"), spec.loose_flags).alias("is_tombstone"),
         *mapped,
     )
 
@@ -54,15 +48,13 @@ def stage_catalogue(values: DataFrame, spec: TableSpec, context_cols: list[str])
     """Typed staged rows of one catalogue table from exploded body values.
 
     ``values`` carries ``context_cols``, ``position`` and ``value`` (one
-    entity as JSON text). A tombstone is ``isDeleted`` true (boolean or the
-    text ``true``); missing or other values are false.
+    entity as JSON text). A tombstone is ``isDeleted`` true (see
+    ``is_true_text``); missing or other values are false.
     """
-    fields = spec.payload_fields() + [f for f in spec.tombstone_fields if f not in spec.payload_fields()]
-    p = payload_struct(F.col("value"), fields)
-    withp = values.select(*context_cols, "position", p.alias("p"))
+    withp = values.select(*context_cols, "position", payload_map(F.col("value")).alias("p"))
     tomb = None
     for f in spec.tombstone_fields:
-        t = is_true_text(F.col("p").getField(f))
+        t = is_true_text(F.col("p").getField(f), spec.loose_flags)
         tomb = t if tomb is None else (tomb | t)
     mapped = [cast_text(first_present(F.col("p"), c.fields), c.type).alias(c.name)
               for c in spec.keys + spec.data]

@@ -10,7 +10,7 @@ staged AS (
            CASE WHEN regexp_full_match(v->>'providerCatalogueId', '[0-9]+')
                 THEN TRY_CAST(v->>'providerCatalogueId' AS BIGINT) END AS provider_id,
            v->>'name' AS name,
-           coalesce((v->>'isDeleted') = 'true', false) AS tomb
+           coalesce(lower(v->>'isDeleted') IN ('true', 't', 'yes', 'y', '1'), false) AS tomb
     FROM vals
 ),
 winners AS (

@@ -17,6 +17,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 COMMIT_SCHEMA = ("batch_id bigint, phase string, written array<string>, metrics map<string, bigint>, "
                  "committed_at timestamp")
@@ -32,6 +33,7 @@ class Lake:
     base: str
     stop_after_writes: int | None = None
     writes: int = field(default=0)
+    _log: list[dict] | None = field(default=None, repr=False)
 
     def _path(self, *parts: str) -> str:
         return "/".join([self.base.rstrip("/"), *parts])
@@ -51,7 +53,15 @@ class Lake:
         return self
 
     def commits(self) -> list[dict]:
-        """All commit records, oldest first (one small row per committed batch)."""
+        """All commit records, oldest first (one small row per committed batch).
+
+        They are read once and kept until this lake commits again.
+        """
+        if self._log is None:
+            self._log = self._read_log()
+        return self._log
+
+    def _read_log(self) -> list[dict]:
         path = self._path("_commits")
         try:
             rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(path).collect()
@@ -82,6 +92,7 @@ class Lake:
             "batch_id bigint, phase string, written array<string>, metrics map<string, bigint>")
         rec = rec.withColumn("committed_at", F.current_timestamp())
         rec.coalesce(1).write.mode("overwrite").parquet(self._path("_commits", f"batch_id={batch_id}"))
+        self._log = None
         self._tick()
 
     # ------------------------------------------------------------ snapshots
@@ -103,7 +114,7 @@ class Lake:
         w.parquet(self._path(table, f"batch={batch_id}"))
         self._tick()
 
-    def read_snapshot(self, table: str, schema: str, initial: DataFrame | None = None) -> DataFrame | None:
+    def read_snapshot(self, table: str, schema: str | StructType, initial: DataFrame | None = None) -> DataFrame | None:
         """Latest committed snapshot of ``table``; ``initial`` when none was committed yet.
 
         A committed snapshot whose folder is gone is an error: read as empty, it

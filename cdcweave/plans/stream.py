@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from cdcweave.functions.parse import cast_text, first_present
 from cdcweave.operators.merge import change_rank, classify_poison, collapse, fold, replay
-from cdcweave.operators.shred import PAGE_COLUMNS, payload_struct, shred_entries, typed_entries
-from cdcweave.operators.staging import TOMBSTONE_FIELDS, stream_tombstone
+from cdcweave.operators.shred import PAGE_COLUMNS, payload_map, shred_entries, typed_entries
+from cdcweave.operators.staging import stream_tombstone
 from cdcweave.specs import STREAM_SPECS, TableSpec
 
 
@@ -66,15 +66,10 @@ def stage_long(entries: DataFrame, specs: tuple[TableSpec, ...] | list[TableSpec
     several tables gives one row per table.
     """
     check_same_shape(specs)
-    fields: list[str] = []
-    for s in specs:
-        for f in s.payload_fields() + TOMBSTONE_FIELDS:
-            if f not in fields:
-                fields.append(f)
     types = sorted({s.entity_type for s in specs})
     pre = entries.where(F.col("entity_type").isin(*types)).select(
         *PAGE_COLUMNS, "position", "change_id", "action", "entity_type", "payload",
-        payload_struct(F.col("payload"), fields).alias("p"))
+        payload_map(F.col("payload")).alias("p"))
     routes = []
     for s in specs:
         cond = F.col("entity_type") == s.entity_type

@@ -16,6 +16,11 @@ LANDED_SCHEMAS: dict[str, str] = {
         "pair_order bigint, page_no bigint, start_offset bigint, status int, "
         "fetched_at timestamp, body string"
     ),
+    "poll_pages": (
+        "fetch_id bigint, cycle_no bigint, customer_id bigint, tenant_id bigint, "
+        "pair_order bigint, page_no bigint, start_offset bigint, head_change_id bigint, "
+        "status int, fetched_at timestamp, body string"
+    ),
     "registry_pages": "fetch_id bigint, cycle_no bigint, start_offset bigint, fetched_at timestamp, body string",
     "catalogue_pulls": (
         "pull_id bigint, cycle_no bigint, object_type string, revision bigint, "

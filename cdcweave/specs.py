@@ -78,7 +78,8 @@ class TableSpec:
     partitioned by it. ``entry_filter`` is an optional Spark SQL predicate
     over the staged entry (``payload`` is the machine payload JSON text) that
     splits one entity type over several tables. ``per_tenant`` catalogue
-    tables are pulled once per known (customer, tenant) pair.
+    tables are pulled once per known (customer, tenant) pair. ``loose_flags``
+    accepts more spellings of a true deletion flag than ``true``.
     """
 
     table: str
@@ -90,6 +91,7 @@ class TableSpec:
     scoped: bool = True
     per_tenant: bool = False
     tombstone_fields: tuple[str, ...] = field(default=("isDeleted",))
+    loose_flags: bool = False
 
     @property
     def key_names(self) -> list[str]:
@@ -113,14 +115,6 @@ class TableSpec:
         cols.append(StructField("is_deleted", BooleanType(), False))
         return StructType(cols)
 
-    def payload_fields(self) -> list[str]:
-        out: list[str] = []
-        for c in self.keys + self.data:
-            for f in c.fields:
-                if f not in out:
-                    out.append(f)
-        return out
-
 
 def _col(name: str, fields: list[str], type_: str = "bigint") -> ColumnSpec:
     return ColumnSpec(name, tuple(fields), type_)
@@ -151,7 +145,7 @@ STREAM_SPECS: tuple[TableSpec, ...] = (
 #: Tables fed by catalogue pulls, parents before children.
 CATALOGUE_SPECS: tuple[TableSpec, ...] = (
     TableSpec("provider", (_col("provider_id", ["providerCatalogueId"]),),
-              (_col("name", ["name"], "string"),), object_type="providercatalogue", scoped=False),
+              (_col("name", ["name"], "string"),), object_type="providercatalogue", scoped=False, loose_flags=True),
     TableSpec("model", (_col("model_id", ["modelCatalogueId"]),),
               (_col("name", ["name"], "string"), _col("provider_id", ["providerCatalogueId"])),
               object_type="modelcatalogue", scoped=False),
