@@ -13,6 +13,8 @@ reaches the Parquet scan, so only that type's bodies are read and parsed.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,6 +64,23 @@ def catalogue_winners(pulls: DataFrame, spec: TableSpec) -> DataFrame:
     return classify_poison(winners, spec.key_names, spec.data_names, check_action=False)
 
 
+def catalogue_rejects(pulls: DataFrame, tenant_pulls: DataFrame, specs: tuple[TableSpec, ...] = CATALOGUE_SPECS) -> DataFrame:
+    """Every pulled entity that cannot be merged, with the declared columns it lacks.
+
+    Tombstones need no attributes and are left out. An entity counts even if a later
+    one of the same body has its key.
+    """
+    parts = []
+    for spec in specs:
+        source = tenant_pulls if spec.per_tenant else pulls.where(F.col("object_type") == spec.object_type)
+        staged = stage_catalogue(catalogue_values(source, _context(spec)), spec, _context(spec))
+        missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), c) for c in spec.key_names + spec.data_names]))
+        parts.append(staged.where(~F.col("is_tombstone")).select(
+            F.lit(spec.object_type).alias("object_type"), "pull_id", "position", "cycle_no",
+            F.col(spec.key_names[0]).alias("entity_id"), missing.alias("missing")).where(F.size("missing") > 0))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def capture_catalogue(pulls: DataFrame, spec: TableSpec, stored: DataFrame | None = None) -> DataFrame:
     """One catalogue dimension after applying every pull on top of ``stored`` (empty if None)."""
     good = catalogue_winners(pulls, spec).where(F.col("reject_reason").isNull())

@@ -238,9 +238,21 @@ def resume_run(spark: SparkSession, root: str, cycles_per_batch: int = 10, stop_
 
 # ---------------------------------------------------------------- catalogue phase
 
+CATALOGUE_REJECTS_SCHEMA = ("object_type string, pull_id bigint, position int, cycle_no bigint, entity_id bigint, "
+                            "missing array<string>")
+
+
+def _adds_to(stored: DataFrame | None, new: DataFrame) -> bool:
+    """Whether ``new`` has rows that ``stored`` lacks (merges never remove any)."""
+    return stored is None or not new.exceptAll(stored.select(new.columns)).isEmpty()
+
+
 def catalogue_batch(lake: Lake, batch_id: int, pulls: DataFrame, tenant_pulls: DataFrame,
                     registry: DataFrame) -> bool:
-    """Apply one batch of catalogue and tenant pulls; returns False when there was nothing to pull."""
+    """Apply one batch of catalogue and tenant pulls; returns False, with nothing written, when nothing changes.
+
+    Entities that cannot be merged go to a quarantine table; the commit record counts them by type.
+    """
     present = {r[0] for r in pulls.select("object_type").distinct().collect()}
     has_tenants = not tenant_pulls.isEmpty()
     if not present and not has_tenants:
@@ -254,6 +266,8 @@ def catalogue_batch(lake: Lake, batch_id: int, pulls: DataFrame, tenant_pulls: D
         stored = lake.read_snapshot(spec.table, schema)
         source = tenant_pulls if spec.per_tenant else pulls
         merged = cat.capture_catalogue(source, spec, stored)
+        if not _adds_to(stored, merged):
+            continue
         lake.write_snapshot(batch_id, spec.table, merged, ["customer_id"] if spec.scoped else None)
         written.append(spec.table)
     prev_cursor = lake.read_snapshot("catalogue_cursor", CATALOGUE_CURSOR_SCHEMA)
@@ -261,8 +275,9 @@ def catalogue_batch(lake: Lake, batch_id: int, pulls: DataFrame, tenant_pulls: D
     if prev_cursor is not None:
         cursor = prev_cursor.unionByName(cursor).groupBy("object_type").agg(
             F.max("next_updated_since").alias("next_updated_since"))
-    lake.write_snapshot(batch_id, "catalogue_cursor", cursor)
-    written.append("catalogue_cursor")
+    if _adds_to(prev_cursor, cursor):
+        lake.write_snapshot(batch_id, "catalogue_cursor", cursor)
+        written.append("catalogue_cursor")
     rev = cat.revision_commit(registry)
     prev_rev = lake.read_snapshot("catalogue_revision", REVISION_SCHEMA)
     if prev_rev is None and rev.where(F.col("schema_revision").isNotNull()).isEmpty():
@@ -272,10 +287,18 @@ def catalogue_batch(lake: Lake, batch_id: int, pulls: DataFrame, tenant_pulls: D
             rev.select("schema_revision", F.lit(1).alias("o")))
         rev = both.agg(F.max_by("schema_revision", F.when(F.col("schema_revision").isNotNull(), F.col("o")))
                        .alias("schema_revision"))
-    if rev is not None:
+    if rev is not None and _adds_to(prev_rev, rev):
         lake.write_snapshot(batch_id, "catalogue_revision", rev.coalesce(1))
         written.append("catalogue_revision")
-    lake.commit(batch_id, "catalogue", written)
+    if not written:
+        return False
+    rejects = cat.catalogue_rejects(pulls, tenant_pulls).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        metrics = {f"poison_{r.object_type}": r["count"] for r in rejects.groupBy("object_type").count().collect()}
+        lake.write_append(batch_id, "catalogue_rejects", rejects)
+    finally:
+        rejects.unpersist()
+    lake.commit(batch_id, "catalogue", [*written, "catalogue_rejects"], metrics)
     return True
 
 
@@ -305,6 +328,14 @@ def catalogue_capture_cycle(spark: SparkSession, root: str) -> DataFrame:
     return read_catalogue_dims(lake)
 
 
+def catalogue_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Run the catalogue phase over everything landed; return the entities it put in quarantine."""
+    L = Landed(spark, root)
+    lake = new_lake(spark, "catalogue")
+    catalogue_batch(lake, 1, L.catalogue_pulls, L.tenant_pulls, L.registry_pages)
+    return lake.read_appended("catalogue_rejects", CATALOGUE_REJECTS_SCHEMA, spark.createDataFrame([], CATALOGUE_REJECTS_SCHEMA))
+
+
 def sync_run_once(spark: SparkSession, root: str) -> DataFrame:
     """Both capture phases once over everything landed, stream first; per-table row counts."""
     L = Landed(spark, root)
