@@ -1 +1 @@
-"""Structured Streaming capture over a landing folder of change pages (see ``continuous``)."""
+"""Structured Streaming capture over a landing folder of change pages (``continuous``) or poll responses (``polls``)."""
