@@ -19,11 +19,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 #: Elements whose content is no text.
-RAW = {"script", "style", "noscript", "template", "svg", "math", "iframe", "object", "canvas", "textarea", "title", "head"}
+RAW = {"script", "style", "noscript", "template", "svg", "math", "iframe", "object", "canvas", "textarea", "title"}
 #: Elements that never belong to an article's text.
 ASIDE = {"nav", "header", "footer", "aside", "form", "button", "select", "dialog", "menu"}
-#: Elements without an end tag.
-VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+#: Elements without an end tag, and the head, whose end tag may be left out: what it holds is no text in itself.
+VOID = {"head", "area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Elements inside a line of text; they neither start a block nor lengthen its path.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "s",
           "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var"}
@@ -35,6 +35,10 @@ SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
 NOT_CONTENT = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|promo|sponsored|sponsor|comments?|comment-list|replies|disqus|respond|cookies?|consent|gdpr|"
                          r"notice|popup|modal|newsletter|subscribe|sidebar|side-bar|widget|related|share|social|breadcrumbs?|nav|navbar|navigation|menu|footer|header|"
                          r"masthead|complementary|contentinfo|search|login|signup|pagination|pager|skip)(?:$|[\s_-])", re.I)
+#: Parts of compound words that tell what an element has beside its text, not what it is: has-sidebar, comments-open.
+STATE = re.compile(r"(?:^|[_-])(?:has|with|without|no|show|hide|open|opened|closed|enabled|disabled|layout)(?:$|[_-])", re.I)
+#: Elements that hold the article, whatever their marks say. An article within another is a comment or a teaser and keeps its marks.
+HOLDERS = {"html", "body", "main", "article"}
 
 _TAG = re.compile(r"<!--.*?(?:-->|$)|<!\[CDATA\[.*?(?:\]\]>|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)", re.S)
 _MARK = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -48,14 +52,22 @@ THRESHOLD = 0.3
 def blocks(page: str) -> list[tuple[tuple[str, ...], str, bool]]:
     """The text blocks of a page in order: tag path, text, and whether it is marked as no content."""
     out: list[tuple[tuple[str, ...], str, bool]] = []
-    path: list[tuple[str, bool]] = []  # open block elements, each with its mark
+    # Open block elements and marked inline ones: name, whether it or one around it is marked, and the text that an inline one interrupts.
+    path: list[tuple[str, bool, list[str]]] = []
     held: list[str] = []
 
     def close() -> None:
         text = _SPACE.sub(" ", html.unescape("".join(held))).strip()
         held.clear()
         if text:
-            out.append((tuple(name for name, _ in path), text, any(mark for _, mark in path)))
+            out.append((tuple(name for name, _, _ in path), text, bool(path) and path[-1][1]))
+
+    def leave(place: int) -> None:
+        close()
+        held.extend(path.pop(place)[2])
+
+    def innermost(name: str) -> int:
+        return next((i for i in reversed(range(len(path))) if path[i][0] == name), -1)
 
     at = 0
     while at < len(page):
@@ -65,34 +77,46 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, bool]]:
             break
         at = found.end()
         name = (found[2] or "").lower()
-        if not name or name in INLINE and not (found[3] and _marked(found[3])):
+        if not name:
+            continue
+        if name in INLINE:
+            opened = innermost(name)
+            if opened >= 0 and (found[1] or name == "a"):  # a link also ends where another starts
+                leave(opened)
+                opened = -1
+            # Within a marked element, others of its name are followed too, so that their end tags do not end it.
+            if not found[1] and not found[3].endswith("/") and (opened >= 0 or _marked(found[3])):
+                path.append((name, True, held.copy()))
+                held.clear()
             continue
         if found[1]:
-            if any(name == opened for opened, _ in path):
-                close()
-                while path.pop()[0] != name:
-                    pass
-            elif name not in INLINE:
-                close()
+            opened = innermost(name)
+            while 0 <= opened < len(path):
+                leave(-1)
+            close()
             continue
+        if name not in RAW and name not in VOID:
+            block = next((i for i in reversed(range(len(path))) if path[i][0] not in INLINE), -1)
+            if block >= 0 and path[block][0] in SIBLINGS.get(name, CLOSED_BY_BLOCK):
+                while len(path) > block:
+                    leave(-1)
         close()
         if name in RAW:
             end = re.compile(rf"</{re.escape(name)}\s*(?:>|$)", re.I).search(page, at)
             at = end.end() if end else len(page)
-            continue
-        if name in VOID:
-            continue
-        ends = SIBLINGS.get(name, CLOSED_BY_BLOCK if name not in INLINE else set())
-        if path and path[-1][0] in ends:
-            path.pop()
-        if not found[3].endswith("/"):
-            path.append((name, name in ASIDE or _marked(found[3])))
+        elif name not in VOID and not found[3].endswith("/"):
+            holder = name in HOLDERS and not (name == "article" and innermost(name) >= 0)
+            own = name in ASIDE or not holder and _marked(found[3])
+            path.append((name, own or name != "main" and bool(path) and path[-1][1], []))
+    while path:
+        leave(-1)
     close()
     return out
 
 
 def _marked(attributes: str) -> bool:
-    return any(NOT_CONTENT.search(a or b or c) for a, b, c in _MARK.findall(attributes))
+    words = (word for values in _MARK.findall(attributes) for word in "".join(values).split())
+    return any(NOT_CONTENT.search(word) and not STATE.search(word) for word in words)
 
 
 def main_text(page: str | None) -> str:

@@ -170,6 +170,17 @@ def test_main_text_keeps_the_article_only():
     assert main_text.main_text(None) == main_text.main_text("") == main_text.main_text("<p></p>") == ""
 
 
+def test_main_text_survives_marks_and_omitted_tags():
+    # Made-up pages.
+    text = "<p>One, two<span class='ad'>Buy <span>it</span> now</span>, three.</p><a class=share href=/s>Share</a><p>Four, five. Six.</p>"
+    expected = "One, two, three. Four, five. Six."
+    for page in (f"<article>{text}</article>", f"<body class='has-sidebar comments-open'><div class=with-sidebar>{text}</div>",
+                 f"<html><head><title>T</title><meta charset=utf-8><body>{text}", f"<head><title>T</title><div>{text}</div>",
+                 f"<div class=content-sidebar-wrap><main class=widget>{text}<article class=post><article class=comment>Nice, nice.</article></article></main></div>",
+                 text.replace("</a><p>", "<a href=/t></a><p>")):
+        assert main_text.main_text(page) == expected
+
+
 def test_coder_round_trip_and_damage():
     rng = np.random.default_rng(8)
     for ids in (np.zeros(0, int), np.array([7]), rng.integers(0, 50257, 5000), np.tile([1, 2, 50256], 3000)):
