@@ -254,22 +254,28 @@ def held_out(doc_id: Column) -> Column:
 def fit(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic") -> ToxicityModel:
     """Learn from a bounded sample of the labelled documents that are not held out.
 
-    The sample takes up to ``SAMPLE_ROWS`` rows and ``SAMPLE_CHARS`` characters in
-    the order of a hash of the id. Rows without an id, text or label are left out.
+    The sample takes up to ``SAMPLE_ROWS`` texts and ``SAMPLE_CHARS`` characters in
+    the order of a hash of the id, half of them of each label; characters that one
+    label leaves go to the other. A text that does not fit is passed over. Rows
+    without an id, text or label are left out, and repeated rows count once.
     """
     known = (labels.where(F.col(label).isNotNull() & F.col(doc_id).isNotNull() & ~held_out(F.col(doc_id)))
              .select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("toxic"), F.xxhash64(doc_id).alias("draw")).distinct())
-    drawn = [known.where(F.col("toxic") == kind).orderBy("draw", "id").limit(SAMPLE_ROWS // 2) for kind in (0, 1)]
-    sample = F.broadcast(drawn[0].unionByName(drawn[1]))
-    rows = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).where(F.col("text").isNotNull()).join(sample, "id")
-    texts, toxic, room = [], [], SAMPLE_CHARS
-    for row in rows.select("text", "toxic").toLocalIterator():
-        room -= len(row[0])
-        if room < 0:
-            break
-        texts.append(row[0])
-        toxic.append(row[1])
-    return train(texts, toxic)
+    texts = (documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).where("text is not null")
+             .select("id", "text", F.xxhash64("text").alias("print")))
+    sizes = texts.select("id", "print", F.length("text").alias("size")).where(F.col("size") <= SAMPLE_CHARS // 2).join(known, "id").distinct()
+    drawn = [sizes.where(F.col("toxic") == kind).orderBy("draw", "id", "print").limit(SAMPLE_ROWS // 2).collect() for kind in (0, 1)]
+    chosen, room = [], SAMPLE_CHARS // 2
+    for rows in sorted(drawn, key=lambda rows: sum(row["size"] for row in rows)):
+        for row in rows:
+            if row["size"] <= room:
+                room -= row["size"]
+                chosen.append((row["id"], row["print"], row["toxic"]))
+        room += SAMPLE_CHARS // 2
+    sample = documents.sparkSession.createDataFrame(chosen, sizes.select("id", "print", "toxic").schema)
+    found = texts.join(F.broadcast(sample), ["id", "print"]).dropDuplicates(["id", "print", "toxic"]).select("text", "toxic").collect()
+    found.sort()
+    return train([row[0] for row in found], [row[1] for row in found])
 
 
 def toxicity(documents: DataFrame, model: ToxicityModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

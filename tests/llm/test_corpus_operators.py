@@ -140,6 +140,18 @@ def test_toxicity_finds_changed_insults(spark):
     assert toxicity.toxicity(documents(spark, ["a"]), toxicity.train([], [])).first().predicted == 0
 
 
+def test_toxicity_learns_from_both_labels_whatever_their_order_and_length(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SAMPLE_CHARS", 1000)
+    monkeypatch.setattr(toxicity, "train", lambda texts, toxic: list(zip(texts, toxic)))
+    # One text is longer than the whole sample; the clean ones come first and would fill it.
+    texts = ["x" * 5000, *(f"{i:03d}" + "c" * 97 for i in range(60)), *(f"{i:03d}" + "t" * 17 for i in range(60))]
+    labels = spark.createDataFrame([(i, int(i > 60)) for i in range(len(texts))], "doc_id long, toxic int")
+    learned = toxicity.fit(documents(spark, texts).coalesce(1), labels)
+    toxic = [text for text, label in learned if label]
+    assert 20 <= len(toxic) <= 25 * 2 and all("t" in text for text in toxic)
+    assert 5 <= len(learned) - len(toxic) and sum(len(text) for text, _ in learned) <= 1000
+
+
 def test_url_rules(spark):
     urls = ["http://a.net/x", "https://WWW.Example.NET/en/1", "http://example.com/de/", "http://notexample.com/de/", "http://x.org/fr", "http://x.org/fr/?a",
             "http://net", None, "no scheme", "http://net/#a"]
