@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cdcweave.llm import text as tx
+from cdcweave.llm.frames import ROW, keyed, without
 
 #: Words in a window; a shorter item is one window.
 WINDOW = 13
@@ -229,8 +230,8 @@ def _joined(found: list[DataFrame]) -> DataFrame:
 
 def decontaminate(documents: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents without the contaminated ones, in the columns they came with."""
-    clean = benchmark_overlap(documents, benchmark, doc_id=doc_id, text=text).where("contaminated").select(doc_id).distinct()
-    return documents.join(clean, doc_id, "left_anti").select(documents.columns)
+    rows = keyed(documents)
+    return without(rows, benchmark_overlap(rows, benchmark, doc_id=ROW, text=text).where("contaminated"))
 
 
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from cdcweave.llm.frames import small, stored, without
+from cdcweave.llm.frames import ROW, keyed, later_members, small, stored, without
 from cdcweave.session import shared_dir
 
 #: State on disk. Without preallocation, a partition with few keys takes little of it.
@@ -109,9 +109,10 @@ def duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "
 
 
 def deduplicate(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents without later copies of a text, in the columns they came with."""
-    dropped = duplicate_groups(documents, doc_id, text).where("not kept").select(doc_id, F.col("digest").alias("_digest"))
-    return without(documents.withColumn("_digest", sha256(normalised(F.col(text)))), dropped, doc_id, "_digest").select(documents.columns)
+    """One document row of each text, in the columns they came with: the one with the smallest id."""
+    rows = keyed(documents)
+    copies = duplicate_groups(rows, ROW, text).where("group_size > 1").select(ROW, F.col("keep_id").alias("group"))
+    return without(rows, later_members(rows, copies, doc_id))
 
 
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:

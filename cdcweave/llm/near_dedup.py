@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from cdcweave.llm import text as tx
 from cdcweave.llm.components import components
-from cdcweave.llm.frames import small, stored, without
+from cdcweave.llm.frames import ROW, keyed, later_members, small, stored, without
 
 #: 64-bit words in an odd sketch.
 SKETCH_WORDS = 8
@@ -215,8 +215,11 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
 
 
 def drop_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", near: Similarity = Similarity()) -> DataFrame:
-    """The documents with one of each component of near-duplicates, in the columns they came with."""
-    return without(documents, near_duplicates(documents, doc_id, text, near).where("not kept"), doc_id)
+    """One document row of each component of near-duplicates, in the columns they came with: the one with the smallest id."""
+    rows = keyed(documents)
+    found = stored(near_duplicates(rows, ROW, text, near).select(ROW, F.col("component_id").alias("group"), "kept"), "components")
+    several = stored(found.where("not kept").select("group").distinct(), "several")
+    return without(rows, later_members(rows, found.join(small(several), "group", "left_semi").select(ROW, "group"), doc_id))
 
 
 def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:

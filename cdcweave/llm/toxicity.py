@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from cdcweave.llm import text as tx
-from cdcweave.llm.frames import without
+from cdcweave.llm.frames import ROW, keyed, without
 
 #: Labelled texts that the machine learns from at most, half of them of each label, and their characters.
 SAMPLE_ROWS = 6_000
@@ -299,8 +299,8 @@ def toxicity(documents: DataFrame, model: ToxicityModel, doc_id: str = "doc_id",
 
 def drop_toxic(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents that are not called toxic, in the columns they came with."""
-    model = fit(documents, labels, doc_id, text)
-    return without(documents, toxicity(documents, model, doc_id, text).where("predicted = 1"), doc_id)
+    rows = keyed(documents)
+    return without(rows, toxicity(rows, fit(rows, labels, doc_id, text), ROW, text).where("predicted = 1"))
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:

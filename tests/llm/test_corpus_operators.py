@@ -86,6 +86,26 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert {r[0]: tuple(r)[1:] for r in found.collect()} == {i: (len(s), root[i], root[i] == i) for i, s in enumerate(sets)}
 
 
+def test_stages_drop_rows_not_ids(spark):
+    rng = np.random.default_rng(9)
+    near = sentence(rng, 100)
+    one, two, item = sentence(rng, 50), sentence(rng, 50), sentence(rng, 50)
+    rows = lambda *pairs: spark.createDataFrame([(i, text, "x") for i, text in pairs], SCHEMA)
+    left = lambda frame: sorted(((r.doc_id, r.text) for r in frame.collect()), key=str)
+    # Rows landed twice, copies without an id, and different texts that share an id.
+    copies = rows((5, one), (5, one), (None, one), (3, two), (None, two), (3, item), (None, item + " a"))
+    assert left(exact_dedup.deduplicate(copies)) == sorted([(5, one), (3, two), (3, item), (None, item + " a")], key=str)
+    alike = rows((9, near), (7, near + " a"), (7, near + " a"), (None, near + " b"), (7, one), (None, two), (None, ""), (None, ""))
+    assert left(near_dedup.drop_near_duplicates(alike)) == sorted([(7, near + " a"), (7, one), (None, two), (None, ""), (None, "")], key=str)
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert left(benchmark_overlap.decontaminate(rows((1, item), (1, one), (None, item), (None, two)), benchmark)) == [(1, one), (None, two)]
+    # Made-up insults, so that the test holds no real ones.
+    texts = [(i, sentence(rng, 60, 3000) + (" you blorgnak snivvert" if i % 4 == 0 else "")) for i in range(300)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(300)], "doc_id long, toxic int")
+    more = [(None, "you blorgnak snivvert"), (1, "you blorgnak snivvert"), (None, one)]
+    assert left(toxicity.drop_toxic(rows(*texts, *more), labels)) == sorted([*(row for row in texts if row[0] % 4), (None, one)], key=str)
+
+
 def test_benchmark_overlap_equals_window_search(spark):
     rng = np.random.default_rng(4)
     items = [(1, sentence(rng, 30)), (2, "Short ITEM here"), (3, None), (4, "..."), (10, sentence(rng, 13))]
