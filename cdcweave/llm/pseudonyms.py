@@ -26,8 +26,11 @@ _FOUND = re.compile(
     r"|(?P<address>\d{1,3}(?:\.\d{1,3}){3})"
     r"|(?P<iso>\d{4}-\d{2}-\d{2})"
     r"|(?P<day_first>\d{2}[./]\d{2}[./]\d{4})"
-    r"|(?P<card>\d(?:[ -]?\d){12,18})"
+    r"|(?P<card>(?=\d(?:[ -]?\d){12})\d+(?:[ -]\d+)*)"  # a run of digit groups that can hold card numbers
     r")(?!\w|[.-]\d)", re.ASCII)
+_DATE = re.compile(r"(?<!\d)(?P<iso>\d{4}-\d{2}-\d{2})(?![\d-])", re.ASCII)
+#: How cards show their digits; a run is searched for these groups first.
+CARD_GROUPS = {(4, 4, 4, 4), (4, 6, 5), (4, 6, 4), (4, 3, 3, 3)}
 
 
 class Pseudonyms:
@@ -68,12 +71,6 @@ class Pseudonyms:
                 return text
             value = self.permute(kind, int.from_bytes(bytes(parts), "big"), 2**32, back)
             return ".".join(map(str, value.to_bytes(4, "big")))
-        if kind == "card":
-            digits = re.sub(r"\D", "", text)
-            if _check_digit(digits[:-1]) != digits[-1]:
-                return text
-            body = f"{self.permute(kind, int(digits[:-1]), 10 ** (len(digits) - 1), back):0{len(digits) - 1}d}"
-            return _refilled(text, body + _check_digit(body))
         year, month, day = (text.split("-") if kind == "iso" else re.split(r"[./]", text)[::-1])
         try:
             number = (date(int(year), int(month), int(day)) - FIRST_DAY).days
@@ -84,12 +81,34 @@ class Pseudonyms:
         other = FIRST_DAY + timedelta(self.permute("date", number, DAYS, back))
         return _refilled(text, other.strftime("%Y%m%d" if kind == "iso" else "%d%m%Y"))
 
+    def card(self, text: str, back: bool = False) -> str:
+        """The pseudonym of a valid card number."""
+        digits = new = re.sub(r"\D", "", text)
+        while True:  # a longer number that does not start with a valid one of 16 digits gets another such number
+            body = f"{self.permute('card', int(new[:-1]), 10 ** (len(new) - 1), back):0{len(new) - 1}d}"
+            new = body + _check_digit(body)
+            if _valid(new[:16]) == _valid(digits[:16]):
+                return _refilled(text, new)
+
     def rewrite(self, text: str, back: bool = False) -> tuple[str, int]:
-        """The text with pseudonyms, and how many values were replaced."""
+        """The text with pseudonyms, and how many values were replaced.
+
+        Card numbers are also found among other numbers. There, about one in ten
+        pseudonyms makes another valid number with its neighbours if these are
+        grouped like a card's digits; ``back`` may then take the wrong one.
+        """
         count = 0
 
         def replace(found: re.Match) -> str:
             nonlocal count
+            if found.lastgroup == "card":
+                run, out, at = found[0], [], 0
+                for start, end in _cards(run):
+                    new = self.card(run[start:end], back)
+                    count += new != run[start:end]
+                    out += [_DATE.sub(replace, run[at:start]), new]
+                    at = end
+                return "".join([*out, _DATE.sub(replace, run[at:])])
             new = self.replace(found, back)
             count += new != found[0]
             return new
@@ -109,6 +128,34 @@ def _check_digit(body: str) -> str:
     return str(-sum(value - 9 * (value > 9) for value in doubled) % 10)
 
 
+def _valid(digits: str) -> bool:
+    return _check_digit(digits[:-1]) == digits[-1]
+
+
+def _cards(run: str) -> list[tuple[int, int]]:
+    """Where the valid card numbers lie in a run of digit groups, in order.
+
+    A number is made of whole groups and has 13 to 19 digits. Common groupings go
+    first, then longer numbers. Groups of one or two digits count only if the run
+    is nothing but the number, or tables of small numbers would be full of cards.
+    """
+    groups, found = [group.span() for group in re.finditer(r"\d+", run)], []
+    for i, (start, _) in enumerate(groups):
+        digits, lengths = "", ()
+        for a, end in groups[i:i + 19]:
+            digits, lengths = digits + run[a:end], (*lengths, end - a)
+            if len(digits) > 19:
+                break
+            if len(digits) >= 13 and (min(lengths) > 2 or end - start == len(run)) and _valid(digits):
+                found.append((len(lengths) > 1 and lengths not in CARD_GROUPS, -len(digits), start, end))
+    taken, chosen = bytearray(len(run)), []
+    for _, _, start, end in sorted(found):
+        if not any(taken[start:end]):
+            taken[start:end] = b"\1" * (end - start)
+            chosen.append((start, end))
+    return sorted(chosen)
+
+
 def pseudonymise(documents: DataFrame, key: bytes, text: str = "text") -> DataFrame:
     """The documents with pseudonyms in their texts and their number in ``n_replaced``.
 

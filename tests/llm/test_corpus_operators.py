@@ -194,6 +194,21 @@ def test_pseudonyms_keep_format_and_can_be_undone():
     assert sorted(names.permute("card", i, 100) for i in range(100)) == list(range(100))
 
 
+def test_pseudonyms_find_cards_beside_other_numbers():
+    names = pseudonyms.Pseudonyms(b"secret")
+    # An invented card number that passes its check.
+    card = "4111 1111 1111 1111"
+    new = names.rewrite(card)[0]
+    for around in ("{} 12/26", "{} 123", "item 7 {}", "7 {} 12 26", "{} 5", "{} {}"):
+        text = around.format(card, card)
+        assert names.rewrite(text) == (around.format(new, new), around.count("{}"))
+        assert names.rewrite(around.format(new, new), back=True)[0] == text
+    dated, count = names.rewrite(f"{card} 2024-02-29")
+    assert count == 2 and dated == f"{new} {names.rewrite('2024-02-29')[0]}"
+    table = " ".join(str(i % 90) for i in range(500))
+    assert names.rewrite(table) == (table, 0)
+
+
 def test_main_text_keeps_the_article_only():
     page = ("<html><head><title>T</title><script>var t='</p>';</script></head><body><nav><ul><li><a href=/a>Menu</a></ul></nav>"
             "<div class=ad>Buy, now.</div><article><h1>Head &amp; line</h1><p><b>One, two.<br><p>Three <i>fo</i>ur, five. Six.</p><p>End.</p>"
