@@ -12,6 +12,7 @@ size, each of which meets all documents, so documents are never shuffled.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -190,10 +191,14 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, doc_id: str =
     without words match nothing; repeated documents each get their row, and other
     columns are ignored.
     """
-    spark, kind = documents.sparkSession, documents.schema[doc_id].dataType.simpleString()
+    spark, own_id = documents.sparkSession, F.col("id")
     source = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    found = []
-    for items in _blocks(benchmark, item_id, text, block_chars):
+    blocks = _blocks(benchmark, item_id, text, block_chars)
+    first = [next(blocks), *(block for block in [next(blocks, None)] if block)]
+    if len(first) > 1 and doc_id != ROW:  # the results of several blocks are put together by row
+        source, own_id = keyed(source).select(F.struct(ROW, "id").alias("id"), "text"), F.col("id.id")
+    kind, found = source.schema["id"].dataType.simpleString(), []
+    for items in chain(first, blocks):
         shared = spark.sparkContext.broadcast(BenchmarkBlock(items, window))
 
         def search(batches: Iterable[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
@@ -211,21 +216,22 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, doc_id: str =
             (so_far.hit + F.greatest(F.lit(0), span.beyond - F.greatest(span.first, so_far.reached))).alias("hit"),
             F.greatest(so_far.reached, span.beyond).alias("reached"))).hit
     return (result.withColumn("n_hit", covered)
-            .select(F.col("id").alias(doc_id), "n_words", "n_hit", F.array_sort(F.array_distinct("items")).alias("items"), "longest",
+            .select(own_id.alias(doc_id), "n_words", "n_hit", F.array_sort(F.array_distinct("items")).alias("items"), "longest",
                     ((F.col("n_hit") > 0) & (HIT_SHARE * F.col("n_hit") >= F.col("n_words"))).alias("contaminated")))
 
 
 def _joined(found: list[DataFrame]) -> DataFrame:
-    """One row per document from the results of several benchmark blocks.
+    """One row per document row from the results of several benchmark blocks; their ids tell rows apart.
 
-    Rows are matched by id; repeated ids share what their texts share with the benchmark.
+    The first of equally long matches is the one that comes first in the document, then in the benchmark.
     """
-    first = found[0]
-    for other in found[1:]:
-        first = first.unionByName(other)
-    return first.groupBy("id").agg(
+    every = found[0].withColumn("block", F.lit(0))
+    for number, other in enumerate(found[1:], 1):
+        every = every.unionByName(other.withColumn("block", F.lit(number)))
+    place = F.when(F.col("longest").isNotNull(), F.struct(-F.col("longest.n_words"), F.col("longest.document_word"), F.col("block")))
+    return every.groupBy("id").agg(
         F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"), F.flatten(F.collect_list("items")).alias("items"),
-        F.max_by("longest", F.coalesce("longest.n_words", F.lit(0))).alias("longest"))
+        F.min_by("longest", place).alias("longest"))
 
 
 def decontaminate(documents: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -131,6 +131,17 @@ def test_benchmark_overlap_equals_window_search(spark):
     assert expected[11][1] > 13 and not expected[12][3]
 
 
+def test_benchmark_size_changes_no_result(spark):
+    rng = np.random.default_rng(10)
+    items = [sentence(rng, 20) for _ in range(3)]
+    benchmark = spark.createDataFrame([*enumerate(items), (3, items[0])], "item_id long, text string").coalesce(1)
+    # Repeated rows, rows without an id, and different texts that share an id.
+    pairs = [(1, items[0]), (1, items[0]), (1, "a b c"), (None, items[1]), (None, "d"), (None, None), (2, f"{items[2]} x {items[0]}")]
+    docs = spark.createDataFrame(pairs, "doc_id long, text string")
+    one, many = (sorted(map(repr, benchmark_overlap.benchmark_overlap(docs, benchmark, block_chars=size).collect())) for size in (1 << 20, 50))
+    assert one == many and len(one) == len(pairs)
+
+
 def test_language_model_counts_and_gain_on_held_out_texts(spark):
     rng = np.random.default_rng(5)
     # Two invented languages: a word's neighbours are of its own.
