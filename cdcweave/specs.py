@@ -123,7 +123,7 @@ def _col(name: str, fields: list[str], type_: str = "bigint") -> ColumnSpec:
 #: Routes RULE entries by ``ruleType`` read as an integer (quoted digits count,
 #: anything else is NULL and matches neither rule table).
 RULE_TYPE_FILTER = (
-    "try_cast(regexp_extract(get_json_object(payload, '$.ruleType'), '^-?[0-9]+$', 0) AS INT) IN ({})"
+    "try_cast(regexp_extract(get_json_object(payload, '$.ruleType'), '^-?[0-9]+\\\\z', 0) AS INT) IN ({})"
 )
 
 #: Tables fed by the change feed, in declared order.
