@@ -45,7 +45,6 @@ def main(argv: list[str] | None = None) -> int:
     lv.add_argument("--base-url", required=True)
     lv.add_argument("--lake", required=True, help="lake folder under the shared folder")
     lv.add_argument("--cycles", type=int, default=1)
-    lv.add_argument("--first-cycle", type=int, default=1)
     args = parser.parse_args(argv)
 
     if args.command == "jobs":
@@ -62,12 +61,13 @@ def main(argv: list[str] | None = None) -> int:
         jobs.sync_run_once(spark, args.root).show(truncate=False)
     elif args.command == "live":
         from cdcweave.plans.lake import Lake
-        from cdcweave.plans.live import PriorState, live_cycle
+        from cdcweave.plans.live import PriorState, live_cycle, next_cycle
         lake = Lake(spark, args.lake)
         if not lake.commits():
             lake.create()
         prior = PriorState.empty(spark)
-        for cycle in range(args.first_cycle, args.first_cycle + args.cycles):
+        first = next_cycle(lake)
+        for cycle in range(first, first + args.cycles):
             print(cycle, live_cycle(lake, prior, args.base_url, cycle))
     return 0
 

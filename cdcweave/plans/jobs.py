@@ -6,7 +6,9 @@ five stream dimensions in one plan, advance the per-pair offsets and the
 registry offset, then commit. Catalogue phase: merge global and tenant
 catalogue tables, advance the delta cursors and store the revision, then
 commit. The two phases commit separately, progress is written last, and a
-batch with nothing to apply writes nothing.
+batch with nothing to apply writes nothing. Stream dimensions are stored as
+ordered states (``operators.ordered``): a batch appends the keys it changes, and
+readers combine what all batches appended.
 
 Lake state lives under the cluster's shared folder (``spark.checkpoint.dir``).
 """
@@ -22,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdcweave.operators import audit as audit_ops
+from cdcweave.operators import ordered
 from cdcweave.operators import progress as prog
 from cdcweave.operators.shred import (
     entries_of_parsed,
@@ -35,13 +38,15 @@ from cdcweave.operators.shred import (
 from cdcweave.plans import catalogue as cat
 from cdcweave.plans.lake import Lake, StopRequested
 from cdcweave.plans.stream import (
-    MERGE_COLUMNS,
-    change_entries,
+    STATE_COLUMNS,
+    STEP_TYPE,
     data_cols,
-    merge_batch_long,
+    merge_keys_long,
     page_winners,
     stage_long,
     stored_long,
+    touched_states,
+    winner_states,
 )
 from cdcweave.session import shared_dir
 from cdcweave.sources import Landed
@@ -59,6 +64,10 @@ class PriorTables(Protocol):
     user_dim: DataFrame
 
 STREAM_DIMS_SCHEMA = "table_name string, customer_id bigint, k0 bigint, d0 string, is_deleted boolean"
+_ORIGIN = f"step: {STEP_TYPE}, tenant_id: bigint, change_id: bigint"
+#: Stored states of the stream dimensions, one row per key and batch that touched it.
+STREAM_STATES_SCHEMA = (f"table_name string, customer_id bigint, k0 bigint, upsert struct<{_ORIGIN}, attrs: struct<d0: string>>, "
+                        f"last struct<{_ORIGIN}, deleted: boolean>")
 REGISTRY_CURSOR_SCHEMA = "next_seq_offset bigint"
 CATALOGUE_CURSOR_SCHEMA = "object_type string, next_updated_since timestamp"
 REVISION_SCHEMA = "schema_revision bigint"
@@ -75,19 +84,23 @@ class BadPagesError(RuntimeError):
     """A batch holds unusable pages; nothing of it is committed."""
 
 
+def _bad_pages(problems: DataFrame) -> list[tuple]:
+    return [tuple(r) for r in problems.groupBy("cycle_no", "reason").count().orderBy("cycle_no", "reason").collect()]
+
+
 def refuse_bad_pages(problems: DataFrame, batch_id: int) -> None:
     """Raise if a batch has unusable pages; the message counts them by cycle and reason."""
-    bad = problems.groupBy("cycle_no", "reason").count().orderBy("cycle_no", "reason").collect()
-    if bad:
-        raise BadPagesError(f"batch {batch_id}: unusable pages (cycle, reason, pages) {[tuple(r) for r in bad]}")
+    if bad := _bad_pages(problems):
+        raise BadPagesError(f"batch {batch_id}: unusable pages (cycle, reason, pages) {bad}")
 
 
 def stream_batch(lake: Lake, batch_id: int, L: PriorTables, feed: DataFrame, registry: DataFrame,
                  hold_registry: bool = False) -> bool:
     """Apply one batch of change pages; returns False (and writes nothing) when idle.
 
-    A batch holding an unusable page (bad status, invalid JSON, non-integer
-    ``nextOffset``) fails before any write, so its cycles commit nothing.
+    An unusable page (bad status, invalid JSON, non-integer ``nextOffset``) fails
+    its cycle, which commits nothing; the batch's other cycles are applied. If no
+    cycle is left, the batch fails before any write.
     ``hold_registry`` keeps the registry offset where it is (a pair was not
     drained), so the next cycle lists the pair again.
     """
@@ -100,74 +113,79 @@ def stream_batch(lake: Lake, batch_id: int, L: PriorTables, feed: DataFrame, reg
 
 def _stream_batch(lake: Lake, batch_id: int, L: PriorTables, parsed: DataFrame, registry: DataFrame,
                   hold_registry: bool = False) -> bool:
-    refuse_bad_pages(problems_of_parsed(parsed), batch_id)
+    metrics = {}
+    if bad := _bad_pages(problems_of_parsed(parsed)):
+        failed = sorted({cycle for cycle, _, _ in bad})
+        parsed, registry = (frame.where(~F.col("cycle_no").isin(failed)) for frame in (parsed, registry))
+        if parsed.isEmpty():
+            raise BadPagesError(f"batch {batch_id}: unusable pages (cycle, reason, pages) {bad}")
+        log.warning("batch %s: cycles %s have unusable pages and commit nothing: %s", batch_id, failed, bad)
+        metrics["failed_cycles"] = len(failed)
     entries = typed_entries(entries_of_parsed(parsed)).persist(StorageLevel.MEMORY_AND_DISK)
+    held = [entries]
     try:
         reg = registry_entries(registry)
-        heads = prog.registry_heads(reg)
-        offsets = prog.page_offsets(next_offsets_of_parsed(parsed), heads)
-        has_entries = not entries.isEmpty()
+        offsets = prog.page_offsets(next_offsets_of_parsed(parsed), prog.registry_heads(reg))
         moved = not offsets.where(F.col("progressed")).isEmpty()
+        written = []
+        # Counts over the persisted entries and winners: small aggregates of cached data.
+        counts = entries.agg(F.count(F.lit(1)).alias("entries"), F.count_if(~audit_ops.is_well_formed()).alias("malformed"),
+                             F.coalesce(F.max("cycle_no"), F.lit(0)).alias("last_cycle")).first().asDict()
+        if counts["entries"]:
+            metrics.update(counts)
+            audit = audit_ops.audit_append(entries, lake.read_audit(LANDED_SCHEMAS["change_audit"], L.change_audit), bounded=True)
+            winners = page_winners(stage_long(entries, STREAM_SPECS), STREAM_SPECS[0], keep=STATE_COLUMNS + data_cols(STREAM_SPECS[0]))
+            audit, winners = audit.persist(StorageLevel.MEMORY_AND_DISK), winners.persist(StorageLevel.MEMORY_AND_DISK)
+            held += [audit, winners]
+            new = winner_states(winners, STREAM_SPECS[0])
+            changed = ordered.news(new, read_states(lake, L, new), merge_keys_long(STREAM_SPECS[0])).persist(StorageLevel.MEMORY_AND_DISK)
+            held.append(changed)
+            metrics["audited"] = audit.count()
+            metrics.update({f"changed_{s.table}": 0 for s in STREAM_SPECS})
+            metrics.update({f"changed_{r.table_name}": r["count"] for r in changed.where("visible").groupBy("table_name").count().collect()})
+            if metrics["audited"]:
+                written.append("change_audit")
+            if not changed.isEmpty():
+                written.append("stream_states")
 
-        prev_cursor = lake.read_snapshot("change_cursor", LANDED_SCHEMAS["change_cursor"], L.change_cursor)
         prev_registry = lake.read_snapshot("registry_cursor", REGISTRY_CURSOR_SCHEMA)
-        new_registry = prog.registry_offset_commit(registry_page_metadata(registry), reg, offsets)
-        new_registry = _keep_previous_registry(new_registry, prev_registry, reg, offsets)
-        registry_moves = not hold_registry and (
-            prev_registry is None or new_registry.exceptAll(prev_registry).count() > 0)
-        if not (has_entries or moved or registry_moves):
+        registry_moves, new_registry = False, None
+        if not hold_registry and (moved or _full_registry_page(reg)):
+            new_registry = prog.registry_offset_commit(registry_page_metadata(registry), reg, offsets)
+            registry_moves = prev_registry is None or new_registry.exceptAll(prev_registry).count() > 0
+        if not (written or moved or registry_moves):
             return False
 
-        written, metrics = [], {}
-        if has_entries:
-            # Counts over the persisted entries and winners: small aggregates of cached data.
-            env = entries.agg(F.count(F.lit(1)).alias("entries"),
-                              F.count_if(~audit_ops.is_well_formed()).alias("malformed")).first()
-            metrics.update(env.asDict())
-            audit = audit_ops.audit_append(entries, lake.read_audit(LANDED_SCHEMAS["change_audit"], L.change_audit),
-                                           bounded=True)
+        if "change_audit" in written:
             lake.write_audit(batch_id, audit)
-            written.append("change_audit")
-
-            winners = page_winners(stage_long(entries, STREAM_SPECS), STREAM_SPECS[0],
-                                   keep=MERGE_COLUMNS + data_cols(STREAM_SPECS[0])).persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                rejects = winners.where(F.col("reject_reason").isNotNull()).select(
-                    "table_name", "fetch_id", "position", "cycle_no", "customer_id",
-                    F.col("k0").alias("entity_key"), F.col("reject_reason").alias("reason"))
-                per_table = rejects.groupBy("table_name").count().collect()
-                metrics.update({f"poison_{s.table}": 0 for s in STREAM_SPECS})
-                metrics.update({f"poison_{r.table_name}": r["count"] for r in per_table})
-                lake.write_append(batch_id, "stream_rejects", rejects, ["table_name"])
-                written.append("stream_rejects")
-                prev_dims = lake.read_snapshot("stream_dims", STREAM_DIMS_SCHEMA)
-                if prev_dims is None:
-                    prev_dims = stored_long({"user": L.user_dim}, STREAM_SPECS)
-                dims = merge_batch_long(entries, STREAM_SPECS, prev_dims, winners)
-                lake.write_snapshot(batch_id, "stream_dims", dims, ["table_name", "customer_id"])
-                written.append("stream_dims")
-            finally:
-                winners.unpersist()
-            log.info("batch %s: %s", batch_id, metrics)
-        if has_entries or moved:
+        if "stream_states" in written:
+            lake.write_append(batch_id, "stream_states", changed.drop("visible"), ["table_name", "customer_id"])
+        if written:
+            rejects = winners.where(F.col("reject_reason").isNotNull()).select(
+                "table_name", "fetch_id", "position", "cycle_no", "customer_id",
+                F.col("k0").alias("entity_key"), F.col("reject_reason").alias("reason"))
+            metrics.update({f"poison_{s.table}": 0 for s in STREAM_SPECS})
+            metrics.update({f"poison_{r.table_name}": r["count"] for r in rejects.groupBy("table_name").count().collect()})
+            lake.write_append(batch_id, "stream_rejects", rejects, ["table_name"])
+            written.append("stream_rejects")
+        if moved:
+            prev_cursor = lake.read_snapshot("change_cursor", LANDED_SCHEMAS["change_cursor"], L.change_cursor)
             lake.write_snapshot(batch_id, "change_cursor", prog.offset_commit(prev_cursor, offsets))
             written.append("change_cursor")
         if registry_moves:
             lake.write_snapshot(batch_id, "registry_cursor", new_registry.coalesce(1))
             written.append("registry_cursor")
+        log.info("batch %s: %s", batch_id, metrics)
         lake.commit(batch_id, "stream", written, metrics)
         return True
     finally:
-        entries.unpersist()
+        for frame in held:
+            frame.unpersist()
 
 
-def _keep_previous_registry(new: DataFrame, prev: DataFrame | None, reg: DataFrame, offsets: DataFrame) -> DataFrame:
-    """Without a committing cycle in the batch, the stored registry offset stays."""
-    commits = (not offsets.where(F.col("progressed")).isEmpty()) or (
-        reg.groupBy("cycle_no").count().where(F.col("count") >= 1000).limit(1).count() > 0)
-    if commits or prev is None:
-        return new
-    return prev
+def _full_registry_page(reg: DataFrame) -> bool:
+    """Whether some cycle's registry rows fill a page, so that the offset moves even if all of them are stale."""
+    return not reg.groupBy("cycle_no").count().where(F.col("count") >= 1000).isEmpty()
 
 
 def cycle_batches(feed_pages: DataFrame, cycles_per_batch: int | None) -> list[tuple[int, int]]:
@@ -191,12 +209,26 @@ def run_stream(lake: Lake, L: Landed, ranges: list[tuple[int, int]]) -> None:
         stream_batch(lake, i, L, L.feed_pages.where(in_range), L.registry_pages.where(in_range))
 
 
-def read_stream_dims(lake: Lake, L: PriorTables) -> DataFrame:
-    dims = lake.read_snapshot("stream_dims", STREAM_DIMS_SCHEMA)
-    if dims is None:
-        dims = stored_long({"user": L.user_dim}, STREAM_SPECS)
-    return dims.select("table_name", "customer_id", F.col("k0").alias("entity_id"), F.col("d0").alias("name"),
-                       "is_deleted")
+def read_states(lake: Lake, L: PriorTables, touched_by: DataFrame | None = None) -> DataFrame:
+    """One state per key of the stream dimensions, of all keys or of the customers that some new states touch."""
+    keys = merge_keys_long(STREAM_SPECS[0])
+    prior = ordered.as_states(stored_long({"user": L.user_dim}, STREAM_SPECS), keys, data_cols(STREAM_SPECS[0]), STEP_TYPE)
+    parts = lake.read_appended("stream_states", STREAM_STATES_SCHEMA, prior)
+    return ordered.combined(parts if touched_by is None else touched_states(parts, touched_by), keys)
+
+
+def read_stream_dims(lake: Lake, L: PriorTables, writers: bool = False) -> DataFrame:
+    """The stored rows of the stream dimensions.
+
+    With ``writers``, also the cycle, tenant and change id of each row's last upsert
+    (``name_...``) and of its last upsert or tombstone (``last_...``), NULL where the row
+    is older than the lake.
+    """
+    traced = [F.col(path).alias(f"{what}_{name}") for what, part in (("name", "upsert"), ("last", "last"))
+              for name, path in (("cycle", f"{part}.step.cycle_no"), ("tenant_id", f"{part}.tenant_id"), ("change_id", f"{part}.change_id"))]
+    extra = traced if writers else []
+    dims = ordered.rows(read_states(lake, L), merge_keys_long(STREAM_SPECS[0]), extra)
+    return dims.withColumnsRenamed({"k0": "entity_id", "d0": "name"})
 
 
 def stream_capture_cycle(spark: SparkSession, root: str) -> DataFrame:

@@ -46,6 +46,11 @@ class PriorState:
         return cls(*(spark.createDataFrame([], LANDED_SCHEMAS[n]) for n in ("change_cursor", "change_audit", "user_dim")))
 
 
+def next_cycle(lake: Lake) -> int:
+    """The number for the next poll cycle: behind all cycles whose changes the lake holds, as later changes must count as later."""
+    return 1 + max((commit["metrics"].get("last_cycle", 0) for commit in lake.commits()), default=0)
+
+
 def _land(lake: Lake, kind: str, cycle_no: int, df: DataFrame) -> DataFrame:
     path = f"{lake.base}/landing/{kind}/cycle={cycle_no}"
     df.write.mode("overwrite").parquet(path)

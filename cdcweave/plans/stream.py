@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cdcweave.functions.parse import cast_text, first_present
 from cdcweave.operators.merge import change_rank, classify_poison, collapse, fold, replay
+from cdcweave.operators.ordered import states
 from cdcweave.operators.shred import PAGE_COLUMNS, payload_map, shred_entries, typed_entries
 from cdcweave.operators.staging import stream_tombstone
 from cdcweave.specs import STREAM_SPECS, TableSpec
@@ -155,34 +156,25 @@ def capture_long(entries: DataFrame, specs=STREAM_SPECS,
                 merge_keys_long(spec0), data_cols(spec0), F.col("_step"))
 
 
-#: Most (table, customer) pairs a batch may touch for the touched-only merge; above it the whole state folds.
+#: Type of a page's place in the apply order.
+STEP_TYPE = "struct<cycle_no: bigint, pair_order: bigint, page_no: bigint, fetch_id: bigint>"
+#: Winner columns that states are made of.
+STATE_COLUMNS = [*MERGE_COLUMNS, "tenant_id"]
+#: Most (table, customer) pairs whose list is sent to every task to read only their stored states.
 TOUCHED_BROADCAST_LIMIT = 1_000_000
 
 
-def merge_batch_long(entries: DataFrame, specs, stored_long_df: DataFrame,
-                     winners: DataFrame | None = None) -> DataFrame:
-    """New long-form state after one batch, shuffling only the customers the batch touches.
-
-    The (table, customer) pairs the batch touches are counted; when there are
-    at most ``TOUCHED_BROADCAST_LIMIT`` of them they are broadcast, stored rows
-    of other customers pass through a map-only anti-join, and only the
-    touched customers' rows join the fold's shuffle. Beyond the limit the
-    whole state is folded. ``winners`` (from :func:`page_winners`) may be
-    passed when the caller already computed them.
-    """
-    spec0 = specs[0]
-    if winners is None:
-        winners = page_winners(stage_long(entries, specs), spec0, keep=MERGE_COLUMNS + data_cols(spec0))
+def winner_states(winners: DataFrame, spec0: TableSpec) -> DataFrame:
+    """The states that a batch's winners lead to, without those that cannot be merged (see ``operators.ordered``)."""
     good = winners.where(F.col("reject_reason").isNull()).withColumn("_step", stream_step())
-    keys, data = merge_keys_long(spec0), data_cols(spec0)
-    part = ["table_name"] + (["customer_id"] if spec0.scoped else [])
-    touched = winners.select(*part).distinct()
-    if touched.count() > TOUCHED_BROADCAST_LIMIT:
-        return fold(good, stored_long_df, keys, data, F.col("_step"))
-    t = F.broadcast(touched)
-    untouched = stored_long_df.join(t, part, "left_anti")
-    merged = fold(good, stored_long_df.join(t, part, "left_semi"), keys, data, F.col("_step"))
-    return untouched.unionByName(merged.select(*stored_long_df.columns))
+    return states(good, merge_keys_long(spec0), data_cols(spec0), F.col("_step"))
+
+
+def touched_states(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The stored states of the tables and customers that ``new`` touches, narrowed without a shuffle if these are few."""
+    part = ["table_name", "customer_id"]
+    touched = new.select(*part).distinct()
+    return stored if touched.count() > TOUCHED_BROADCAST_LIMIT else stored.join(F.broadcast(touched), part, "left_semi")
 
 
 def replay_long(entries: DataFrame, specs=STREAM_SPECS, stored: dict[str, DataFrame] | None = None,
