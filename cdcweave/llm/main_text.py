@@ -1,18 +1,21 @@
 """The main text of web pages by tag-path ratios.
 
-A page is a sequence of text blocks, each with its path of tags from the root. Text
-length and punctuation are summed per path: articles put much text and many stops
-under few paths, menus and footers little text under many tags. The ratios are
-smoothed over blocks that follow each other and fused, and the paths above the
-threshold name the element that holds the article. All of its blocks are the main
-text, short ones too, except for parts that a page marks as something else.
+A page is a sequence of text blocks, each in an element with its own path from the
+root. Text length and punctuation are summed per path, where blocks of one kind under
+one parent share theirs: articles put much text and many stops under few paths, menus
+and footers little text under many. The ratios are smoothed over blocks that follow
+each other and fused, and the paths above the threshold are content. The element that
+holds them is the article, with its short blocks too, except for parts that a page
+marks as something else. If that element holds the whole page, the article runs from
+the heading above the first content block to the last one.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+import sys
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -31,6 +34,8 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
 CLOSED_BY_BLOCK = {"p"}
 #: An open element ends where another of its group starts.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+#: Headings, which belong to the text below them.
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Words in a class, id or role that mark a part as no article text.
 NOT_CONTENT = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|promo|sponsored|sponsor|comments?|comment-list|replies|disqus|respond|cookies?|consent|gdpr|"
                          r"notice|popup|modal|newsletter|subscribe|sidebar|side-bar|widget|related|share|social|breadcrumbs?|nav|navbar|navigation|menu|footer|header|"
@@ -40,34 +45,63 @@ STATE = re.compile(r"(?:^|[_-])(?:has|with|without|no|show|hide|open|opened|clos
 #: Elements that hold the article, whatever their marks say. An article within another is a comment or a teaser and keeps its marks.
 HOLDERS = {"html", "body", "main", "article"}
 
-_TAG = re.compile(r"<!--.*?(?:-->|$)|<!\[CDATA\[.*?(?:\]\]>|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)", re.S)
+_TAG = re.compile(r"<!--.*?(?:-->|$)|<!\[CDATA\[.*?(?:\]\]>|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>]*))*+)(?:>|$)", re.S)
 _MARK = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _STOPS = re.compile(r"[.,;:!?…。、，！？]")
 _SPACE = re.compile(r"\s+")
 
 #: Share of the best path's ratio from which a path counts as content.
 THRESHOLD = 0.3
+#: Weight of text without any punctuation, where one stop a block weighs 1.
+BARE = 0.2
 
 
-def blocks(page: str) -> list[tuple[tuple[str, ...], str, bool]]:
-    """The text blocks of a page in order: tag path, text, and whether it is marked as no content."""
-    out: list[tuple[tuple[str, ...], str, bool]] = []
-    # Open block elements and marked inline ones: name, whether it or one around it is marked, and the text that an inline one interrupts.
-    path: list[tuple[str, bool, list[str]]] = []
+class Element:
+    """An element of a page, linked to the one around it.
+
+    Elements are numbered as they open; ``last`` is the number of the last one inside.
+    """
+
+    __slots__ = ("name", "parent", "number", "last")
+
+    def __init__(self, name: str, parent: Element | None, number: int):
+        self.name, self.parent, self.number, self.last = name, parent, number, sys.maxsize
+
+    def holds(self, other: Element) -> bool:
+        """Whether the other element is this one or inside it."""
+        return self.number <= other.number <= self.last
+
+
+def blocks(page: str) -> list[tuple[Element, str, bool]]:
+    """The text blocks of a page in order: element, text, and whether it is marked as no content."""
+    root, count = Element("", None, 0), 0
+    out: list[tuple[Element, str, bool]] = []
+    # Open block elements and marked inline ones: the element, whether it or one around it is marked, and the text that an inline one interrupts.
+    path: list[tuple[Element, bool, list[str]]] = []
+    times_open: Counter[str] = Counter()
     held: list[str] = []
 
     def close() -> None:
         text = _SPACE.sub(" ", html.unescape("".join(held))).strip()
         held.clear()
         if text:
-            out.append((tuple(name for name, _, _ in path), text, bool(path) and path[-1][1]))
+            out.append((path[-1][0] if path else root, text, bool(path) and path[-1][1]))
+
+    def enter(name: str, marked: bool, interrupted: list[str]) -> None:
+        nonlocal count
+        count += 1
+        path.append((Element(name, path[-1][0] if path else root, count), marked, interrupted))
+        times_open[name] += 1
 
     def leave(place: int) -> None:
         close()
-        held.extend(path.pop(place)[2])
+        element, _, interrupted = path.pop(place)
+        times_open[element.name] -= 1
+        element.last = count
+        held.extend(interrupted)
 
     def innermost(name: str) -> int:
-        return next((i for i in reversed(range(len(path))) if path[i][0] == name), -1)
+        return next((i for i in reversed(range(len(path))) if path[i][0].name == name), -1) if times_open[name] else -1
 
     at = 0
     while at < len(page):
@@ -86,7 +120,7 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, bool]]:
                 opened = -1
             # Within a marked element, others of its name are followed too, so that their end tags do not end it.
             if not found[1] and not found[3].endswith("/") and (opened >= 0 or _marked(found[3])):
-                path.append((name, True, held.copy()))
+                enter(name, True, held.copy())
                 held.clear()
             continue
         if found[1]:
@@ -96,8 +130,8 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, bool]]:
             close()
             continue
         if name not in RAW and name not in VOID:
-            block = next((i for i in reversed(range(len(path))) if path[i][0] not in INLINE), -1)
-            if block >= 0 and path[block][0] in SIBLINGS.get(name, CLOSED_BY_BLOCK):
+            block = next((i for i in reversed(range(len(path))) if path[i][0].name not in INLINE), -1)
+            if block >= 0 and path[block][0].name in SIBLINGS.get(name, CLOSED_BY_BLOCK):
                 while len(path) > block:
                     leave(-1)
         close()
@@ -107,7 +141,7 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, bool]]:
         elif name not in VOID and not found[3].endswith("/"):
             holder = name in HOLDERS and not (name == "article" and innermost(name) >= 0)
             own = name in ASIDE or not holder and _marked(found[3])
-            path.append((name, own or name != "main" and bool(path) and path[-1][1], []))
+            enter(name, own or name != "main" and bool(path) and path[-1][1], [])
     while path:
         leave(-1)
     close()
@@ -119,34 +153,52 @@ def _marked(attributes: str) -> bool:
     return any(NOT_CONTENT.search(word) and not STATE.search(word) for word in words)
 
 
+def _content(found: list[tuple[Element, str]]) -> list[int]:
+    """The numbers of the blocks whose paths have a high ratio of text and punctuation."""
+    paths = [(element.parent, element.name) for element, _ in found]
+    length, stops, times = Counter(), Counter(), Counter(paths)
+    for path, (_, text) in zip(paths, found):
+        length[path] += len(text)
+        stops[path] += len(_STOPS.findall(text))
+    ratio = [length[path] / times[path] * (BARE + stops[path] / times[path]) for path in paths]
+    smooth = [sum(near := ratio[max(0, i - 1):i + 2]) / len(near) for i in range(len(ratio))]
+    fused: dict[tuple[Element | None, str], float] = {}
+    for path, own, near in zip(paths, ratio, smooth):
+        fused[path] = max(fused.get(path, 0.0), (own * near) ** 0.5)
+    least = THRESHOLD * max(fused.values())
+    return [i for i, path in enumerate(paths) if fused[path] >= least]
+
+
+def _holder(elements: list[Element]) -> Element:
+    """The innermost element around all the given ones, or the outermost article, else main, around that."""
+    first, last = min(elements, key=lambda e: e.number), max(elements, key=lambda e: e.number)
+    around = first.parent or first
+    while not around.holds(last) or around is last and last.parent:
+        around = around.parent
+    named, up = {}, around
+    while up is not None:
+        named[up.name] = up
+        up = up.parent
+    return named.get("article") or named.get("main") or around
+
+
 def main_text(page: str | None) -> str:
     """The article of a page, its blocks joined by one blank; empty for a null page or one without text."""
-    found = [(path, text) for path, text, marked in blocks(page or "") if not marked]
+    every = blocks(page or "")
+    found = [(element, text) for element, text, marked in every if not marked]
     if not found:
         return ""
-    length, stops, times = defaultdict(int), defaultdict(int), defaultdict(int)
-    for path, text in found:
-        length[path] += len(text)
-        stops[path] += len(_STOPS.findall(text))
-        times[path] += 1
-    ratio = [length[path] / times[path] * (1 + stops[path] / times[path]) for path, _ in found]
-    smooth = [(sum(ratio[max(0, i - 1):i + 2]) / len(ratio[max(0, i - 1):i + 2])) for i in range(len(ratio))]
-    fused: dict[tuple[str, ...], float] = defaultdict(float)
-    for (path, text), own, near in zip(found, ratio, smooth):
-        fused[path] = max(fused[path], (own * near) ** 0.5)
-    best = max(fused.values())
-    content = {path for path, value in fused.items() if value >= THRESHOLD * best}
-    # The article is the deepest element above all content paths; a lone path's own element is a paragraph.
-    paths = [path[:-1] for path in content]
-    depth = 0
-    while all(len(path) > depth and path[depth] == paths[0][depth] for path in paths):
-        depth += 1
-    inside = paths[0][:depth]
-    for element in ("article", "main"):
-        if element in inside:
-            inside = inside[:inside.index(element) + 1]
-            break
-    return " ".join(text for path, text in found if path[:len(inside)] == inside)
+    content = _content(found)
+    holder = _holder([found[i][0] for i in content])
+    first, last = 0, len(found) - 1
+    if holder.name not in ("article", "main") and all(holder.holds(element) for element, _, _ in every):
+        first, last = content[0], content[-1]
+        above = first - 1
+        while above >= 0 and found[above][0].name not in HEADINGS | {"li"}:
+            above -= 1
+        while above >= 0 and found[above][0].name in HEADINGS:
+            first, above = above, above - 1
+    return " ".join(text for element, text in found[first:last + 1] if holder.holds(element))
 
 
 def extract(pages: DataFrame, page: str = "html") -> DataFrame:

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -239,6 +240,38 @@ def test_main_text_survives_marks_and_omitted_tags():
         assert main_text.main_text(page) == expected
 
 
+PROSE = ("One of them went home, and the others stayed.", "Nobody knew why, but it rained. Later, it stopped.", "So they left.")
+
+
+@pytest.mark.parametrize("holder", ["div", "section", "td"])
+def test_main_text_needs_no_telling_names(holder):
+    menu, foot = "<ul><li>Home<li>About us<li>Contact</ul>", "<div>All rights held</div>"
+    article = "<h1>A day out</h1>" + "".join(f"<p>{text}</p>" for text in PROSE)
+    expected = " ".join(("A day out", *PROSE))
+    apart = f"<div>{menu}</div><{holder}>{article}<ul><li>Short<li>List</ul></{holder}>{foot}"
+    assert main_text.main_text(apart) == main_text.main_text(f"<body><div>{apart}</div>") == expected + " Short List"
+    assert main_text.main_text(f"<{holder}>{menu}{article}{foot}</{holder}>") == expected
+
+
+def test_main_text_reads_attributes_as_browsers_do():
+    assert main_text.main_text("<p>See <a href=/it's>this</a>, <a title='a>b' href=\"c>d\">that</a>, <i a = 'x>y' b>all</i>.</p>") == "See this, that, all."
+
+
+def test_main_text_of_unclosed_tags_takes_linear_time():
+    start = time.perf_counter()
+    assert main_text.main_text("<div>" * 100_000 + "x") == "x"
+    assert main_text.main_text("<div>a" * 50_000) == " ".join("a" * 50_000)
+    assert time.perf_counter() - start < 30
+
+
+def test_page_texts_of_repeated_odd_and_missing_pages(spark):
+    pages = [(1, None, "x"), (1, None, "x"), (2, "", "x"), (3, "<p>One, two.</p>" * 2, "x"), (4, "<p>" + "a, " * 500_000 + "</p>", "x")]
+    table = spark.createDataFrame(pages, "page_id long, html string, main_text string")
+    found = sorted((row.page_id, row.main_text) for row in main_text.extract(table).collect())
+    assert found == [(1, ""), (1, ""), (2, ""), (3, "One, two. One, two."), (4, ("a, " * 500_000).strip())]
+    assert main_text.extract(table.limit(0)).collect() == []
+
+
 def test_coder_round_trip_and_damage():
     rng = np.random.default_rng(8)
     for ids in (np.zeros(0, int), np.array([7]), rng.integers(0, 50257, 5000), np.tile([1, 2, 50256], 3000)):
