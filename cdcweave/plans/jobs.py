@@ -40,18 +40,20 @@ from cdcweave.plans.lake import Lake, StopRequested
 from cdcweave.plans.stream import (
     STATE_COLUMNS,
     STEP_TYPE,
+    check_same_shape,
     data_cols,
     merge_keys_long,
     page_winners,
     stage_long,
     stored_long,
+    table_view,
     touched_states,
     winner_states,
 )
 from cdcweave.session import shared_dir
 from cdcweave.sources import Landed
 from cdcweave.sources.landed import LANDED_SCHEMAS
-from cdcweave.specs import CATALOGUE_SPECS, STREAM_SPECS, validate_context, validate_specs, CATALOGUE_CONTEXT
+from cdcweave.specs import CATALOGUE_CONTEXT, CATALOGUE_SPECS, STREAM_SPECS, TableSpec, validate_context, validate_specs
 
 log = logging.getLogger("cdcweave")
 
@@ -64,15 +66,19 @@ class PriorTables(Protocol):
     user_dim: DataFrame
 
 STREAM_DIMS_SCHEMA = "table_name string, customer_id bigint, k0 bigint, d0 string, is_deleted boolean"
-_ORIGIN = f"step: {STEP_TYPE}, tenant_id: bigint, change_id: bigint"
-#: Stored states of the stream dimensions, one row per key and batch that touched it.
-STREAM_STATES_SCHEMA = (f"table_name string, customer_id bigint, k0 bigint, upsert struct<{_ORIGIN}, attrs: struct<d0: string>>, "
-                        f"last struct<{_ORIGIN}, deleted: boolean>")
 REGISTRY_CURSOR_SCHEMA = "next_seq_offset bigint"
 CATALOGUE_CURSOR_SCHEMA = "object_type string, next_updated_since timestamp"
 REVISION_SCHEMA = "schema_revision bigint"
 
 
+def states_schema(specs: tuple[TableSpec, ...] = STREAM_SPECS) -> str:
+    """Columns of the stored states of stream dimensions, one row per key and batch that changed it."""
+    origin = f"step: {STEP_TYPE}, tenant_id: bigint, change_id: bigint"
+    keys = "".join(f"k{i} {c.spark_type().simpleString()}, " for i, c in enumerate(specs[0].keys))
+    data = ", ".join(f"d{i}: {c.spark_type().simpleString()}" for i, c in enumerate(specs[0].data))
+    return f"table_name string, customer_id bigint, {keys}upsert struct<{origin}, attrs: struct<{data}>>, last struct<{origin}, deleted: boolean>"
+
+
 def new_lake(spark: SparkSession, name: str, stop_after_writes: int | None = None) -> Lake:
     """A fresh lake folder for one run under the shared folder."""
     return Lake(spark, f"{shared_dir(spark)}/cdcweave/{name}-{uuid.uuid4().hex[:12]}", stop_after_writes).create()
@@ -95,24 +101,31 @@ def refuse_bad_pages(problems: DataFrame, batch_id: int) -> None:
 
 
 def stream_batch(lake: Lake, batch_id: int, L: PriorTables, feed: DataFrame, registry: DataFrame,
-                 hold_registry: bool = False) -> bool:
+                 hold_registry: bool = False, specs: tuple[TableSpec, ...] = STREAM_SPECS,
+                 payload_fields: tuple[str, str] = ("machine", "human")) -> bool:
     """Apply one batch of change pages; returns False (and writes nothing) when idle.
 
+    ``specs`` are the tables to keep; they must agree in the types of their keys and
+    attributes. ``payload_fields`` name the fields of an entry with its machine and its
+    display payload.
+
     An unusable page (bad status, invalid JSON, non-integer ``nextOffset``) fails
     its cycle, which commits nothing; the batch's other cycles are applied. If no
     cycle is left, the batch fails before any write.
     ``hold_registry`` keeps the registry offset where it is (a pair was not
     drained), so the next cycle lists the pair again.
     """
-    parsed = parse_pages(feed).persist(StorageLevel.MEMORY_AND_DISK)
+    validate_specs(specs)
+    check_same_shape(specs)
+    parsed = parse_pages(feed, *payload_fields).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _stream_batch(lake, batch_id, L, parsed, registry, hold_registry)
+        return _stream_batch(lake, batch_id, L, parsed, registry, hold_registry, specs, payload_fields)
     finally:
         parsed.unpersist()
 
 
 def _stream_batch(lake: Lake, batch_id: int, L: PriorTables, parsed: DataFrame, registry: DataFrame,
-                  hold_registry: bool = False) -> bool:
+                  hold_registry: bool, specs: tuple[TableSpec, ...], payload_fields: tuple[str, str]) -> bool:
     metrics = {}
     if bad := _bad_pages(problems_of_parsed(parsed)):
         failed = sorted({cycle for cycle, _, _ in bad})
@@ -121,7 +134,7 @@ def _stream_batch(lake: Lake, batch_id: int, L: PriorTables, parsed: DataFrame,
             raise BadPagesError(f"batch {batch_id}: unusable pages (cycle, reason, pages) {bad}")
         log.warning("batch %s: cycles %s have unusable pages and commit nothing: %s", batch_id, failed, bad)
         metrics["failed_cycles"] = len(failed)
-    entries = typed_entries(entries_of_parsed(parsed)).persist(StorageLevel.MEMORY_AND_DISK)
+    entries = typed_entries(entries_of_parsed(parsed, *payload_fields)).persist(StorageLevel.MEMORY_AND_DISK)
     held = [entries]
     try:
         reg = registry_entries(registry)
@@ -129,19 +142,20 @@ def _stream_batch(lake: Lake, batch_id: int, L: PriorTables, parsed: DataFrame,
         moved = not offsets.where(F.col("progressed")).isEmpty()
         written = []
         # Counts over the persisted entries and winners: small aggregates of cached data.
-        counts = entries.agg(F.count(F.lit(1)).alias("entries"), F.count_if(~audit_ops.is_well_formed()).alias("malformed"),
-                             F.coalesce(F.max("cycle_no"), F.lit(0)).alias("last_cycle")).first().asDict()
+        counts = entries.agg(F.count(F.lit(1)).alias("entries"), F.coalesce(F.max("cycle_no"), F.lit(0)).alias("last_cycle")).first().asDict()
         if counts["entries"]:
-            metrics.update(counts)
+            # A page that landed twice counts once.
+            malformed = entries.where(~audit_ops.is_well_formed()).select("fetch_id", "position").distinct().count()
+            metrics.update(counts, malformed=malformed)
             audit = audit_ops.audit_append(entries, lake.read_audit(LANDED_SCHEMAS["change_audit"], L.change_audit), bounded=True)
-            winners = page_winners(stage_long(entries, STREAM_SPECS), STREAM_SPECS[0], keep=STATE_COLUMNS + data_cols(STREAM_SPECS[0]))
+            winners = page_winners(stage_long(entries, specs), specs[0], keep=STATE_COLUMNS + data_cols(specs[0]))
             audit, winners = audit.persist(StorageLevel.MEMORY_AND_DISK), winners.persist(StorageLevel.MEMORY_AND_DISK)
             held += [audit, winners]
-            new = winner_states(winners, STREAM_SPECS[0])
-            changed = ordered.news(new, read_states(lake, L, new), merge_keys_long(STREAM_SPECS[0])).persist(StorageLevel.MEMORY_AND_DISK)
+            new = winner_states(winners, specs[0])
+            changed = ordered.news(new, read_states(lake, L, specs, new), merge_keys_long(specs[0])).persist(StorageLevel.MEMORY_AND_DISK)
             held.append(changed)
             metrics["audited"] = audit.count()
-            metrics.update({f"changed_{s.table}": 0 for s in STREAM_SPECS})
+            metrics.update({f"changed_{s.table}": 0 for s in specs})
             metrics.update({f"changed_{r.table_name}": r["count"] for r in changed.where("visible").groupBy("table_name").count().collect()})
             if metrics["audited"]:
                 written.append("change_audit")
@@ -164,7 +178,7 @@ def _stream_batch(lake: Lake, batch_id: int, L: PriorTables, parsed: DataFrame,
             rejects = winners.where(F.col("reject_reason").isNotNull()).select(
                 "table_name", "fetch_id", "position", "cycle_no", "customer_id",
                 F.col("k0").alias("entity_key"), F.col("reject_reason").alias("reason"))
-            metrics.update({f"poison_{s.table}": 0 for s in STREAM_SPECS})
+            metrics.update({f"poison_{s.table}": 0 for s in specs})
             metrics.update({f"poison_{r.table_name}": r["count"] for r in rejects.groupBy("table_name").count().collect()})
             lake.write_append(batch_id, "stream_rejects", rejects, ["table_name"])
             written.append("stream_rejects")
@@ -209,16 +223,17 @@ def run_stream(lake: Lake, L: Landed, ranges: list[tuple[int, int]]) -> None:
         stream_batch(lake, i, L, L.feed_pages.where(in_range), L.registry_pages.where(in_range))
 
 
-def read_states(lake: Lake, L: PriorTables, touched_by: DataFrame | None = None) -> DataFrame:
+def read_states(lake: Lake, L: PriorTables, specs: tuple[TableSpec, ...] = STREAM_SPECS, touched_by: DataFrame | None = None) -> DataFrame:
     """One state per key of the stream dimensions, of all keys or of the customers that some new states touch."""
-    keys = merge_keys_long(STREAM_SPECS[0])
-    prior = ordered.as_states(stored_long({"user": L.user_dim}, STREAM_SPECS), keys, data_cols(STREAM_SPECS[0]), STEP_TYPE)
-    parts = lake.read_appended("stream_states", STREAM_STATES_SCHEMA, prior)
+    keys, schema = merge_keys_long(specs[0]), states_schema(specs)
+    prior = stored_long({"user": L.user_dim}, specs)
+    prior = lake.spark.createDataFrame([], schema) if prior is None else ordered.as_states(prior, keys, data_cols(specs[0]), STEP_TYPE)
+    parts = lake.read_appended("stream_states", schema, prior)
     return ordered.combined(parts if touched_by is None else touched_states(parts, touched_by), keys)
 
 
 def read_stream_dims(lake: Lake, L: PriorTables, writers: bool = False) -> DataFrame:
-    """The stored rows of the stream dimensions.
+    """The stored rows of the built-in stream dimensions.
 
     With ``writers``, also the cycle, tenant and change id of each row's last upsert
     (``name_...``) and of its last upsert or tombstone (``last_...``), NULL where the row
@@ -226,11 +241,15 @@ def read_stream_dims(lake: Lake, L: PriorTables, writers: bool = False) -> DataF
     """
     traced = [F.col(path).alias(f"{what}_{name}") for what, part in (("name", "upsert"), ("last", "last"))
               for name, path in (("cycle", f"{part}.step.cycle_no"), ("tenant_id", f"{part}.tenant_id"), ("change_id", f"{part}.change_id"))]
-    extra = traced if writers else []
-    dims = ordered.rows(read_states(lake, L), merge_keys_long(STREAM_SPECS[0]), extra)
+    dims = ordered.rows(read_states(lake, L), merge_keys_long(STREAM_SPECS[0]), traced if writers else [])
     return dims.withColumnsRenamed({"k0": "entity_id", "d0": "name"})
 
 
+def read_table(lake: Lake, L: PriorTables, spec: TableSpec, specs: tuple[TableSpec, ...] = STREAM_SPECS) -> DataFrame:
+    """The stored rows of one of the stream dimensions ``specs``, in its own columns."""
+    return table_view(ordered.rows(read_states(lake, L, specs), merge_keys_long(spec)), spec)
+
+
 def stream_capture_cycle(spark: SparkSession, root: str) -> DataFrame:
     """Run the change-feed phase over everything landed as one batch; return the five dimensions."""
     L = Landed(spark, root)

@@ -30,7 +30,7 @@ from cdcweave.plans.jobs import (
 from cdcweave.plans.lake import Lake
 from cdcweave.sources import upstream
 from cdcweave.sources.landed import LANDED_SCHEMAS
-from cdcweave.specs import CATALOGUE_CONTEXT, CATALOGUE_SPECS
+from cdcweave.specs import CATALOGUE_CONTEXT, CATALOGUE_SPECS, STREAM_SPECS, TableSpec
 
 
 @dataclass
@@ -59,9 +59,13 @@ def _land(lake: Lake, kind: str, cycle_no: int, df: DataFrame) -> DataFrame:
 
 def live_cycle(lake: Lake, prior: PriorState, base_url: str, cycle_no: int,
                get: upstream.Getter | None = None, api_path: str = upstream.API_PATH,
-               max_pages: int = upstream.MAX_PAGES) -> dict[str, bool]:
+               max_pages: int = upstream.MAX_PAGES, specs: tuple[TableSpec, ...] = STREAM_SPECS,
+               payload_fields: tuple[str, str] = ("machine", "human")) -> dict[str, bool]:
     """Run both phases of one poll cycle; returns which phases committed.
 
+    The change feed keeps the tables ``specs``, from entries that carry their payloads in
+    ``payload_fields`` (see ``jobs.stream_batch``).
+
     When a pair's pull stops at ``max_pages`` with more pages waiting, the
     registry offset is held, so the next cycle lists that pair again and
     keeps draining it instead of waiting for the pair to advance upstream.
@@ -87,7 +91,7 @@ def live_cycle(lake: Lake, prior: PriorState, base_url: str, cycle_no: int,
     capped = feed.where((F.col("page_no") == max_pages - 1) & (F.col("status") == 200)
                         & (F.get_json_object("body", "$.hasMore") == "true"))
     stream_done = stream_batch(lake, lake.last_batch() + 1, prior, feed, registry,
-                               hold_registry=not capped.isEmpty())
+                               hold_registry=not capped.isEmpty(), specs=specs, payload_fields=payload_fields)
 
     gate = cat.revision_per_cycle(registry).first()
     revision = gate["revision"] if gate else None

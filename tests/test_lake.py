@@ -34,7 +34,7 @@ def test_cut_batch_leaves_nothing_visible(spark, data_dir):
     with pytest.raises(StopRequested):
         jobs.run_stream(lake, L, jobs.cycle_batches(L.feed_pages, None))
     assert lake.commits() == []
-    assert lake.read_appended("stream_states", jobs.STREAM_STATES_SCHEMA) is None
+    assert lake.read_appended("stream_states", jobs.states_schema()) is None
 
 
 @pytest.mark.parametrize("stop", [3, 7])
