@@ -94,6 +94,17 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
+def change_pages(batches: Iterator[pd.DataFrame], get: Getter, prefix: str, cycle_no: int, max_pages: int = MAX_PAGES) -> Iterator[pd.DataFrame]:
+    """Landed rows of the pending pairs' change pages, each handed on before the next page is asked for."""
+    columns = ["fetch_id", "cycle_no", "customer_id", "tenant_id", "pair_order", "page_no", "start_offset", "status", "fetched_at", "body"]
+    for batch in batches:
+        for r in batch.itertuples(index=False):
+            url = f"{prefix}customerId={r.customer_id}&tenantId={r.tenant_id}&view=BOTH&"
+            for page_no, start, status, body in page_all(get, url, int(r.from_offset), True, max_pages=max_pages):
+                fetch_id = _fetch_id("changes", cycle_no, r.customer_id, r.tenant_id, page_no, start)
+                yield pd.DataFrame([(fetch_id, cycle_no, r.customer_id, r.tenant_id, r.pair_order, page_no, start, status, _now(), body)], columns=columns)
+
+
 def pull_changes(pending: DataFrame, base_url: str, cycle_no: int, get: Getter | None = None,
                  api_path: str = API_PATH, max_pages: int = MAX_PAGES) -> DataFrame:
     """Change pages of every pending pair, fetched on executors.
@@ -106,17 +117,7 @@ def pull_changes(pending: DataFrame, base_url: str, cycle_no: int, get: Getter |
     prefix = base_url.rstrip("/") + api_path + "changes?"
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for r in batch.itertuples(index=False):
-                url = f"{prefix}customerId={r.customer_id}&tenantId={r.tenant_id}&view=BOTH&"
-                for page_no, start, status, body in page_all(getter, url, int(r.from_offset), True,
-                                                             max_pages=max_pages):
-                    rows.append((_fetch_id("changes", cycle_no, r.customer_id, r.tenant_id, page_no, start),
-                                 cycle_no, r.customer_id, r.tenant_id, r.pair_order, page_no, start, status,
-                                 _now(), body))
-            yield pd.DataFrame(rows, columns=["fetch_id", "cycle_no", "customer_id", "tenant_id", "pair_order",
-                                              "page_no", "start_offset", "status", "fetched_at", "body"])
+        return change_pages(batches, getter, prefix, cycle_no, max_pages)
 
     parts = max(1, pending.sparkSession.sparkContext.defaultParallelism)
     return (pending.select("customer_id", "tenant_id", "pair_order", "from_offset")
@@ -132,11 +133,10 @@ def pull_registry(spark: SparkSession, base_url: str, start_offset: int, cycle_n
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
             for r in batch.itertuples(index=False):
                 for page_no, start, _, body in page_all(getter, prefix, int(r.start_offset)):
-                    rows.append((_fetch_id("cursors", cycle_no, page_no, start), cycle_no, start, _now(), body))
-            yield pd.DataFrame(rows, columns=["fetch_id", "cycle_no", "start_offset", "fetched_at", "body"])
+                    yield pd.DataFrame([(_fetch_id("cursors", cycle_no, page_no, start), cycle_no, start, _now(), body)],
+                                       columns=["fetch_id", "cycle_no", "start_offset", "fetched_at", "body"])
 
     seed = spark.createDataFrame([(start_offset,)], "start_offset bigint")
     return seed.mapInPandas(fetch, LANDED_SCHEMAS["registry_pages"])

@@ -145,3 +145,19 @@ def test_capped_pull_holds_the_registry_offset_until_drained(spark):
     live_cycle(lake, prior, "http://upstream", 2, get=api, max_pages=2)
     assert [tuple(r) for r in read_stream_dims(lake, prior).collect()] == [("user", 1, 10, "n7", False)]
     assert lake.read_snapshot("registry_cursor", REGISTRY_CURSOR_SCHEMA).first()[0] == 2
+
+
+def test_a_page_is_handed_on_before_the_next_is_asked_for():
+    import pandas as pd
+
+    from cdcweave.sources.upstream import change_pages
+    asked = []
+
+    def get(url):
+        asked.append(url)
+        return 200, json.dumps({"entries": [], "nextOffset": len(asked) + 1, "hasMore": len(asked) < 3})
+
+    pending = pd.DataFrame([(1, 2, 0, 1)], columns=["customer_id", "tenant_id", "pair_order", "from_offset"])
+    for number, page in enumerate(change_pages(iter([pending]), get, "http://upstream/changes?", 1), 1):
+        assert len(page) == 1 and len(asked) == number
+    assert number == 3
