@@ -141,20 +141,24 @@ def out_of_order_entries(entries: DataFrame) -> DataFrame:
 
 
 def canonical_json(text: F.Column) -> F.Column:
-    """JSON text with keys sorted and spacing removed, for comparing parsed documents."""
-    return F.to_json(F.try_parse_json(text))
+    """JSON text with keys sorted and spacing removed, for comparing parsed documents.
+
+    Text that cannot be parsed that way, such as an object with a field given twice, stays as it is.
+    """
+    return F.coalesce(F.to_json(F.try_parse_json(text)), text)
 
 
 def duplicate_change_ids(entries: DataFrame) -> DataFrame:
     e = distinct_entries(entries.where(F.col("change_id").isNotNull()),
                          ["customer_id", "tenant_id", "change_id", "entity_type", "action", "entity_id",
                           "payload", "display_payload"])
-    content = F.struct("entity_type", "action", "entity_id", canonical_json(F.col("payload")),
-                       canonical_json(F.col("display_payload")))
+    # Copies agree if their digests do; payloads stay out of the shuffle.
+    content = F.to_json(F.struct("entity_type", "action", "entity_id", canonical_json(F.col("payload")).alias("payload"),
+                                 canonical_json(F.col("display_payload")).alias("display_payload")))
+    e = e.select("customer_id", "tenant_id", "change_id", F.sha2(content, 256).alias("content"))
     g = e.groupBy("customer_id", "tenant_id", "change_id").agg(
-        F.count(F.lit(1)).alias("copies"), F.count_distinct(content).alias("variants"))
-    return g.where(F.col("copies") > 1).select(
-        "customer_id", "tenant_id", "change_id", "copies", (F.col("variants") == 1).alias("same_content"))
+        F.count(F.lit(1)).alias("copies"), (F.min("content") == F.max("content")).alias("same_content"))
+    return g.where(F.col("copies") > 1)
 
 
 def payload_field_profile(entries: DataFrame) -> DataFrame:
@@ -170,9 +174,10 @@ def payload_field_profile(entries: DataFrame) -> DataFrame:
 
 def activation_types(entries: DataFrame) -> DataFrame:
     f = first_changes(entries.where(F.col("entity_type") == "ACTIVATION"), ["payload"])
-    p = F.from_json("payload", "struct<modifiedTypes: array<string>, isForced: string>")
+    p = F.from_json("payload", "struct<modifiedTypes: array<variant>, isForced: string>")
     a = f.select(p.alias("p")).where(F.col("p.modifiedTypes").isNotNull())
-    ex = a.select(F.explode(F.array_distinct("p.modifiedTypes")).alias("modified_type"),
+    texts = F.transform("p.modifiedTypes", lambda item: F.when(F.schema_of_variant(item) == "STRING", F.try_variant_get(item, "$", "string")))
+    ex = a.select(F.explode(F.array_distinct(texts)).alias("modified_type"),
                   F.coalesce(F.col("p.isForced") == "true", F.lit(False)).alias("forced"))
     return ex.where(F.col("modified_type").isNotNull()).groupBy("modified_type").agg(
         F.count(F.lit(1)).alias("activations"), F.count_if("forced").alias("forced"))

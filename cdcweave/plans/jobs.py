@@ -341,10 +341,14 @@ def catalogue_batch(lake: Lake, batch_id: int, pulls: DataFrame, tenant_pulls: D
     if rev is not None and _adds_to(prev_rev, rev):
         lake.write_snapshot(batch_id, "catalogue_revision", rev.coalesce(1))
         written.append("catalogue_revision")
-    if not written:
-        return False
     rejects = cat.catalogue_rejects(pulls, tenant_pulls).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        # A batch that changes no table still has to be written if it pulled an entity that is not in quarantine yet.
+        if not written:
+            entity = ["object_type", "entity_id", "missing"]
+            known = lake.read_appended("catalogue_rejects", CATALOGUE_REJECTS_SCHEMA, rejects.limit(0))
+            if rejects.select(entity).subtract(known.select(entity)).isEmpty():
+                return False
         metrics = {f"poison_{r.object_type}": r["count"] for r in rejects.groupBy("object_type").count().collect()}
         lake.write_append(batch_id, "catalogue_rejects", rejects)
     finally:

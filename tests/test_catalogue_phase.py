@@ -26,3 +26,10 @@ def test_rejects_are_kept_and_counted_and_an_idle_batch_writes_nothing(spark):
 
     assert not jobs.catalogue_batch(lake, 2, pulls.limit(0), tenants, registry)
     assert lake.last_batch() == 1
+
+    # A quiet cycle with the same bad tenant writes nothing; a new one is put in quarantine.
+    known = spark.createDataFrame([(10, 2, 5, 6, AT, '{"7": {"tenantId": "7"}}')], LANDED_SCHEMAS["tenant_pulls"])
+    assert not jobs.catalogue_batch(lake, 2, pulls.limit(0), known, registry)
+    new = spark.createDataFrame([(11, 3, 5, 6, AT, '{"8": {"tenantId": "8"}}')], LANDED_SCHEMAS["tenant_pulls"])
+    assert jobs.catalogue_batch(lake, 2, pulls.limit(0), new, registry)
+    assert lake.commits()[-1]["written"] == ["catalogue_rejects"] and lake.commits()[-1]["metrics"] == {"poison_tenant": 1}
