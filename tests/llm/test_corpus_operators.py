@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -160,6 +161,68 @@ def test_language_model_counts_and_gain_on_held_out_texts(spark):
     assert sum(r.score for r in found.values() if r.held_out) > sum(r.base_score for r in found.values() if r.held_out)
 
 
+def test_words_move_to_the_class_that_makes_their_neighbours_likeliest(spark):
+    rng = np.random.default_rng(8)
+    texts = [" ".join(f"{'ab'[i % 2]}{int(rng.zipf(1.3)) % 90}" for _ in range(60)) for i in range(80)]
+    own = {word: int(class_ngrams._tokens(pa.array([word]))[0][0]) for text in texts for word in text.split()}
+    common = np.array(sorted([0, *own.values()]), np.uint64)
+    number = {word: int(np.searchsorted(common, np.uint64(mark))) for word, mark in own.items()}
+    bigrams = Counter()
+    for text in texts:
+        line = [0, *(number[word] for word in text.split()), 0]
+        bigrams.update(zip(line, line[1:]))
+    frequency = np.array([sum(n for (_, behind), n in bigrams.items() if behind == word) for word in range(len(common))])
+
+    neighbours = class_ngrams._neighbours(documents(spark, texts).select("text"), common).cache()
+    earlier, now, later = (class_ngrams._exchange(neighbours, frequency, rounds)[0].tolist() for rounds in (1, 2, 3))
+    assert later[0] == class_ngrams.ENDS and max(later[1:]) < class_ngrams.CLASSES
+
+    # Class bigrams: how often each class stands before (0) and behind (1) the words of a class.
+    beside, overall, sizes = Counter(), Counter(), Counter()
+    for (before, behind), n in bigrams.items():
+        for word, side, other in ((behind, 0, before), (before, 1, behind)):
+            if word:
+                beside[now[word], side, earlier[other]] += n
+                overall[side, earlier[other]] += n
+                sizes[now[word], side] += n
+    totals = [sum(overall[side, c] + 1 for c in range(class_ngrams.SIDES)) for side in (0, 1)]
+
+    def fit(word, to):
+        score = 0
+        for (before, behind), n in bigrams.items():
+            for own_word, side, other in ((behind, 0, before), (before, 1, behind)):
+                if own_word == word:
+                    share = (overall[side, now[other]] + 1) / totals[side]
+                    score += n * np.log((beside[to, side, now[other]] + class_ngrams.PRIOR * share) / (sizes[to, side] + class_ngrams.PRIOR))
+        return score
+
+    for word in range(1, len(common), 9):
+        if word % 2:
+            assert later[word] == now[word]
+    for word in range(2, len(common), 12):
+        assert fit(word, later[word]) == pytest.approx(max(fit(word, to) for to in range(class_ngrams.CLASSES)))
+
+
+def test_language_model_places_rare_words_like_common_ones(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    texts = [*ODD, *(" ".join(f"{'ab'[i % 2]}{int(rng.zipf(1.3)) % 400}" for _ in range(200)) for i in range(300))]
+    whole = {r.doc_id: r for r in class_ngrams.class_ngram_scores(documents(spark, texts)).collect()}
+    # Only words that make up a fiftieth take part in the rounds; texts are dealt into many chunks.
+    monkeypatch.setattr(class_ngrams, "COMMON", 50)
+    monkeypatch.setattr(class_ngrams, "CHUNK_CHARS", 20_000)
+    found = {r.doc_id: r for r in class_ngrams.class_ngram_scores(documents(spark, texts)).collect()}
+    for i, row in found.items():
+        assert row[:5] == whole[i][:5] and row.base_score == pytest.approx(whole[i].base_score)
+    assert sum(r.score for r in found.values() if r.held_out) > sum(r.base_score for r in found.values() if r.held_out)
+
+
+def test_language_model_scores_rows_without_ids_and_repeated_rows(spark):
+    rows = [(None, "a b c", "x")] * 3 + [(7, "a b", "x")] * 2 + [(None, None, "x")]
+    found = class_ngrams.class_ngram_scores(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.doc_id or 0, r.n_tokens) for r in found) == [(0, 1), (0, 4), (0, 4), (0, 4), (7, 3), (7, 3)]
+    assert len({r.score for r in found}) == 3
+
+
 def test_toxicity_finds_changed_insults(spark):
     rng = np.random.default_rng(6)
     # Made-up insults, so that the test holds no real ones.
