@@ -64,6 +64,29 @@ def poison_rows(spark: SparkSession, root: str) -> DataFrame:
     return lake.read_appended("stream_rejects", schema, spark.createDataFrame([], schema))
 
 
+def envelope_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """The entries that the change-feed phase set aside because the audit cannot take them. The commit record counts them."""
+    lake, _ = feed_phase(spark, root)
+    schema = "fetch_id bigint, position int, customer_id bigint, tenant_id bigint, bad_id boolean, bad_type boolean, bad_action boolean"
+    return lake.read_appended("envelope_rejects", schema, spark.createDataFrame([], schema))
+
+
+def page_validation(spark: SparkSession, root: str) -> DataFrame:
+    """The unusable pages that the change-feed phase met. It committed nothing from their cycles.
+
+    If nothing could be committed at all, no list was stored either and the pages are
+    checked again.
+    """
+    try:
+        lake, _ = feed_phase(spark, root)
+    except jobs.BadPagesError:
+        return queries.page_validation(spark, root)
+    if not lake.commits():
+        return queries.page_validation(spark, root)
+    schema = "fetch_id bigint, cycle_no bigint, customer_id bigint, tenant_id bigint, reason string"
+    return lake.read_appended("bad_pages", schema, spark.createDataFrame([], schema))
+
+
 def offset_commit(spark: SparkSession, root: str) -> DataFrame:
     """Each pair's stored offset after the change-feed phase, which replaces the rows of pairs that moved."""
     lake, landed = feed_phase(spark, root)

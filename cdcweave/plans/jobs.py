@@ -110,8 +110,9 @@ def stream_batch(lake: Lake, batch_id: int, L: PriorTables, feed: DataFrame, reg
     display payload.
 
     An unusable page (bad status, invalid JSON, non-integer ``nextOffset``) fails
-    its cycle, which commits nothing; the batch's other cycles are applied. If no
-    cycle is left, the batch fails before any write.
+    its cycle, which commits nothing; the batch's other cycles are applied, and the
+    page is listed in ``bad_pages``. If no cycle is left, the batch fails before any
+    write. Entries that the audit cannot take are kept in ``envelope_rejects``.
     ``hold_registry`` keeps the registry offset where it is (a pair was not
     drained), so the next cycle lists the pair again.
     """
@@ -127,7 +128,8 @@ def stream_batch(lake: Lake, batch_id: int, L: PriorTables, feed: DataFrame, reg
 def _stream_batch(lake: Lake, batch_id: int, L: PriorTables, parsed: DataFrame, registry: DataFrame,
                   hold_registry: bool, specs: tuple[TableSpec, ...], payload_fields: tuple[str, str]) -> bool:
     metrics = {}
-    if bad := _bad_pages(problems_of_parsed(parsed)):
+    problems = problems_of_parsed(parsed)
+    if bad := _bad_pages(problems):
         failed = sorted({cycle for cycle, _, _ in bad})
         parsed, registry = (frame.where(~F.col("cycle_no").isin(failed)) for frame in (parsed, registry))
         if parsed.isEmpty():
@@ -182,6 +184,12 @@ def _stream_batch(lake: Lake, batch_id: int, L: PriorTables, parsed: DataFrame,
             metrics.update({f"poison_{r.table_name}": r["count"] for r in rejects.groupBy("table_name").count().collect()})
             lake.write_append(batch_id, "stream_rejects", rejects, ["table_name"])
             written.append("stream_rejects")
+        if metrics.get("malformed"):
+            lake.write_append(batch_id, "envelope_rejects", audit_ops.envelope_rejects(entries).dropDuplicates(["fetch_id", "position"]))
+            written.append("envelope_rejects")
+        if bad:
+            lake.write_append(batch_id, "bad_pages", problems.distinct())
+            written.append("bad_pages")
         if moved:
             prev_cursor = lake.read_snapshot("change_cursor", LANDED_SCHEMAS["change_cursor"], L.change_cursor)
             lake.write_snapshot(batch_id, "change_cursor", prog.offset_commit(prev_cursor, offsets))

@@ -6,10 +6,12 @@ import pytest
 
 from cdcweave.plans import committed, jobs, queries
 from cdcweave.plans.live import PriorState, live_cycle
+from cdcweave.sources.landed import LANDED_SCHEMAS
 from cdcweave.specs import ColumnSpec, TableSpec
+from tests.conftest import feed, page_row, user
 from tests.test_upstream import FakeApi
 
-FEED = ["capture_users", "capture_workspaces", "capture_groups", "capture_access_rules", "audit_append", "poison_rows", "offset_commit", "registry_offset_commit"]
+FEED = ["capture_users", "capture_workspaces", "capture_groups", "capture_access_rules", "audit_append", "poison_rows", "envelope_rejects", "page_validation", "offset_commit", "registry_offset_commit"]
 CATALOGUE = ["capture_providers", "capture_models", "capture_mcp_servers", "capture_mcp_tools", "capture_tenants", "catalogue_cursor_commit", "revision_commit"]
 
 
@@ -35,6 +37,23 @@ def test_stored_rows_equal_the_plans(spark, data_dir, folder, monkeypatch):
     assert {"provider", "model", "mcp_server", "mcp_tool", "tenant", "catalogue_cursor", "catalogue_revision"} <= set(commit["written"])
 
 
+def test_a_bad_page_is_listed_and_its_cycle_left_out(spark, monkeypatch):
+    # Made-up pages: the second cycle has one page with a bad status beside a good one.
+    bad = page_row(3, [], cycle=2, page_no=1, status=500)
+    nameless = {"entityType": "USER", "machine": {"userId": "8"}}
+    pages = [page_row(1, [user(1, "CREATE", 5, "Ann"), nameless]), page_row(2, [user(2, "UPDATE", 5, "Bea")], cycle=2), bad, bad]
+
+    class Tables:
+        feed_pages = feed(spark, pages)
+        registry_pages = spark.createDataFrame([], LANDED_SCHEMAS["registry_pages"])
+        change_audit, change_cursor, user_dim = (spark.createDataFrame([], LANDED_SCHEMAS[name]) for name in ("change_audit", "change_cursor", "user_dim"))
+
+    monkeypatch.setattr(committed, "Landed", lambda *_: Tables)
+    assert [tuple(row) for row in committed.page_validation(spark, "").collect()] == [(3, 2, 1, 2, "bad_status")]
+    assert [tuple(row) for row in committed.envelope_rejects(spark, "").collect()] == [(1, 1, 1, 2, True, False, True)]
+    assert [row["name"] for row in committed.capture_users(spark, "").where("user_id = 5").collect()] == ["Ann"]
+
+
 def test_a_live_pull_keeps_a_declared_table(spark):
     badge = TableSpec("badge", (ColumnSpec("badge_id", ("badgeId",)),), (ColumnSpec("colour", ("colour",), "string"),), entity_type="BADGE")
     entries = [{"id": str(i), "entityType": "BADGE", "action": "CREATE", "record": {"badgeId": "5", "colour": colour}} for i, colour in ((1, "red"), (2, "blue"))]
