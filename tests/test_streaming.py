@@ -1,5 +1,8 @@
-"""Continuous capture in polling mode over a landing folder of built pages (ids and names are made up)."""
+"""Continuous capture over a landing folder of built pages (ids and names are made up)."""
 
+import glob
+
+from cdcweave.operators import shred
 from cdcweave.plans.jobs import new_lake
 from cdcweave.plans.live import PriorState
 from cdcweave.streaming import continuous
@@ -23,3 +26,26 @@ def test_polling_capture_applies_files_in_landing_order(spark):
     dims = sorted((r.entity_id, r.name, r.is_deleted) for r in continuous.stream_dimensions_result(lake, prior).collect())
     assert dims == [(10, "a2", False), (11, "b", True)]
     assert len(lake.commits()) == 2
+
+
+def test_micro_batches_count_each_change_once_and_write_few_files(spark):
+    lake = new_lake(spark, "hours")
+    landing = f"{lake.base}/landing/feed_pages"
+    first = page_row(1, [user(n, "CREATE", n, "a") for n in range(1, 80)], cycle=1)
+    late = [user(n, "UPDATE", n, "b") for n in range(60, 100)]
+    late.append(user(100, "UPDATE", 5, "c") | {"changedAt": "2026-09-01T05:30:00Z"})
+    for rows in ([first], [first, page_row(2, late, cycle=2, start=60)]):
+        feed(spark, rows).coalesce(1).write.mode("append").parquet(landing)
+        continuous.hourly_stream(spark, landing, lake, f"{lake.base}/_checkpoint")
+    counts = {(row.window_start.hour, row.entity_type): row.changes for row in continuous.hourly_result(lake).collect()}
+    assert sorted(counts.values()) == [1, 99] and len(lake.commits()) == 2
+    for batch in (1, 2):
+        assert len(glob.glob(f"{lake.base.removeprefix('file:')}/counted_changes/batch={batch}/part-*")) == 1
+
+
+def test_a_page_is_parsed_once(spark, capsys):
+    pages = feed(spark, [page_row(1, [user(1, "CREATE", 10, "a")])])
+    shred.parse_pages(pages).explain()
+    assert capsys.readouterr().out.count("from_json(StructField(entries") == 1
+    shred.shred_entries(pages).explain()
+    assert capsys.readouterr().out.count("from_json(StructField(entries") == 1
