@@ -1,5 +1,6 @@
 """Dimensions whose pages arrive in any order, in any batches and more than once (ids and names are made up)."""
 
+import glob
 import random
 
 import pytest
@@ -54,6 +55,30 @@ def test_any_order_of_pages_gives_the_same_rows_and_writers(spark, seed):
     assert {tuple(row) for row in found.collect()} == walked(rows, stored)
 
 
+def test_a_stream_writes_customer_folders_once_for_all_its_batches(spark):
+    prior, lake = PriorState.empty(spark), jobs.new_lake(spark, "logged")
+    landing, base = f"{lake.base}/landing", lake.base.removeprefix("file:")
+
+    def run(*numbers):
+        rows = [page_row(10 * n + customer, [user(n, "UPDATE", customer, f"name {n}")], customer=customer, page_no=n) for n in numbers for customer in range(1, 9)]
+        feed(spark, rows).coalesce(1).write.mode("append").parquet(landing)
+        continuous.capture_stream(spark, landing, lake, f"{lake.base}/_checkpoint", prior)
+
+    def found():
+        return sorted((row.customer_id, row.name) for row in continuous.stream_dimensions_result(lake, prior).collect())
+
+    for numbers in ((3,), (1, 2)):
+        run(*numbers)
+    assert not glob.glob(f"{base}/*/batch=*/customer_id=*")
+    before = found()
+    assert before == [(customer, "name 3") for customer in range(1, 9)]
+    for _ in range(2):  # the second time, nothing is left to store
+        jobs.store_logged_states(lake)
+        assert len(glob.glob(f"{base}/stream_states/batch=*/customer_id=*")) == 8 and found() == before
+    run(4)
+    assert found() == [(customer, "name 4") for customer in range(1, 9)]
+
+
 def batch(spark, lake, prior, rows, number):
     registry = spark.createDataFrame([], LANDED_SCHEMAS["registry_pages"])
     return jobs.stream_batch(lake, number, prior, feed(spark, rows), registry)
