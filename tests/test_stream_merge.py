@@ -1,7 +1,9 @@
 """Merge semantics of the change feed on small hand-built pages (names and ids are made up)."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from cdcweave.operators import audit as audit_ops
 from cdcweave.operators.audit import audit_append
 from cdcweave.plans.stream import capture_long, capture_table, change_entries
 from cdcweave.specs import STREAM_SPECS, spec_by_table
@@ -138,3 +140,17 @@ def test_bounded_audit_lookup_gives_the_same_rows(spark):
     plain = sorted(r.change_id for r in audit_append(entries, stored).collect())
     bounded = sorted(r.change_id for r in audit_append(entries, stored, bounded=True).collect())
     assert plain == bounded == [44, 45]
+
+
+@pytest.mark.parametrize("limit", [0, 1_000_000])
+def test_kept_entries_are_audited_by_looking_closer_at_repeated_keys_only(spark, monkeypatch, limit):
+    monkeypatch.setattr(audit_ops, "SETTLED_BROADCAST_LIMIT", limit)
+    again = page_row(3, [user(45, "UPDATE", 20, "later"), user(46, "UPDATE", 20, "d"), user(43, "UPDATE", 20, "stored")], page_no=1)
+    pages = [page_row(1, [user(43, "CREATE", 30, "a"), user(44, "UPDATE", 20, "b"), user(45, "UPDATE", 20, "c"), user(None, "UPDATE", 20, "no id")]), again, again]
+    entries = change_entries(feed(spark, pages))
+    stored = audit_append(change_entries(feed(spark, [page_row(9, [user(43, "CREATE", 30, "a"), user(99, "CREATE", 30, "a")])])), None)
+    settled = audit_ops.settled_keys(entries, stored)
+    assert sorted((row.change_id, row.audited) for row in settled.collect()) == [(43, True), (45, False), (46, False)]
+    found = audit_ops.unsettled(entries, settled)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, audit_append(entries, stored).collect()))
+    assert {row.change_id: row.payload for row in found.collect()}[45] == '{"userId":"20","userName":"c"}'
