@@ -2,6 +2,7 @@
 
 from cdcweave.operators import audit as audit_ops
 from cdcweave.operators import shred
+from cdcweave.plans import jobs
 from cdcweave.plans.stream import change_entries
 from tests.conftest import feed, page_row, user
 
@@ -27,3 +28,11 @@ def test_audited_rows_are_counted_from_repeated_keys(spark):
         settled = audit_ops.settled_keys(entries, audit)
         well_formed = entries.where(audit_ops.is_well_formed()).count()
         assert audit_ops.unsettled_count(well_formed, settled) == audit_ops.unsettled(entries, settled).count() == (4 if audit is None else 2)
+
+
+def test_pulls_in_one_file_are_parsed_by_all_cores(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(jobs, "_catalogue_batch", lambda lake, batch, *frames: seen.extend(frame.rdd.getNumPartitions() for frame in frames))
+    pulls = spark.range(100).coalesce(1)
+    jobs.catalogue_batch(None, 1, pulls, pulls, pulls)
+    assert seen == [spark.sparkContext.defaultParallelism] * 3
